@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.config import POLICY
+from shelfmark.operators import quality
 from shelfmark.plans.reports import catalogue, loans, payments, people, reservations
 from shelfmark.sources.tables import read_tables
 
@@ -228,3 +229,10 @@ def average_fine_per_category(spark: SparkSession, path: str) -> DataFrame:
 
 def payment_status_summary(spark: SparkSession, path: str) -> DataFrame:
     return payments.payment_status_summary(read_tables(spark, path))
+
+
+# Data quality
+
+
+def audit_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.audit_keys(read_tables(spark, path))

@@ -4,21 +4,3 @@ Every report takes the ``Tables`` bundle first and returns a lazy DataFrame. Bes
 module lie ``<report>.sql`` files: plain SQL statements of what the reports compute, used
 by the test suite as an independent statement of the expected rows.
 """
-
-from __future__ import annotations
-
-from importlib import resources
-
-
-def reference_sql(name: str) -> str:
-    """The SQL statement of report ``name``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-
-
-def reference_sql_names() -> list[str]:
-    """Names of all reports that have a SQL statement."""
-    return sorted(
-        p.name[: -len(".sql")]
-        for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql")
-    )

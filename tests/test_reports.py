@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 
 from shelfmark import entrypoints
-from shelfmark.plans.reports import reference_sql, reference_sql_names
+from shelfmark.statements import statement as reference_sql
+from shelfmark.statements import statement_names
 from tests.compare import assert_same_rows, duck
 
-REPORTS = reference_sql_names()
+REPORTS = [n for n in dir(entrypoints) if n in set(statement_names())]
 
 
 @pytest.fixture(scope="module")
