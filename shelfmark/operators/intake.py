@@ -64,6 +64,7 @@ def validate_events(events: DataFrame, t: Tables, check_size: bool = True) -> Da
     """
     batch = events if events.isStreaming else distinct_events(events)
     batch = batch.withColumn("kind", canonical_kind(F.col("kind")))
+    first = batch
     small = False
     if check_size:
         ids = batch.select(*REQUIRED_IDS)
@@ -74,7 +75,7 @@ def validate_events(events: DataFrame, t: Tables, check_size: bool = True) -> Da
         needed = _requires(F.col("kind"), kinds)
         parents = getattr(t, table).select(F.col("id").alias(f"__{column}"))
         if small:
-            wanted = F.broadcast(batch.select(F.col(column).alias(f"__{column}")).distinct())
+            wanted = F.broadcast(first.select(F.col(column).alias(f"__{column}")).distinct())
             parents = parents.join(wanted, f"__{column}", "left_semi")
         parents = parents.distinct()
         batch = batch.join(parents, batch[column] == parents[f"__{column}"], "left")

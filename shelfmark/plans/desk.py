@@ -15,6 +15,7 @@ writes the results and cuts the lineage between steps.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,13 @@ from shelfmark.operators import rules
 from shelfmark.sources.tables import Tables
 
 
+Materialize = Callable[[DataFrame, str], DataFrame]
+
+
+def _lazy(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
 def valid_of_kind(validated: DataFrame, kind: str) -> DataFrame:
     return validated.where(F.col("valid") & (F.col("kind") == F.lit(kind)))
 
@@ -175,22 +183,38 @@ class Returned:
 
 
 def record_returns(
-    t: Tables, returns: DataFrame, as_of: dt.datetime, policy: Policy = POLICY
+    t: Tables,
+    returns: DataFrame,
+    as_of: dt.datetime,
+    policy: Policy = POLICY,
+    materialize: Materialize | None = None,
 ) -> Returned:
-    """Close loans, free copies, bill late returns and hand copies to waiting members."""
-    times = bounded(return_times(returns))
-    closed = closed_loans(t.borrow, times)
+    """Close loans, free copies, bill late returns and hand copies to waiting members.
+
+    ``materialize(df, name)`` lets the caller persist the intermediate results that later
+    steps read several times (return times, closed loans, charges, returned copies and
+    hand-offs); by default the whole computation stays one lazy plan.
+    """
+    keep = materialize or _lazy
+    times = bounded(keep(return_times(returns), "return_times"))
+    closed = keep(closed_loans(t.borrow, times), "closed_loans")
     borrow_after = apply_return_dates(t.borrow, times)
-    charges = rules.bill_late_returns(closed, t.bookcopy, t.book, t.payment, policy.fine_per_day)
+    charges = keep(
+        rules.bill_late_returns(closed, t.bookcopy, t.book, t.payment, policy.fine_per_day),
+        "charges",
+    )
 
     freed = distinct_keys(closed, "copy_id").join(times, "copy_id")
     copy_books = one_per_key(
         t.bookcopy.select(F.col("id").alias("copy_id"), "book_id"), "copy_id", "book_id"
     )
     known_books = distinct_keys(t.book.select(F.col("id").alias("book_id")), "book_id")
-    returned = freed.join(copy_books, "copy_id").join(known_books, "book_id")
-    handoffs = rules.fulfil_reservations(
-        returned, t.reserve, borrow_after, t.librarian, as_of, policy.loan_days
+    returned = keep(freed.join(copy_books, "copy_id").join(known_books, "book_id"), "returned")
+    handoffs = keep(
+        rules.fulfil_reservations(
+            returned, t.reserve, borrow_after, t.librarian, as_of, policy.loan_days
+        ),
+        "handoffs",
     )
     serials = rules.copy_serials(t.bookcopy)
     new_loans = handoffs.join(serials, "copy_id", "left").select(

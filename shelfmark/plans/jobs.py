@@ -45,6 +45,11 @@ def publish(df: DataFrame, out: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _stager(out: str):
+    """A ``materialize`` callback that stages intermediate results under ``out``."""
+    return lambda df, name: stage(df, out, name)
+
+
 def _run_dir(spark: SparkSession, job: str, out: str | None) -> str:
     return out.rstrip("/") if out else new_run_dir(spark, job)
 
@@ -199,9 +204,8 @@ def record_returns(
     out = _run_dir(spark, "record_returns", out)
     t = read_tables(spark, path)
     returns = desk.return_requests(stage(validated_events(t), out, "validated"))
-    done = desk.record_returns(t, returns, parse_as_of(as_of))
+    done = desk.record_returns(t, returns, parse_as_of(as_of), materialize=_stager(out))
     result = stage(done.result, out, "result")
-    stage(done.handoffs, out, "handoffs")
     for name in ("borrow", "bookcopy", "payment", "reserve"):
         publish(getattr(done.tables, name), out, name)
     return result
@@ -214,8 +218,8 @@ def fulfil_reservations(
     out = _run_dir(spark, "fulfil_reservations", out)
     t = read_tables(spark, path)
     returns = desk.return_requests(stage(validated_events(t), out, "validated"))
-    done = desk.record_returns(t, returns, parse_as_of(as_of))
-    handoffs = stage(done.handoffs, out, "handoffs")
+    done = desk.record_returns(t, returns, parse_as_of(as_of), materialize=_stager(out))
+    handoffs = done.handoffs
     for name in ("borrow", "bookcopy", "reserve"):
         publish(getattr(done.tables, name), out, name)
     return handoffs
@@ -234,7 +238,7 @@ def apply_event_batch(
     placed = desk.place_reservations(t, desk.reservation_requests(checked))
     t1 = t.with_(reserve=stage(placed.reserve, out, "reserve_placed"))
     returns = desk.return_requests(checked)
-    returned = desk.record_returns(t1, returns, as_of)
+    returned = desk.record_returns(t1, returns, as_of, materialize=_stager(out))
     return_outcomes = desk.return_outcomes(returns, t.borrow)
     t2 = t1.with_(
         borrow=stage(returned.tables.borrow, out, "borrow_returned"),
