@@ -5,7 +5,8 @@ book's reservation queue can hold a large share of all reservations, so position
 computed in three balanced steps instead:
 
 1. range-partition all rows on ``(group, order...)``; a large group is split over several
-   partitions, each holding a contiguous slice of it;
+   partitions, each holding a contiguous slice of it; the partition id of each row is
+   stored with it in a checkpoint;
 2. count the rows of each ``(partition, group)`` slice and turn the counts into offsets
    with a running sum per group (at most one row per partition per group);
 3. number the rows inside each slice and add the slice's offset.
@@ -19,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.config import work_root
+
 
 def positions(
     df: DataFrame,
@@ -33,9 +36,14 @@ def positions(
     numbering is deterministic.
     """
     spark = df.sparkSession
+    work_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(group).asc_nulls_first(), *order).withColumn(
-        "__slice", F.spark_partition_id()
+    # Range bounds are sampled per exchange, so the slice ids are stored once (a reliable
+    # checkpoint in the shared checkpoint folder) and both steps below read the same ones.
+    ranged = (
+        df.repartitionByRange(n, F.col(group).asc_nulls_first(), *order)
+        .withColumn("__slice", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     sizes = ranged.groupBy("__slice", group).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(group).orderBy("__slice").rowsBetween(

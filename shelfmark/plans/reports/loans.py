@@ -45,7 +45,7 @@ def loans_due_soon(
     ).orderBy("expectedreturndate")
 
 
-def _overdue_rows(t: Tables, now: dt.datetime) -> tuple[DataFrame, bool]:
+def _overdue_rows(t: Tables, now: dt.datetime) -> tuple[DataFrame, DataFrame, bool]:
     due = t.borrow.where(_open() & (F.col("expectedreturndate") < ts_lit(now))).select(
         F.col("id").alias("loan_id"), "member_id", "copy_id", "expectedreturndate"
     )
@@ -53,7 +53,7 @@ def _overdue_rows(t: Tables, now: dt.datetime) -> tuple[DataFrame, bool]:
     rows = with_people(with_titles(due, t, small), t, small)
     return rows.withColumn(
         "days_overdue", days_between("expectedreturndate", ts_lit(now))
-    ), small
+    ), due, small
 
 
 def overdue_loans(
@@ -66,9 +66,9 @@ def overdue_loans(
     ``payment_created`` tells whether any charge (paid or not) exists for the loan.
     """
     now = parse_as_of(as_of)
-    rows, small = _overdue_rows(t, now)
+    rows, due, small = _overdue_rows(t, now)
     charges = t.payment.select(F.col("borrowingid").alias("loan_id"))
-    charges = semi_reduce(charges, rows, "loan_id", small)
+    charges = semi_reduce(charges, due, "loan_id", small)
     flagged = flag_matches(rows, charges, "loan_id", "loan_id", "charged")
     return flagged.select(
         "title",
@@ -85,7 +85,7 @@ def overdue_loans(
 
 def overdue_brief(t: Tables, as_of: str | dt.datetime | None = None) -> DataFrame:
     """Title, member name and days overdue of every open loan past due, unordered."""
-    rows, _ = _overdue_rows(t, parse_as_of(as_of))
+    rows, _, _ = _overdue_rows(t, parse_as_of(as_of))
     return rows.select("title", "fullname", "days_overdue")
 
 
