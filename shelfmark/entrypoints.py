@@ -236,3 +236,11 @@ def payment_status_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def audit_keys(spark: SparkSession, path: str) -> DataFrame:
     return quality.audit_keys(read_tables(spark, path))
+
+
+def overdue_aging(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return loans.overdue_aging(read_tables(spark, path), as_of)
+
+
+def queue_pressure(spark: SparkSession, path: str) -> DataFrame:
+    return reservations.queue_pressure(read_tables(spark, path))

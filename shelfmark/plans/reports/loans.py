@@ -176,3 +176,41 @@ def double_lent_copies(t: Tables) -> DataFrame:
         )
         .where(F.col("open_loans") >= 2)
     )
+
+
+# Buckets of days overdue: (label, first day, last day or None for open-ended).
+AGING_BUCKETS = (("0-7", 0, 7), ("8-30", 8, 30), ("31-90", 31, 90), ("over 90", 91, None))
+
+
+def overdue_aging(
+    t: Tables,
+    as_of: str | dt.datetime | None = None,
+    fine_per_day: Decimal = POLICY.fine_per_day,
+) -> DataFrame:
+    """Open loans past due per bucket of days overdue, with members and accrued fines.
+
+    Every open loan due before ``as_of`` counts, whether or not its copy or member row
+    exists, so collection sees the whole backlog.
+    """
+    now = parse_as_of(as_of)
+    days = days_between("expectedreturndate", ts_lit(now))
+    bucket = F.lit(None).cast("string")
+    first = F.lit(None).cast("int")
+    for label, low, high in reversed(AGING_BUCKETS):
+        hit = days >= low if high is None else days.between(low, high)
+        bucket = F.when(hit, F.lit(label)).otherwise(bucket)
+        first = F.when(hit, F.lit(low)).otherwise(first)
+    due = t.borrow.where(_open() & (F.col("expectedreturndate") < ts_lit(now))).select(
+        "member_id", days.alias("days"), bucket.alias("bucket"), first.alias("min_days")
+    )
+    return (
+        due.groupBy("bucket", "min_days")
+        .agg(
+            F.count(F.lit(1)).alias("loans"),
+            F.count_distinct("member_id").alias("members"),
+            (F.sum("days") * F.lit(Decimal(str(fine_per_day))))
+            .cast("decimal(20,2)")
+            .alias("accrued_fines"),
+        )
+        .orderBy("min_days")
+    )

@@ -89,3 +89,35 @@ def duplicate_reservations(t: Tables) -> DataFrame:
             F.col("first.reservationdate").alias("earliest_reservationdate"),
         )
     )
+
+
+def queue_pressure(t: Tables) -> DataFrame:
+    """Per book with waiting reservations: queue size, distinct members, stock and oldest wait.
+
+    Books whose queue is long against few copies on the shelf come first; reservations
+    on unknown books are kept with a null title.
+    """
+    waiting = t.reserve.groupBy("book_id").agg(
+        F.count(F.lit(1)).alias("waiting"),
+        F.count_distinct("member_id").alias("members"),
+        F.min("reservationdate").alias("oldest_wait"),
+    )
+    stock = t.bookcopy.groupBy("book_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_if(F.col("availability")).alias("on_shelf"),
+    )
+    titles = t.book.groupBy(F.col("id").alias("book_id")).agg(F.min("title").alias("title"))
+    return (
+        waiting.join(stock, "book_id", "left")
+        .join(titles, "book_id", "left")
+        .select(
+            "book_id",
+            "title",
+            "waiting",
+            "members",
+            F.coalesce("copies", F.lit(0)).alias("copies"),
+            F.coalesce("on_shelf", F.lit(0)).alias("on_shelf"),
+            "oldest_wait",
+        )
+        .orderBy(F.col("waiting").desc(), F.col("on_shelf").asc(), F.col("book_id").asc())
+    )
