@@ -23,6 +23,26 @@ def bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n <= limit else df
 
 
+def fits(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` passes the broadcast size check."""
+    return bounded(df, max_rows) is not df
+
+
+def restrict(big: DataFrame, big_key: str, keys: DataFrame, key: str, small: bool) -> DataFrame:
+    """Rows of ``big`` whose ``big_key`` is among ``keys[key]``, when ``keys`` is checked small.
+
+    The distinct keys are broadcast into the scan of ``big``, so a batch touching a few
+    rows of a large table reads it without shuffling it. When ``small`` is false ``big``
+    is returned whole and the later join does the matching.
+    """
+    if not small:
+        return big
+    wanted = F.broadcast(
+        keys.select(F.col(key).alias("__restrict_key")).where(F.col("__restrict_key").isNotNull()).distinct()
+    )
+    return big.join(wanted, big[big_key] == wanted["__restrict_key"], "left_semi")
+
+
 def distinct_keys(df: DataFrame, *cols: str) -> DataFrame:
     """The distinct values of ``cols``; a partial aggregate runs before the shuffle."""
     return df.select(*cols).where(_all_not_null(cols)).distinct()

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.config import LATE_RETURN_NOTE, OVERDUE_BLOCK_CODE, POLICY
 from shelfmark.functions.exprs import MONEY, days_between, plus_days, ts_lit
-from shelfmark.functions.joins import bounded, distinct_keys, one_per_key
+from shelfmark.functions.joins import distinct_keys, fits, one_per_key, restrict
 
 
 def new_ids(existing: DataFrame, id_col: str, keys: DataFrame, key: str) -> Column:
@@ -47,17 +47,40 @@ def new_ids(existing: DataFrame, id_col: str, keys: DataFrame, key: str) -> Colu
 # Checkout screening
 
 
-def overdue_members(borrow: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Distinct ``member_id`` of members holding an open loan due strictly before ``as_of``."""
+def _small(df: DataFrame | None, small: bool | None) -> bool:
+    """The caller's size decision, or a fresh size check of ``df``."""
+    if df is None:
+        return False
+    return fits(df) if small is None else small
+
+
+def overdue_members(
+    borrow: DataFrame,
+    as_of: dt.datetime,
+    among: DataFrame | None = None,
+    small: bool | None = None,
+) -> DataFrame:
+    """Distinct ``member_id`` of members holding an open loan due strictly before ``as_of``.
+
+    ``among`` (with a ``member_id`` column) limits the answer to those members; when it is
+    small (``small``, or a size check when not given) the loan scan is filtered by a
+    broadcast of them.
+    """
     overdue = borrow.where(
         F.col("actualreturndate").isNull() & (F.col("expectedreturndate") < ts_lit(as_of))
     )
+    if among is not None:
+        overdue = restrict(overdue, "member_id", among, "member_id", _small(among, small))
     return distinct_keys(overdue, "member_id")
 
 
-def screen_checkouts(requests: DataFrame, borrow: DataFrame, as_of: dt.datetime) -> DataFrame:
+def screen_checkouts(
+    requests: DataFrame, borrow: DataFrame, as_of: dt.datetime, small: bool | None = None
+) -> DataFrame:
     """``requests`` with ``accepted`` and ``error_code`` (50002 when refused)."""
-    blocked = overdue_members(borrow, as_of).withColumnRenamed("member_id", "__blocked")
+    blocked = overdue_members(borrow, as_of, requests, small).withColumnRenamed(
+        "member_id", "__blocked"
+    )
     screened = requests.join(blocked, requests["member_id"] == blocked["__blocked"], "left")
     accepted = F.col("__blocked").isNull()
     return screened.select(
@@ -70,13 +93,19 @@ def screen_checkouts(requests: DataFrame, borrow: DataFrame, as_of: dt.datetime)
 # Copies and serial numbers
 
 
-def copy_serials(bookcopy: DataFrame) -> DataFrame:
-    """``copy_id, copy_serial``: one stored serial per copy id."""
-    return one_per_key(
-        bookcopy.select(F.col("id").alias("copy_id"), F.col("serialnumber").alias("copy_serial")),
-        "copy_id",
-        "copy_serial",
+def copy_serials(
+    bookcopy: DataFrame, among: DataFrame | None = None, small: bool | None = None
+) -> DataFrame:
+    """``copy_id, copy_serial``: one stored serial per copy id.
+
+    ``among`` (with a ``copy_id`` column) limits the lookup to those copies.
+    """
+    copies = bookcopy.select(
+        F.col("id").alias("copy_id"), F.col("serialnumber").alias("copy_serial")
     )
+    if among is not None:
+        copies = restrict(copies, "copy_id", among, "copy_id", _small(among, small))
+    return one_per_key(copies, "copy_id", "copy_serial")
 
 
 def attach_serial_numbers(loans: DataFrame, bookcopy: DataFrame) -> DataFrame:
@@ -92,14 +121,18 @@ def attach_serial_numbers(loans: DataFrame, bookcopy: DataFrame) -> DataFrame:
     )
 
 
-def set_availability(bookcopy: DataFrame, changes: DataFrame) -> DataFrame:
+def set_availability(
+    bookcopy: DataFrame, changes: DataFrame, small: bool | None = None
+) -> DataFrame:
     """``bookcopy`` with ``availability`` replaced for the copies in ``changes``.
 
     ``changes`` holds ``copy_id`` and the new ``available`` flag, at most one row per copy.
-    It is broadcast when it passes the size check, so the copy table is rewritten by a
-    map-only pass.
+    It is broadcast when it is small (``small``, or a size check when not given), so the
+    copy table is rewritten by a map-only pass.
     """
-    changes = bounded(changes.select(F.col("copy_id").alias("__copy"), F.col("available")))
+    changes = changes.select(F.col("copy_id").alias("__copy"), F.col("available"))
+    if _small(changes, small):
+        changes = F.broadcast(changes)
     joined = bookcopy.join(changes, bookcopy["id"] == changes["__copy"], "left")
     new_flag = F.when(F.col("__copy").isNotNull(), F.col("available")).otherwise(
         F.col("availability")
@@ -109,16 +142,20 @@ def set_availability(bookcopy: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def mark_copies_unavailable(bookcopy: DataFrame, lent_copy_ids: DataFrame) -> DataFrame:
+def mark_copies_unavailable(
+    bookcopy: DataFrame, lent_copy_ids: DataFrame, small: bool | None = None
+) -> DataFrame:
     """Copies named in ``lent_copy_ids.copy_id`` flagged unavailable; others unchanged."""
     changes = distinct_keys(lent_copy_ids, "copy_id").withColumn("available", F.lit(False))
-    return set_availability(bookcopy, changes)
+    return set_availability(bookcopy, changes, small)
 
 
-def mark_copies_available(bookcopy: DataFrame, returned_copy_ids: DataFrame) -> DataFrame:
+def mark_copies_available(
+    bookcopy: DataFrame, returned_copy_ids: DataFrame, small: bool | None = None
+) -> DataFrame:
     """Copies named in ``returned_copy_ids.copy_id`` flagged available; others unchanged."""
     changes = distinct_keys(returned_copy_ids, "copy_id").withColumn("available", F.lit(True))
-    return set_availability(bookcopy, changes)
+    return set_availability(bookcopy, changes, small)
 
 
 # Billing
@@ -130,11 +167,14 @@ def bill_late_returns(
     book: DataFrame,
     payment: DataFrame,
     fine_per_day: Decimal = POLICY.fine_per_day,
+    small: bool | None = None,
 ) -> DataFrame:
     """New unpaid charges for ``loans`` returned after their due time and not yet charged.
 
     ``loans`` has the ``borrow`` columns. The copy and its book must exist; a null daily
-    price gives a null rental amount and total. Charges come one per loan id.
+    price gives a null rental amount and total. Charges come one per loan id. When the
+    late loans are small (``small``, or a size check when not given) the charge, copy and
+    book tables are read only for their keys.
     """
     late = loans.where(F.col("actualreturndate") > F.col("expectedreturndate")).select(
         F.col("id").alias("borrowingid"),
@@ -153,12 +193,17 @@ def bill_late_returns(
         "expectedreturndate",
         "actualreturndate",
     )
-    charged = distinct_keys(payment, "borrowingid")
+    small = _small(late, small)
+    charged = distinct_keys(restrict(payment, "borrowingid", late, "borrowingid", small), "borrowingid")
     unbilled = late.join(charged, "borrowingid", "left_anti")
-    copies = one_per_key(bookcopy.select(F.col("id").alias("copy_id"), "book_id"), "copy_id", "book_id")
-    prices = one_per_key(
-        book.select(F.col("id").alias("book_id"), "priceperday"), "book_id", "priceperday"
+    copies = restrict(
+        bookcopy.select(F.col("id").alias("copy_id"), "book_id"), "copy_id", late, "copy_id", small
     )
+    copies = one_per_key(copies, "copy_id", "book_id")
+    prices = restrict(
+        book.select(F.col("id").alias("book_id"), "priceperday"), "book_id", copies, "book_id", small
+    )
+    prices = one_per_key(prices, "book_id", "priceperday")
     priced = unbilled.join(copies, "copy_id").join(prices, "book_id")
     amount = (days_between("borrowdate", "actualreturndate") * F.col("priceperday")).cast(MONEY)
     fine = (
@@ -212,6 +257,7 @@ def fulfil_reservations(
     librarian: DataFrame,
     as_of: dt.datetime,
     loan_days: int = POLICY.loan_days,
+    small: bool | None = None,
 ) -> DataFrame:
     """New loans handing each returned copy to the next eligible reserver of its book.
 
@@ -231,8 +277,9 @@ def fulfil_reservations(
     spark = returned.sparkSession
     if not most:
         return spark.createDataFrame([], HANDOFF_SCHEMA)
-    books = bounded(distinct_keys(returned, "book_id"))
-    waiting = first_reservations(reserve.join(books, "book_id", "left_semi"))
+    waiting = first_reservations(
+        restrict(reserve, "book_id", returned, "book_id", _small(returned, small))
+    )
     blocked = overdue_members(borrow_after, as_of)
     eligible = waiting.join(blocked, "member_id", "left_anti")
     queue_rank = Window.partitionBy("book_id").orderBy(

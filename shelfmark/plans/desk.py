@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.config import POLICY, Policy
 from shelfmark.functions.exprs import plus_days
-from shelfmark.functions.joins import bounded, distinct_keys, one_per_key
+from shelfmark.functions.joins import distinct_keys, fits, one_per_key, restrict
 from shelfmark.operators import rules
 from shelfmark.sources.tables import Tables
 
@@ -73,7 +73,8 @@ def place_reservations(t: Tables, requests: DataFrame) -> Placed:
         "member_id",
         F.col("ts").alias("reservationdate"),
     )
-    taken = distinct_keys(t.reserve, "id")
+    few = fits(rows)
+    taken = distinct_keys(restrict(t.reserve, "id", rows, "id", few), "id")
     fresh = rows.join(taken, "id", "left_anti")
     seen = rows.join(taken, "id", "left_semi")
     outcomes = fresh.select(F.col("id").alias("event_id"), F.lit("queued").alias("outcome")).unionByName(
@@ -95,10 +96,15 @@ class CheckedOut:
 def check_out(
     t: Tables, requests: DataFrame, as_of: dt.datetime, policy: Policy = POLICY
 ) -> CheckedOut:
-    """Screen ``requests`` against stored loans and record the accepted ones."""
-    screened = rules.screen_checkouts(requests, t.borrow, as_of)
+    """Screen ``requests`` against stored loans and record the accepted ones.
+
+    One size check of the requests decides whether their member and copy keys are
+    broadcast into the scans of the loan and copy tables.
+    """
+    few = fits(requests)
+    screened = rules.screen_checkouts(requests, t.borrow, as_of, few)
     accepted = screened.where(F.col("accepted"))
-    serials = rules.copy_serials(t.bookcopy)
+    serials = rules.copy_serials(t.bookcopy, requests, few)
     loans = accepted.join(serials, "copy_id", "left").select(
         rules.new_ids(t.borrow, "id", requests, "request_id").alias("id"),
         "member_id",
@@ -129,7 +135,7 @@ def check_out(
         )
     )
     borrow = t.borrow.unionByName(loans.drop("request_id"))
-    bookcopy = rules.mark_copies_unavailable(t.bookcopy, loans.select("copy_id"))
+    bookcopy = rules.mark_copies_unavailable(t.bookcopy, loans.select("copy_id"), few)
     rejected = screened.where(~F.col("accepted"))
     return CheckedOut(t.with_(borrow=borrow, bookcopy=bookcopy), result, rejected)
 
@@ -196,27 +202,40 @@ def record_returns(
     hand-offs); by default the whole computation stays one lazy plan.
     """
     keep = materialize or _lazy
-    times = bounded(keep(return_times(returns), "return_times"))
+    times = keep(return_times(returns), "return_times")
+    few = fits(times)
+    if few:
+        times = F.broadcast(times)
     closed = keep(closed_loans(t.borrow, times), "closed_loans")
+    few_loans = few and fits(closed)
     borrow_after = apply_return_dates(t.borrow, times)
     charges = keep(
-        rules.bill_late_returns(closed, t.bookcopy, t.book, t.payment, policy.fine_per_day),
+        rules.bill_late_returns(
+            closed, t.bookcopy, t.book, t.payment, policy.fine_per_day, few_loans
+        ),
         "charges",
     )
 
     freed = distinct_keys(closed, "copy_id").join(times, "copy_id")
     copy_books = one_per_key(
-        t.bookcopy.select(F.col("id").alias("copy_id"), "book_id"), "copy_id", "book_id"
+        restrict(
+            t.bookcopy.select(F.col("id").alias("copy_id"), "book_id"), "copy_id", freed, "copy_id", few
+        ),
+        "copy_id",
+        "book_id",
+    )
+    known_books = distinct_keys(
+        restrict(t.book.select(F.col("id").alias("book_id")), "book_id", copy_books, "book_id", few),
+        "book_id",
     )
-    known_books = distinct_keys(t.book.select(F.col("id").alias("book_id")), "book_id")
     returned = keep(freed.join(copy_books, "copy_id").join(known_books, "book_id"), "returned")
     handoffs = keep(
         rules.fulfil_reservations(
-            returned, t.reserve, borrow_after, t.librarian, as_of, policy.loan_days
+            returned, t.reserve, borrow_after, t.librarian, as_of, policy.loan_days, few
         ),
         "handoffs",
     )
-    serials = rules.copy_serials(t.bookcopy)
+    serials = rules.copy_serials(t.bookcopy, handoffs, few)
     new_loans = handoffs.join(serials, "copy_id", "left").select(
         rules.new_ids(t.borrow, "id", returned, "copy_id").alias("id"),
         "member_id",
@@ -234,7 +253,7 @@ def record_returns(
     served = handoffs.select("book_id", "member_id")
     tables = t.with_(
         borrow=borrow_after.unionByName(new_loans),
-        bookcopy=rules.set_availability(t.bookcopy, changes),
+        bookcopy=rules.set_availability(t.bookcopy, changes, few),
         payment=t.payment.unionByName(charges),
         reserve=t.reserve.join(served, ["book_id", "member_id"], "left_anti").select(
             *t.reserve.columns
@@ -262,7 +281,10 @@ def record_returns(
 
 def return_outcomes(returns: DataFrame, borrow: DataFrame) -> DataFrame:
     """``event_id, outcome``: ``closed`` when the event's copy had an open loan."""
-    open_copies = distinct_keys(borrow.where(F.col("actualreturndate").isNull()), "copy_id")
+    open_loans = borrow.where(F.col("actualreturndate").isNull())
+    open_copies = distinct_keys(
+        restrict(open_loans, "copy_id", returns, "copy_id", fits(returns)), "copy_id"
+    )
     flagged = returns.join(
         open_copies.withColumn("__open", F.lit(True)), "copy_id", "left"
     )
