@@ -8,7 +8,6 @@ calendar day, a loan runs 14 days, reminders look 7 days ahead, a book is idle a
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 from dataclasses import dataclass
 from decimal import Decimal
@@ -92,6 +91,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     stamp = dt.datetime.now().strftime("%Y%m%dT%H%M%S")
     return f"{work_root(spark)}/shelfmark/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in {"1", "true", "yes"}

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from shelfmark.config import POLICY, new_run_dir, parse_as_of
 from shelfmark.operators import intake, rules
 from shelfmark.plans import desk
-from shelfmark.sources.events import read_desk_events
 from shelfmark.sources.schemas import ALL_TABLES
 from shelfmark.sources.tables import (
     Tables,
@@ -232,37 +231,35 @@ def apply_event_batch(
 
     Reservations come first, then returns with billing and hand-offs on the reserve table
     that already holds the new reservations, then checkouts screened against the loans
-    after those returns. Returns the written tables and ``event_id, kind, outcome``.
+    after those returns. Only the batch-sized intermediate results are staged; each
+    changed table is composed lazily from its stored version and the staged changes and
+    written once. Returns the written tables and ``event_id, kind, outcome``.
     """
     checked = stage(intake.validate_events(events, t), out, "validated")
     placed = desk.place_reservations(t, desk.reservation_requests(checked))
-    t1 = t.with_(reserve=stage(placed.reserve, out, "reserve_placed"))
+    t1 = t.with_(reserve=placed.reserve)
     returns = desk.return_requests(checked)
     returned = desk.record_returns(t1, returns, as_of, materialize=_stager(out))
-    return_outcomes = desk.return_outcomes(returns, t.borrow)
-    t2 = t1.with_(
-        borrow=stage(returned.tables.borrow, out, "borrow_returned"),
-        bookcopy=stage(returned.tables.bookcopy, out, "bookcopy_returned"),
-        payment=publish(returned.tables.payment, out, "payment"),
-        reserve=publish(returned.tables.reserve, out, "reserve"),
-    )
-    done = desk.check_out(t2, desk.checkout_requests(checked), as_of)
-    t3 = t2.with_(
-        borrow=publish(done.tables.borrow, out, "borrow"),
-        bookcopy=publish(done.tables.bookcopy, out, "bookcopy"),
+    done = desk.check_out(returned.tables, desk.checkout_requests(checked), as_of)
+    checkout_result = stage(done.result, out, "checkouts")
+    written = done.tables.with_(
+        **{
+            name: publish(getattr(done.tables, name), out, name)
+            for name in ("borrow", "bookcopy", "payment", "reserve")
+        }
     )
     publish(done.rejected, out, "rejected_checkouts")
-    checkout_outcomes = done.result.select(
+    checkout_outcomes = checkout_result.select(
         F.col("request_id").alias("event_id"),
         F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("outcome"),
     )
     outcomes = (
         placed.outcomes.withColumn("kind", F.lit("reserve"))
-        .unionByName(return_outcomes.withColumn("kind", F.lit("return")))
+        .unionByName(desk.return_outcomes(returns, t.borrow).withColumn("kind", F.lit("return")))
         .unionByName(checkout_outcomes.withColumn("kind", F.lit("checkout")))
         .select("event_id", "kind", "outcome")
     )
-    return t3, publish(outcomes, out, "outcomes")
+    return written, publish(outcomes, out, "outcomes")
 
 
 def apply_events(
