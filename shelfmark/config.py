@@ -34,6 +34,12 @@ class Policy:
     reminder_days: int = 7
     idle_months: int = 6
     high_fine: Decimal = Decimal("10.00")
+    # "reject": refused checkouts are reported and the rest recorded; "raise": one refused
+    # request fails the whole batch.
+    on_blocked_checkout: str = "reject"
+    # "skip": an overdue member is passed over in a queue and keeps the place; "raise": a
+    # hand-off that would reach an overdue member fails the batch.
+    on_blocked_handoff: str = "skip"
 
 
 POLICY = Policy()

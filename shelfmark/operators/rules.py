@@ -32,6 +32,19 @@ from shelfmark.functions.exprs import MONEY, days_between, plus_days, ts_lit
 from shelfmark.functions.joins import distinct_keys, fits, one_per_key, restrict
 
 
+class BlockedMember(Exception):
+    """A checkout or hand-off reached a member holding an overdue loan (code 50002)."""
+
+    code = OVERDUE_BLOCK_CODE
+
+    def __init__(self, rows):
+        self.rows = rows
+        super().__init__(
+            f"{OVERDUE_BLOCK_CODE}: member has overdue loans and cannot borrow more until "
+            f"they are returned ({len(rows)} shown: {[tuple(r) for r in rows]})"
+        )
+
+
 def new_ids(existing: DataFrame, id_col: str, keys: DataFrame, key: str) -> Column:
     """Fresh ids: the max existing id plus the offset of a batch-unique ``key`` column.
 
@@ -258,6 +271,7 @@ def fulfil_reservations(
     as_of: dt.datetime,
     loan_days: int = POLICY.loan_days,
     small: bool | None = None,
+    on_blocked: str = "skip",
 ) -> DataFrame:
     """New loans handing each returned copy to the next eligible reserver of its book.
 
@@ -271,6 +285,9 @@ def fulfil_reservations(
     Only the first k queue rows of a book can be served, where k is the largest number of
     copies returned for one book; the ranking keeps at most k rows per book in every
     partition before the shuffle, so a very long queue never lands in one task whole.
+
+    With ``on_blocked="raise"`` the batch fails instead when an overdue member is among
+    the queue rows the returned copies would reach.
     """
     copies_per_book = returned.groupBy("book_id").agg(F.count(F.lit(1)).alias("n"))
     most = copies_per_book.agg(F.max("n")).first()[0]
@@ -281,10 +298,23 @@ def fulfil_reservations(
         restrict(reserve, "book_id", returned, "book_id", _small(returned, small))
     )
     blocked = overdue_members(borrow_after, as_of)
-    eligible = waiting.join(blocked, "member_id", "left_anti")
     queue_rank = Window.partitionBy("book_id").orderBy(
         F.col("reservationdate").asc_nulls_first(), F.col("reservation_id").asc()
     )
+    if on_blocked == "raise":
+        reached = (
+            waiting.withColumn("rank", F.row_number().over(queue_rank))
+            .where(F.col("rank") <= F.lit(int(most)))
+            .join(copies_per_book, "book_id")
+            .where(F.col("rank") <= F.col("n"))
+            .join(blocked, "member_id", "left_semi")
+            .select("book_id", "member_id")
+            .limit(20)
+            .collect()
+        )
+        if reached:
+            raise BlockedMember(reached)
+    eligible = waiting.join(blocked, "member_id", "left_anti")
     heads = eligible.withColumn("rank", F.row_number().over(queue_rank)).where(
         F.col("rank") <= F.lit(int(most))
     )

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.config import POLICY, Policy
+from shelfmark.config import POLICY, Policy, work_root
 from shelfmark.functions.exprs import plus_days
 from shelfmark.functions.joins import distinct_keys, fits, one_per_key, restrict
 from shelfmark.operators import rules
@@ -31,8 +31,15 @@ from shelfmark.sources.tables import Tables
 Materialize = Callable[[DataFrame, str], DataFrame]
 
 
-def _lazy(df: DataFrame, name: str) -> DataFrame:
-    return df
+def checkpointed(df: DataFrame, name: str) -> DataFrame:
+    """Default ``materialize``: a reliable checkpoint in the shared checkpoint folder.
+
+    Intermediate results of a desk action are batch-sized and read several times (size
+    checks, joins, id bounds); storing them once keeps later plans small and lets a lost
+    executor recompute from the stored rows.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def valid_of_kind(validated: DataFrame, kind: str) -> DataFrame:
@@ -99,10 +106,17 @@ def check_out(
     """Screen ``requests`` against stored loans and record the accepted ones.
 
     One size check of the requests decides whether their member and copy keys are
-    broadcast into the scans of the loan and copy tables.
+    broadcast into the scans of the loan and copy tables. With
+    ``policy.on_blocked_checkout == "raise"`` a single refused request fails the whole
+    batch before anything is recorded.
     """
     few = fits(requests)
     screened = rules.screen_checkouts(requests, t.borrow, as_of, few)
+    if policy.on_blocked_checkout == "raise":
+        refused = screened.where(~F.col("accepted")).select("request_id", "member_id").limit(20)
+        found = refused.collect()
+        if found:
+            raise rules.BlockedMember(found)
     accepted = screened.where(F.col("accepted"))
     serials = rules.copy_serials(t.bookcopy, requests, few)
     loans = accepted.join(serials, "copy_id", "left").select(
@@ -197,18 +211,101 @@ def record_returns(
 ) -> Returned:
     """Close loans, free copies, bill late returns and hand copies to waiting members.
 
-    ``materialize(df, name)`` lets the caller persist the intermediate results that later
-    steps read several times (return times, closed loans, charges, returned copies and
-    hand-offs); by default the whole computation stays one lazy plan.
+    ``returns`` holds desk return events (``copy_id, ts``): each closes every open loan on
+    its copy at the earliest event time naming that copy.
+
+    ``materialize(df, name)`` stores the intermediate results that later steps read
+    several times (return times, closed loans, charges, returned copies and hand-offs);
+    by default they are checkpointed, and jobs write them to their run folder instead.
     """
-    keep = materialize or _lazy
+    keep = materialize or checkpointed
     times = keep(return_times(returns), "return_times")
     few = fits(times)
     if few:
         times = F.broadcast(times)
     closed = keep(closed_loans(t.borrow, times), "closed_loans")
-    few_loans = few and fits(closed)
     borrow_after = apply_return_dates(t.borrow, times)
+    return _settle(t, closed, borrow_after, times, as_of, policy, keep, few)
+
+
+def return_loans(
+    t: Tables,
+    selection: DataFrame,
+    as_of: dt.datetime,
+    only_open: bool = True,
+    policy: Policy = POLICY,
+    materialize: Materialize | None = None,
+) -> Returned:
+    """Set return dates on the loans a selection names, then free, bill and hand on copies.
+
+    ``selection`` has a return time ``ts`` and names loans by ``loan_id``, by ``copy_id``
+    (optionally with ``member_id``), or by ``book_id`` (every copy of the book). A loan
+    named several times takes the earliest time. With ``only_open`` (the default) only
+    open loans change; without it, already returned loans get the new date too, and are
+    billed only if they have no charge yet.
+    """
+    keep = materialize or checkpointed
+    dates = keep(_selected_dates(t, selection, only_open), "return_dates")
+    few = fits(dates)
+    if few:
+        dates = F.broadcast(dates)
+    candidates = t.borrow.where(F.col("actualreturndate").isNull()) if only_open else t.borrow
+    closed = keep(
+        candidates.join(dates, "id").select(
+            *[
+                F.col("return_ts").alias(c) if c == "actualreturndate" else F.col(c)
+                for c in t.borrow.columns
+            ]
+        ),
+        "closed_loans",
+    )
+    times = closed.groupBy("copy_id").agg(F.min("actualreturndate").alias("return_ts"))
+    times = keep(times, "return_times")
+    if few:
+        times = F.broadcast(times)
+    joined = t.borrow.join(dates.withColumnRenamed("id", "__loan"), t.borrow["id"] == F.col("__loan"), "left")
+    changing = F.col("__loan").isNotNull()
+    if only_open:
+        changing = changing & F.col("actualreturndate").isNull()
+    borrow_after = joined.select(
+        *[
+            F.when(changing, F.col("return_ts")).otherwise(F.col(c)).alias(c)
+            if c == "actualreturndate"
+            else t.borrow[c]
+            for c in t.borrow.columns
+        ]
+    )
+    return _settle(t, closed, borrow_after, times, as_of, policy, keep, few)
+
+
+def _selected_dates(t: Tables, selection: DataFrame, only_open: bool) -> DataFrame:
+    """``id, return_ts``: the earliest selected return time of every named loan."""
+    cols = set(selection.columns)
+    loans = t.borrow.where(F.col("actualreturndate").isNull()) if only_open else t.borrow
+    if "loan_id" in cols:
+        named = selection.select(F.col("loan_id").alias("id"), "ts")
+        matched = loans.select("id").join(named, "id")
+    else:
+        if "copy_id" not in cols:
+            copies = t.bookcopy.select(F.col("id").alias("copy_id"), "book_id")
+            selection = selection.join(copies, "book_id")
+        on = ["copy_id"] + (["member_id"] if "member_id" in cols else [])
+        matched = loans.select("id", *on).join(selection.select(*on, "ts"), on)
+    return matched.groupBy("id").agg(F.min("ts").alias("return_ts"))
+
+
+def _settle(
+    t: Tables,
+    closed: DataFrame,
+    borrow_after: DataFrame,
+    times: DataFrame,
+    as_of: dt.datetime,
+    policy: Policy,
+    keep: Materialize,
+    few: bool,
+) -> Returned:
+    """Bill the closed loans, free their copies and hand the copies to waiting members."""
+    few_loans = few and fits(closed)
     charges = keep(
         rules.bill_late_returns(
             closed, t.bookcopy, t.book, t.payment, policy.fine_per_day, few_loans
@@ -231,7 +328,14 @@ def record_returns(
     returned = keep(freed.join(copy_books, "copy_id").join(known_books, "book_id"), "returned")
     handoffs = keep(
         rules.fulfil_reservations(
-            returned, t.reserve, borrow_after, t.librarian, as_of, policy.loan_days, few
+            returned,
+            t.reserve,
+            borrow_after,
+            t.librarian,
+            as_of,
+            policy.loan_days,
+            few,
+            policy.on_blocked_handoff,
         ),
         "handoffs",
     )

@@ -160,3 +160,70 @@ def test_reminders_and_overdue_list(lib):
         ("Hana Ali", 26, Decimal("130.00")),
         ("Omar Said", 7, Decimal("35.00")),
     ]
+
+
+def selection(spark, ddl, rows):
+    return spark.createDataFrame(rows, ddl + ", ts TIMESTAMP_NTZ")
+
+
+def test_returning_a_whole_book_hands_it_on(spark, lib):
+    reservation = spark.createDataFrame(
+        [(15, 117, 1037, AS_OF)], "event_id BIGINT, book_id BIGINT, member_id BIGINT, ts TIMESTAMP_NTZ"
+    )
+    t = lib.with_(reserve=desk.place_reservations(lib, reservation).reserve)
+    done = desk.return_loans(t, selection(spark, "book_id BIGINT", [(117, AS_OF)]), AS_OF)
+    loan = done.tables.borrow.where("id = 5").collect()[0]
+    assert (loan["member_id"], loan["copy_id"], loan["employee_id"]) == (1037, 20, 2005)
+    assert done.tables.reserve.count() == 0
+
+
+def test_returning_by_member_and_copy_bills_that_loan(spark, lib):
+    picked = selection(spark, "member_id BIGINT, copy_id BIGINT", [(1030, 10, d("2025-04-10"))])
+    done = desk.return_loans(lib, picked, AS_OF)
+    c = done.charges.collect()
+    assert [(r["borrowingid"], r["totalamount"]) for r in c] == [(1, Decimal("77.00"))]
+    # Another member's loan on the same copy would not be touched.
+    other = selection(spark, "member_id BIGINT, copy_id BIGINT", [(1027, 10, AS_OF)])
+    assert desk.return_loans(lib, other, AS_OF).closed.count() == 0
+
+
+def test_only_open_keeps_past_returns(spark, lib):
+    first = desk.return_loans(lib, selection(spark, "loan_id BIGINT", [(2, AS_OF)]), AS_OF)
+    t = first.tables
+    later = AS_OF + dt.timedelta(days=3)
+    again = desk.return_loans(t, selection(spark, "loan_id BIGINT", [(2, later)]), AS_OF)
+    assert again.closed.count() == 0
+    rewritten = desk.return_loans(
+        t, selection(spark, "loan_id BIGINT", [(2, later)]), AS_OF, only_open=False
+    )
+    dates = {r["id"]: r["actualreturndate"] for r in rewritten.tables.borrow.collect()}
+    assert dates[2] == later
+
+
+def test_strict_checkout_refuses_the_whole_batch(spark, lib):
+    from shelfmark.config import Policy
+    from shelfmark.operators.rules import BlockedMember
+
+    batch = requests(spark, [(1, 1037, 77, 2005, AS_OF), (2, 1032, 11, 2012, AS_OF)])
+    with pytest.raises(BlockedMember):
+        desk.check_out(lib, batch, AS_OF, Policy(on_blocked_checkout="raise"))
+    relaxed = desk.check_out(lib, batch, AS_OF)
+    assert sorted(r["accepted"] for r in relaxed.result.collect()) == [False, True]
+
+
+def test_overdue_reserver_is_skipped_or_fails_the_hand_off(spark, lib):
+    from shelfmark.config import Policy
+    from shelfmark.operators.rules import BlockedMember
+
+    # Member 1032 holds an overdue loan and waits first; member 1037 waits second.
+    reservations = spark.createDataFrame(
+        [(15, 117, 1032, d("2025-04-01")), (16, 117, 1037, d("2025-04-02"))],
+        "event_id BIGINT, book_id BIGINT, member_id BIGINT, ts TIMESTAMP_NTZ",
+    )
+    t = lib.with_(reserve=desk.place_reservations(lib, reservations).reserve)
+    back = returns(spark, [(9, 20, AS_OF)])
+    skipped = desk.record_returns(t, back, AS_OF)
+    assert [(r["member_id"], r["reservation_id"]) for r in skipped.handoffs.collect()] == [(1037, 16)]
+    assert [r["id"] for r in skipped.tables.reserve.collect()] == [15]
+    with pytest.raises(BlockedMember):
+        desk.record_returns(t, back, AS_OF, Policy(on_blocked_handoff="raise")).handoffs.collect()
