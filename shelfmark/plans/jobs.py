@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.config import POLICY, new_run_dir, parse_as_of
+from shelfmark.functions.joins import fits
 from shelfmark.operators import intake, rules
 from shelfmark.plans import desk
 from shelfmark.sources.schemas import ALL_TABLES
@@ -58,6 +59,11 @@ def validated_events(t: Tables) -> DataFrame:
     return intake.validate_events(t.desk_events, t)
 
 
+def checked_events(t: Tables) -> DataFrame:
+    """``validated_events`` stored once in a checkpoint, for queries that write nothing."""
+    return desk.checkpointed(validated_events(t), "validated")
+
+
 # Loading and intake
 
 
@@ -118,7 +124,7 @@ def ingest_desk_events(
 def screen_checkouts(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
     """Valid checkout events split into accepted and refused (50002) requests."""
     t = read_tables(spark, path)
-    requests = desk.checkout_requests(validated_events(t))
+    requests = desk.checkout_requests(checked_events(t))
     screened = rules.screen_checkouts(requests, t.borrow, parse_as_of(as_of))
     return screened.select("request_id", "member_id", "copy_id", "accepted", "error_code")
 
@@ -126,20 +132,23 @@ def screen_checkouts(spark: SparkSession, path: str, as_of: AsOf = None) -> Data
 def mark_copies_unavailable(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
     """The copy table with copies lent by accepted checkout requests flagged unavailable."""
     t = read_tables(spark, path)
-    requests = desk.checkout_requests(validated_events(t))
-    accepted = rules.screen_checkouts(requests, t.borrow, parse_as_of(as_of)).where(
+    requests = desk.checkout_requests(checked_events(t))
+    few = fits(requests)
+    accepted = rules.screen_checkouts(requests, t.borrow, parse_as_of(as_of), few).where(
         F.col("accepted")
     )
-    marked = rules.mark_copies_unavailable(t.bookcopy, accepted.select("copy_id"))
+    marked = rules.mark_copies_unavailable(t.bookcopy, accepted.select("copy_id"), few)
     return marked.select("id", "book_id", "serialnumber", "availability")
 
 
 def mark_copies_available(spark: SparkSession, path: str) -> DataFrame:
     """The copy table with copies whose open loan a return event closes flagged available."""
     t = read_tables(spark, path)
-    returns = desk.return_requests(validated_events(t))
-    closed = desk.closed_loans(t.borrow, desk.return_times(returns))
-    marked = rules.mark_copies_available(t.bookcopy, closed.select("copy_id"))
+    returns = desk.return_requests(checked_events(t))
+    times = desk.return_times(returns)
+    few = fits(times)
+    closed = desk.closed_loans(t.borrow, F.broadcast(times) if few else times)
+    marked = rules.mark_copies_available(t.bookcopy, closed.select("copy_id"), few)
     return marked.select("id", "book_id", "serialnumber", "availability")
 
 

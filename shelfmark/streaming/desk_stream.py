@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.config import new_run_dir, parse_as_of
 from shelfmark.operators import intake
-from shelfmark.plans.jobs import apply_event_batch
+from shelfmark.plans.jobs import apply_event_batch, stage
 from shelfmark.sources.events import stream_desk_events
 from shelfmark.sources.tables import Tables, read_table, read_tables, table_path
 
@@ -157,11 +157,14 @@ def run_event_stream(
     versions = TableVersions(spark, path, f"{out}/state")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        # The micro-batch (with its deduplication) would run again for every use below,
+        # so it is written once to the attempt folder and read back.
+        folder = versions.new_attempt(batch_id)
+        events = stage(batch, folder, "events")
+        if events.isEmpty():
             return
         t = versions.tables_before(batch_id)
-        folder = versions.new_attempt(batch_id)
-        apply_event_batch(t, batch, now, folder)
+        apply_event_batch(t, events, now, folder)
         versions.commit(batch_id, folder)
 
     events = deduplicated(stream_desk_events(spark, path, max_files_per_trigger))
