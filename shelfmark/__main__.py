@@ -13,12 +13,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
-
 from shelfmark import entrypoints
 from shelfmark.operators import quality
 from shelfmark.plans import jobs
 from shelfmark.plans.reports import catalogue, loans, payments, people, reservations
+from shelfmark.session import get_session
 from shelfmark.streaming import desk_stream
 
 _DESCRIBED_IN = (catalogue, loans, payments, people, reservations, quality)
@@ -66,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["as_of"] = args.as_of
     if args.out and "out" in params:
         kwargs["out"] = args.out
-    spark = SparkSession.builder.appName(f"shelfmark-{args.query}").getOrCreate()
+    spark = get_session(f"shelfmark-{args.query}")
     result = fn(spark, args.path, **kwargs)
     if args.write:
         result.write.mode("errorifexists").parquet(args.write)

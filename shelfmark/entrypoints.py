@@ -244,3 +244,11 @@ def overdue_aging(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFra
 
 def queue_pressure(spark: SparkSession, path: str) -> DataFrame:
     return reservations.queue_pressure(read_tables(spark, path))
+
+
+def copy_turnover(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return catalogue.copy_turnover(read_tables(spark, path), as_of)
+
+
+def member_fine_history(spark: SparkSession, path: str) -> DataFrame:
+    return payments.member_fine_history(read_tables(spark, path))

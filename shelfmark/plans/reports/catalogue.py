@@ -181,3 +181,44 @@ def availability_mismatches(t: Tables) -> DataFrame:
         F.col("stored_availability").isNull()
         | (F.col("stored_availability") != F.col("expected_availability"))
     )
+
+
+def copy_turnover(
+    t: Tables, as_of: str | dt.datetime | None = None, months: int = 12
+) -> DataFrame:
+    """Loans and days on loan of every copy over the ``months`` before ``as_of``.
+
+    A loan counts when it started inside the window; days on loan add up, per loan, the
+    calendar days of the window it covered (an open loan runs to ``as_of``). Copies that
+    never circulated show 0 and come first, so they can be moved or withdrawn.
+    """
+    now = parse_as_of(as_of)
+    start = add_months(now, -months)
+    begin = F.greatest(F.col("borrowdate"), ts_lit(start))
+    end = F.least(F.coalesce(F.col("actualreturndate"), ts_lit(now)), ts_lit(now))
+    covered = F.greatest(F.datediff(F.to_date(end), F.to_date(begin)), F.lit(0))
+    in_window = (F.col("borrowdate") >= ts_lit(start)) & (F.col("borrowdate") <= ts_lit(now))
+    touching = (F.col("borrowdate") <= ts_lit(now)) & (
+        F.col("actualreturndate").isNull() | (F.col("actualreturndate") > ts_lit(start))
+    )
+    per_copy = t.borrow.groupBy("copy_id").agg(
+        F.count_if(in_window).alias("loans"),
+        F.sum(F.when(touching, covered).otherwise(0)).alias("days_on_loan"),
+        F.max("borrowdate").alias("last_borrowdate"),
+    )
+    stock = t.bookcopy.select(F.col("id").alias("copy_id"), "book_id", "serialnumber")
+    titles = t.book.groupBy(F.col("id").alias("book_id")).agg(F.min("title").alias("title"))
+    return (
+        stock.join(per_copy, "copy_id", "left")
+        .join(titles, "book_id", "left")
+        .select(
+            "copy_id",
+            "book_id",
+            "title",
+            "serialnumber",
+            F.coalesce("loans", F.lit(0)).cast("bigint").alias("loans"),
+            F.coalesce("days_on_loan", F.lit(0)).cast("bigint").alias("days_on_loan"),
+            "last_borrowdate",
+        )
+        .orderBy("days_on_loan", "loans", "copy_id")
+    )

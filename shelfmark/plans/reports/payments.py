@@ -236,3 +236,27 @@ def payment_status_summary(t: Tables) -> DataFrame:
         )
         .select(paid_label("status").alias("payment_status"), "payment_count", "total_amount")
     )
+
+
+def member_fine_history(t: Tables) -> DataFrame:
+    """Charges per member and calendar year of the loan's return: billed, paid and owed.
+
+    Charges on loans not yet returned form a year of their own (null). A charge with an
+    unknown paid state counts in ``billed`` only.
+    """
+    loans = t.borrow.select(
+        F.col("id").alias("borrowingid"), "member_id", F.year("actualreturndate").alias("year")
+    )
+    amount = F.col("totalamount")
+    return (
+        t.payment.select("borrowingid", "totalamount", "status")
+        .join(loans, "borrowingid")
+        .groupBy("member_id", "year")
+        .agg(
+            F.count(F.lit(1)).alias("charges"),
+            F.sum(amount).cast(TOTAL).alias("billed"),
+            F.sum(F.when(F.col("status"), amount)).cast(TOTAL).alias("paid"),
+            F.sum(F.when(~F.col("status"), amount)).cast(TOTAL).alias("outstanding"),
+        )
+        .orderBy("member_id", F.col("year").desc_nulls_last())
+    )
