@@ -16,10 +16,12 @@ from shelfmark.config import broadcast_max_rows
 def bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else unchanged.
 
-    The check reads at most ``max_rows + 1`` rows of ``df``.
+    The check is a plain distributed count: every task counts its own rows and only the
+    partial counts move. (A ``limit`` before the count would gather rows of every
+    partition into a single task.)
     """
     limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
-    n = df.limit(limit + 1).count()
+    n = df.count()
     return F.broadcast(df) if n <= limit else df
 
 

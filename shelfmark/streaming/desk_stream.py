@@ -179,18 +179,12 @@ def run_event_stream(
 
 
 def stream_outcomes(spark: SparkSession, versions: TableVersions) -> DataFrame:
-    """Outcomes of all committed batches."""
-    parts = [
-        spark.read.parquet(table_path(folder, "outcomes")).withColumn(
-            "batch_id", F.lit(int(folder.split("batch_id=")[1].split("/")[0]))
-        )
-        for folder in versions.committed_attempts()
-    ]
-    if not parts:
+    """Outcomes of all committed batches, read in one scan over their attempt folders."""
+    folders = versions.committed_attempts()
+    if not folders:
         return spark.createDataFrame(
             [], "batch_id BIGINT, event_id BIGINT, kind STRING, outcome STRING"
         )
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result.select("batch_id", "event_id", "kind", "outcome")
+    rows = spark.read.parquet(*[table_path(folder, "outcomes") for folder in folders])
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"batch_id=(\d+)/", 1)
+    return rows.select(batch.cast("bigint").alias("batch_id"), "event_id", "kind", "outcome")
