@@ -10,6 +10,7 @@ Each job returns its result read back from the written files.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -233,16 +234,24 @@ def fulfil_reservations(
     return handoffs
 
 
-def apply_event_batch(
-    t: Tables, events: DataFrame, as_of: dt.datetime, out: str
-) -> tuple[Tables, DataFrame]:
-    """Apply one batch of raw desk events to ``t``; write the new tables under ``out``.
+@dataclass(frozen=True)
+class DeskBatch:
+    """One applied batch of desk events: lazy new tables and the staged batch results."""
+
+    tables: Tables
+    closed: DataFrame
+    charges: DataFrame
+    rejected: DataFrame
+    outcomes: DataFrame
+
+
+def run_desk_batch(t: Tables, events: DataFrame, as_of: dt.datetime, out: str) -> DeskBatch:
+    """Apply one batch of raw desk events to ``t`` without writing the tables.
 
     Reservations come first, then returns with billing and hand-offs on the reserve table
     that already holds the new reservations, then checkouts screened against the loans
-    after those returns. Only the batch-sized intermediate results are staged; each
-    changed table is composed lazily from its stored version and the staged changes and
-    written once. Returns the written tables and ``event_id, kind, outcome``.
+    after those returns. Only batch-sized results are staged under ``out``; the new tables
+    are lazy compositions of the stored versions and those results.
     """
     checked = stage(intake.validate_events(events, t), out, "validated")
     placed = desk.place_reservations(t, desk.reservation_requests(checked))
@@ -251,13 +260,6 @@ def apply_event_batch(
     returned = desk.record_returns(t1, returns, as_of, materialize=_stager(out))
     done = desk.check_out(returned.tables, desk.checkout_requests(checked), as_of)
     checkout_result = stage(done.result, out, "checkouts")
-    written = done.tables.with_(
-        **{
-            name: publish(getattr(done.tables, name), out, name)
-            for name in ("borrow", "bookcopy", "payment", "reserve")
-        }
-    )
-    publish(done.rejected, out, "rejected_checkouts")
     checkout_outcomes = checkout_result.select(
         F.col("request_id").alias("event_id"),
         F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("outcome"),
@@ -268,7 +270,27 @@ def apply_event_batch(
         .unionByName(checkout_outcomes.withColumn("kind", F.lit("checkout")))
         .select("event_id", "kind", "outcome")
     )
-    return written, publish(outcomes, out, "outcomes")
+    return DeskBatch(done.tables, returned.closed, returned.charges, done.rejected, outcomes)
+
+
+def apply_event_batch(
+    t: Tables, events: DataFrame, as_of: dt.datetime, out: str
+) -> tuple[Tables, DataFrame]:
+    """Apply one batch of raw desk events to ``t`` and write the new tables under ``out``.
+
+    Each changed table (borrow, bookcopy, payment, reserve) is written once, whole, with
+    the refused checkouts and the outcome of every event. Returns the written tables and
+    ``event_id, kind, outcome``.
+    """
+    batch = run_desk_batch(t, events, as_of, out)
+    written = batch.tables.with_(
+        **{
+            name: publish(getattr(batch.tables, name), out, name)
+            for name in ("borrow", "bookcopy", "payment", "reserve")
+        }
+    )
+    publish(batch.rejected, out, "rejected_checkouts")
+    return written, publish(batch.outcomes, out, "outcomes")
 
 
 def apply_events(

@@ -9,9 +9,11 @@ where it stopped without losing or repeating events.
 actions (reservations, returns, checkouts). The rules need state keyed by member (the
 checkout screen) and by book (the reservation queues), which one keyed state store cannot
 hold, so the state lives in tables: every batch reads the table versions committed by the
-previous batch and writes its own versions to a fresh attempt folder, then appends the
-attempt to a commit log. A batch that is replayed after a failure writes a new attempt;
-readers take the last committed attempt of each batch, so nothing is overwritten.
+previous batch, writes what changed to a fresh attempt folder, and appends the attempt and
+its manifest (the segments that make up each table) to a commit log. Closed loans and
+charges are never rewritten, only added to. A batch that is replayed after a failure
+writes a new attempt; readers take the last committed attempt of each batch, so nothing
+is overwritten.
 
 Redelivered events are dropped before they reach the rules: copies share ``event_id`` and
 arrival time, and events arrive in arrival-time order, so deduplication within a watermark
@@ -21,6 +23,7 @@ on the arrival time is exact.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,16 +31,17 @@ from pyspark.sql import functions as F
 
 from shelfmark.config import new_run_dir, parse_as_of
 from shelfmark.operators import intake
-from shelfmark.plans.jobs import apply_event_batch, stage
+from shelfmark.plans.jobs import DeskBatch, run_desk_batch, stage
 from shelfmark.sources.events import stream_desk_events
-from shelfmark.sources.tables import Tables, read_table, read_tables, table_path
+from shelfmark.sources.schemas import TABLE_DDL
+from shelfmark.sources.tables import Tables, read_tables, table_path, write_table
 
 # Arrival times of redelivered copies lie at most this far behind the newest arrival
 # while their first delivery is still in the deduplication state.
 DEDUP_DELAY = "1 day"
 
-STATE_TABLES = ("borrow", "bookcopy", "payment", "reserve")
-COMMIT_SCHEMA = "batch_id BIGINT, path STRING, committed_at TIMESTAMP"
+CHANGING_TABLES = ("borrow", "bookcopy", "payment", "reserve")
+COMMIT_SCHEMA = "batch_id BIGINT, path STRING, committed_at TIMESTAMP, manifest STRING"
 
 
 def deduplicated(events: DataFrame) -> DataFrame:
@@ -87,43 +91,99 @@ def ingest_stream(
 
 
 class TableVersions:
-    """Committed versions of the changing lending tables, one per micro-batch."""
+    """Committed versions of the changing lending tables, one per micro-batch.
+
+    A version is a manifest: for each changing table, the list of Parquet folders
+    (segments) whose union is the table. Closed loans never change again and charges are
+    only appended, so a batch adds one segment of the loans it closed and one of its new
+    charges, and rewrites only the open loans (a small share of all loans). Copies and
+    reservations are rewritten whole. Small segments are merged every
+    ``compact_after`` batches.
+    """
 
-    def __init__(self, spark: SparkSession, snapshot: str, root: str):
+    def __init__(self, spark: SparkSession, snapshot: str, root: str, compact_after: int = 32):
         self.spark = spark
         self.snapshot = snapshot
         self.root = root
         self.log = f"{root}/_commits"
+        self.compact_after = compact_after
 
     def commits(self) -> DataFrame:
         try:
-            return self.spark.read.parquet(self.log)
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log)
         except Exception:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def latest_before(self, batch_id: int) -> str | None:
-        """Folder of the last committed attempt of the latest batch before ``batch_id``."""
+    def manifest_before(self, batch_id: int) -> dict[str, list[str]] | None:
+        """Manifest of the last committed attempt of the latest batch before ``batch_id``."""
         row = (
             self.commits()
             .where(F.col("batch_id") < batch_id)
             .orderBy(F.col("batch_id").desc(), F.col("committed_at").desc())
-            .select("path")
+            .select("manifest")
             .first()
         )
-        return row["path"] if row else None
+        return json.loads(row["manifest"]) if row else None
 
-    def tables_before(self, batch_id: int) -> Tables:
+    def tables_of(self, manifest: dict[str, list[str]] | None) -> Tables:
         base = read_tables(self.spark, self.snapshot)
-        folder = self.latest_before(batch_id)
-        if folder is None:
+        if manifest is None:
             return base
-        return base.with_(**{n: read_table(self.spark, folder, n) for n in STATE_TABLES})
+        return base.with_(
+            **{
+                name: self.spark.read.schema(TABLE_DDL[name]).parquet(*manifest[name])
+                for name in CHANGING_TABLES
+            }
+        )
+
+    def tables_before(self, batch_id: int) -> Tables:
+        return self.tables_of(self.manifest_before(batch_id))
+
+    def latest_tables(self) -> Tables:
+        return self.tables_before(2**62)
 
     def new_attempt(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
 
-    def commit(self, batch_id: int, folder: str) -> None:
-        row = [(batch_id, folder, dt.datetime.now(dt.timezone.utc))]
+    def write_version(
+        self, before: dict[str, list[str]] | None, batch: DeskBatch, folder: str
+    ) -> dict[str, list[str]]:
+        """Write the batch's segments under ``folder`` and return the new manifest."""
+        def put(df: DataFrame, name: str) -> str:
+            path = table_path(folder, name)
+            write_table(df, path)
+            return path
+
+        if before is None:
+            base = read_tables(self.spark, self.snapshot)
+            frozen = [put(base.borrow.where(F.col("actualreturndate").isNotNull()), "borrow_closed_base")]
+            charges = [table_path(self.snapshot, "payment")]
+        else:
+            frozen = before["borrow_closed"]
+            charges = before["payment"]
+        frozen = frozen + [put(batch.closed, "borrow_closed")]
+        charges = charges + [put(batch.charges, "payment_new")]
+        frozen = self._compact(frozen, "borrow", folder, "borrow_closed_merged")
+        charges = self._compact(charges, "payment", folder, "payment_merged")
+        open_loans = put(batch.tables.borrow.where(F.col("actualreturndate").isNull()), "borrow_open")
+        return {
+            "borrow": frozen + [open_loans],
+            "borrow_closed": frozen,
+            "payment": charges,
+            "bookcopy": [put(batch.tables.bookcopy, "bookcopy")],
+            "reserve": [put(batch.tables.reserve, "reserve")],
+        }
+
+    def _compact(self, paths: list[str], table: str, folder: str, name: str) -> list[str]:
+        """Merge the segments after the first once they exceed ``compact_after``."""
+        if len(paths) <= self.compact_after + 1:
+            return paths
+        merged = table_path(folder, name)
+        write_table(self.spark.read.schema(TABLE_DDL[table]).parquet(*paths[1:]), merged)
+        return [paths[0], merged]
+
+    def commit(self, batch_id: int, folder: str, manifest: dict[str, list[str]]) -> None:
+        row = [(batch_id, folder, dt.datetime.now(dt.timezone.utc), json.dumps(manifest))]
         self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.log
         )
@@ -145,16 +205,18 @@ def run_event_stream(
     out: str | None = None,
     as_of: str | dt.datetime | None = None,
     max_files_per_trigger: int | None = None,
+    compact_after: int = 32,
 ) -> DataFrame:
     """Apply the desk stream micro-batch by micro-batch, keeping the tables current.
 
     Processes the events available now and returns ``batch_id, event_id, kind, outcome``
-    for every applied event. The latest tables are in the last committed attempt folder.
-    Calling it again with the same ``out`` resumes after the last completed batch.
+    for every applied event. ``TableVersions(spark, path, out + "/state").latest_tables()``
+    reads the current tables. Calling it again with the same ``out`` resumes after the last
+    completed batch.
     """
     out = out.rstrip("/") if out else new_run_dir(spark, "run_event_stream")
     now = parse_as_of(as_of)
-    versions = TableVersions(spark, path, f"{out}/state")
+    versions = TableVersions(spark, path, f"{out}/state", compact_after)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # The micro-batch (with its deduplication) would run again for every use below,
@@ -163,9 +225,12 @@ def run_event_stream(
         events = stage(batch, folder, "events")
         if events.isEmpty():
             return
-        t = versions.tables_before(batch_id)
-        apply_event_batch(t, events, now, folder)
-        versions.commit(batch_id, folder)
+        before = versions.manifest_before(batch_id)
+        applied = run_desk_batch(versions.tables_of(before), events, now, folder)
+        manifest = versions.write_version(before, applied, folder)
+        write_table(applied.rejected, table_path(folder, "rejected_checkouts"))
+        write_table(applied.outcomes, table_path(folder, "outcomes"))
+        versions.commit(batch_id, folder, manifest)
 
     events = deduplicated(stream_desk_events(spark, path, max_files_per_trigger))
     query = (

@@ -89,7 +89,10 @@ def test_event_stream_restart_equals_uninterrupted_run(spark, sf001, parts):
     root, files = split_snapshot(spark, sf001, parts)
     release(files, root, len(files))
     out = tempfile.mkdtemp(prefix="shelfmark-run-")
-    whole = desk_stream.run_event_stream(spark, root, f"{out}/whole", max_files_per_trigger=1)
+    # The uninterrupted run also merges its small segments after every batch.
+    whole = desk_stream.run_event_stream(
+        spark, root, f"{out}/whole", max_files_per_trigger=1, compact_after=1
+    )
 
     root2, files2 = split_snapshot(spark, sf001, parts)
     release(files2, root2, 1)
@@ -110,9 +113,21 @@ def test_event_stream_restart_equals_uninterrupted_run(spark, sf001, parts):
     assert ranked["resumed"].exceptAll(ranked["whole"]).count() == 0
     # Every distinct event is applied once across all batches.
     assert resumed.groupBy("event_id").count().where("count > 1").count() == 0
-    whole_tables = desk_stream.TableVersions(spark, root, f"{out}/whole/state").committed_attempts()
-    resumed_tables = desk_stream.TableVersions(spark, root2, f"{out}/restart/state").committed_attempts()
+    whole_tables = desk_stream.TableVersions(spark, root, f"{out}/whole/state").latest_tables()
+    resumed_tables = desk_stream.TableVersions(spark, root2, f"{out}/restart/state").latest_tables()
+    for name in ("borrow", "bookcopy", "payment", "reserve"):
+        a = getattr(whole_tables, name)
+        b = getattr(resumed_tables, name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_event_stream_tables_equal_batch_tables(spark, sf001):
+    out = tempfile.mkdtemp(prefix="shelfmark-run-")
+    desk_stream.run_event_stream(spark, sf001, f"{out}/s")
+    jobs.apply_events(spark, sf001, out=f"{out}/b")
+    streamed = desk_stream.TableVersions(spark, sf001, f"{out}/s/state").latest_tables()
     for name in ("borrow", "bookcopy", "payment", "reserve"):
-        a = read_table(spark, whole_tables[-1], name)
-        b = read_table(spark, resumed_tables[-1], name)
+        a = getattr(streamed, name)
+        b = read_table(spark, f"{out}/b", name)
+        assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
