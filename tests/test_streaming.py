@@ -55,10 +55,14 @@ def release(files, root: str, upto: int) -> None:
             os.utime(dest, (base + i, base + i))
 
 
-def test_ingest_stream_equals_batch(spark, sf001):
+@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
+def test_ingest_stream_equals_batch(spark, snapshot):
+    from tests.conftest import data_root
+
+    path = f"{data_root()}/{snapshot}"
     out = tempfile.mkdtemp(prefix="shelfmark-ingest-")
-    streamed = desk_stream.ingest_stream(spark, sf001, f"{out}/s")
-    batch = jobs.ingest_desk_events(spark, sf001, out=f"{out}/b")
+    streamed = desk_stream.ingest_stream(spark, path, f"{out}/s")
+    batch = jobs.ingest_desk_events(spark, path, out=f"{out}/b")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
 
