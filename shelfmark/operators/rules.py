@@ -45,14 +45,23 @@ class BlockedMember(Exception):
         )
 
 
-def new_ids(existing: DataFrame, id_col: str, keys: DataFrame, key: str) -> Column:
+def new_ids(
+    existing: DataFrame | None,
+    id_col: str,
+    keys: DataFrame,
+    key: str,
+    floor: int | None = None,
+) -> Column:
     """Fresh ids: the max existing id plus the offset of a batch-unique ``key`` column.
 
     ``keys`` is any DataFrame whose ``key`` column covers the batch's keys (it gives the
     lower bound). Both bounds are scalar subqueries that Spark evaluates once; no task
-    sees the whole batch.
+    sees the whole batch. A known ``floor`` (an id at least as large as every stored one)
+    replaces the scan of the stored ids; ``existing`` then only holds rows added since.
     """
-    top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).scalar()
+    top = F.lit(floor if floor is not None else 0).cast("bigint")
+    if existing is not None:
+        top = F.greatest(top, existing.agg(F.coalesce(F.max(id_col), F.lit(0)).alias("m")).scalar())
     low = keys.agg(F.min(key).alias("m")).scalar()
     return (top + (F.col(key) - low) + F.lit(1)).cast("bigint")
 
@@ -181,6 +190,7 @@ def bill_late_returns(
     payment: DataFrame,
     fine_per_day: Decimal = POLICY.fine_per_day,
     small: bool | None = None,
+    id_floor: int | None = None,
 ) -> DataFrame:
     """New unpaid charges for ``loans`` returned after their due time and not yet charged.
 
@@ -227,7 +237,9 @@ def bill_late_returns(
     )
     keys = loans.select(F.col("id").alias("borrowingid"))
     return rows.select(
-        new_ids(payment, "paymentid", keys, "borrowingid").alias("paymentid"),
+        new_ids(
+            payment if id_floor is None else None, "paymentid", keys, "borrowingid", id_floor
+        ).alias("paymentid"),
         "borrowingid",
         "employeeid",
         "amount",

@@ -100,15 +100,30 @@ class CheckedOut:
     rejected: DataFrame
 
 
+@dataclass(frozen=True)
+class IdFloors:
+    """Ids at least as large as every stored loan id and payment id."""
+
+    loan: int
+    payment: int
+
+
 def check_out(
-    t: Tables, requests: DataFrame, as_of: dt.datetime, policy: Policy = POLICY
+    t: Tables,
+    requests: DataFrame,
+    as_of: dt.datetime,
+    policy: Policy = POLICY,
+    floors: IdFloors | None = None,
+    added_loans: DataFrame | None = None,
 ) -> CheckedOut:
     """Screen ``requests`` against stored loans and record the accepted ones.
 
     One size check of the requests decides whether their member and copy keys are
     broadcast into the scans of the loan and copy tables. With
     ``policy.on_blocked_checkout == "raise"`` a single refused request fails the whole
-    batch before anything is recorded.
+    batch before anything is recorded. With ``floors``, new loan ids start above
+    ``floors.loan`` and above the ``added_loans`` of this batch, without scanning the
+    loan table.
     """
     few = fits(requests)
     screened = rules.screen_checkouts(requests, t.borrow, as_of, few)
@@ -120,7 +135,11 @@ def check_out(
     accepted = screened.where(F.col("accepted"))
     serials = rules.copy_serials(t.bookcopy, requests, few)
     loans = accepted.join(serials, "copy_id", "left").select(
-        rules.new_ids(t.borrow, "id", requests, "request_id").alias("id"),
+        (
+            rules.new_ids(t.borrow, "id", requests, "request_id")
+            if floors is None
+            else rules.new_ids(added_loans, "id", requests, "request_id", floors.loan)
+        ).alias("id"),
         "member_id",
         "copy_id",
         "employee_id",
@@ -200,6 +219,7 @@ class Returned:
     closed: DataFrame
     charges: DataFrame
     handoffs: DataFrame
+    new_loans: DataFrame
 
 
 def record_returns(
@@ -208,6 +228,7 @@ def record_returns(
     as_of: dt.datetime,
     policy: Policy = POLICY,
     materialize: Materialize | None = None,
+    floors: IdFloors | None = None,
 ) -> Returned:
     """Close loans, free copies, bill late returns and hand copies to waiting members.
 
@@ -225,7 +246,7 @@ def record_returns(
         times = F.broadcast(times)
     closed = keep(closed_loans(t.borrow, times), "closed_loans")
     borrow_after = apply_return_dates(t.borrow, times)
-    return _settle(t, closed, borrow_after, times, as_of, policy, keep, few)
+    return _settle(t, closed, borrow_after, times, as_of, policy, keep, few, floors)
 
 
 def return_loans(
@@ -235,6 +256,7 @@ def return_loans(
     only_open: bool = True,
     policy: Policy = POLICY,
     materialize: Materialize | None = None,
+    floors: IdFloors | None = None,
 ) -> Returned:
     """Set return dates on the loans a selection names, then free, bill and hand on copies.
 
@@ -275,7 +297,7 @@ def return_loans(
             for c in t.borrow.columns
         ]
     )
-    return _settle(t, closed, borrow_after, times, as_of, policy, keep, few)
+    return _settle(t, closed, borrow_after, times, as_of, policy, keep, few, floors)
 
 
 def _selected_dates(t: Tables, selection: DataFrame, only_open: bool) -> DataFrame:
@@ -303,12 +325,19 @@ def _settle(
     policy: Policy,
     keep: Materialize,
     few: bool,
+    floors: IdFloors | None = None,
 ) -> Returned:
     """Bill the closed loans, free their copies and hand the copies to waiting members."""
     few_loans = few and fits(closed)
     charges = keep(
         rules.bill_late_returns(
-            closed, t.bookcopy, t.book, t.payment, policy.fine_per_day, few_loans
+            closed,
+            t.bookcopy,
+            t.book,
+            t.payment,
+            policy.fine_per_day,
+            few_loans,
+            None if floors is None else floors.payment,
         ),
         "charges",
     )
@@ -341,7 +370,11 @@ def _settle(
     )
     serials = rules.copy_serials(t.bookcopy, handoffs, few)
     new_loans = handoffs.join(serials, "copy_id", "left").select(
-        rules.new_ids(t.borrow, "id", returned, "copy_id").alias("id"),
+        (
+            rules.new_ids(t.borrow, "id", returned, "copy_id")
+            if floors is None
+            else rules.new_ids(None, "id", returned, "copy_id", floors.loan)
+        ).alias("id"),
         "member_id",
         "copy_id",
         "employee_id",
@@ -380,7 +413,7 @@ def _settle(
         "fineamount",
         "totalamount",
     )
-    return Returned(tables, result, closed, charges, handoffs)
+    return Returned(tables, result, closed, charges, handoffs, new_loans)
 
 
 def return_outcomes(returns: DataFrame, borrow: DataFrame) -> DataFrame:

@@ -245,20 +245,33 @@ class DeskBatch:
     outcomes: DataFrame
 
 
-def run_desk_batch(t: Tables, events: DataFrame, as_of: dt.datetime, out: str) -> DeskBatch:
+def run_desk_batch(
+    t: Tables,
+    events: DataFrame,
+    as_of: dt.datetime,
+    out: str,
+    floors: desk.IdFloors | None = None,
+) -> DeskBatch:
     """Apply one batch of raw desk events to ``t`` without writing the tables.
 
     Reservations come first, then returns with billing and hand-offs on the reserve table
     that already holds the new reservations, then checkouts screened against the loans
     after those returns. Only batch-sized results are staged under ``out``; the new tables
-    are lazy compositions of the stored versions and those results.
+    are lazy compositions of the stored versions and those results. Known id ``floors``
+    spare the scans of the stored loan and payment ids.
     """
     checked = stage(intake.validate_events(events, t), out, "validated")
     placed = desk.place_reservations(t, desk.reservation_requests(checked))
     t1 = t.with_(reserve=placed.reserve)
     returns = desk.return_requests(checked)
-    returned = desk.record_returns(t1, returns, as_of, materialize=_stager(out))
-    done = desk.check_out(returned.tables, desk.checkout_requests(checked), as_of)
+    returned = desk.record_returns(t1, returns, as_of, materialize=_stager(out), floors=floors)
+    done = desk.check_out(
+        returned.tables,
+        desk.checkout_requests(checked),
+        as_of,
+        floors=floors,
+        added_loans=returned.new_loans,
+    )
     checkout_result = stage(done.result, out, "checkouts")
     checkout_outcomes = checkout_result.select(
         F.col("request_id").alias("event_id"),

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.config import new_run_dir, parse_as_of
 from shelfmark.operators import intake
+from shelfmark.plans.desk import IdFloors
 from shelfmark.plans.jobs import DeskBatch, run_desk_batch, stage
 from shelfmark.sources.events import stream_desk_events
 from shelfmark.sources.schemas import TABLE_DDL
@@ -142,12 +143,21 @@ class TableVersions:
     def latest_tables(self) -> Tables:
         return self.tables_before(2**62)
 
+    def id_floors(self, manifest: dict | None, t: Tables) -> IdFloors:
+        """The largest loan and payment ids of a version: kept in its manifest, or read once
+        from the snapshot for the first batch."""
+        if manifest is not None:
+            return IdFloors(manifest["max_loan_id"], manifest["max_payment_id"])
+        loan = t.borrow.agg(F.max("id")).first()[0]
+        payment = t.payment.agg(F.max("paymentid")).first()[0]
+        return IdFloors(loan or 0, payment or 0)
+
     def new_attempt(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
 
     def write_version(
-        self, before: dict[str, list[str]] | None, batch: DeskBatch, folder: str
-    ) -> dict[str, list[str]]:
+        self, before: dict | None, batch: DeskBatch, folder: str, floors: IdFloors
+    ) -> dict:
         """Write the batch's segments under ``folder`` and return the new manifest."""
         def put(df: DataFrame, name: str) -> str:
             path = table_path(folder, name)
@@ -166,12 +176,18 @@ class TableVersions:
         frozen = self._compact(frozen, "borrow", folder, "borrow_closed_merged")
         charges = self._compact(charges, "payment", folder, "payment_merged")
         open_loans = put(batch.tables.borrow.where(F.col("actualreturndate").isNull()), "borrow_open")
+        # New loans are open and new charges sit in this batch's segment, so the small
+        # segments bound the new high-water marks.
+        top_loan = self.spark.read.parquet(open_loans).agg(F.max("id")).first()[0]
+        top_payment = self.spark.read.parquet(charges[-1]).agg(F.max("paymentid")).first()[0]
         return {
             "borrow": frozen + [open_loans],
             "borrow_closed": frozen,
             "payment": charges,
             "bookcopy": [put(batch.tables.bookcopy, "bookcopy")],
             "reserve": [put(batch.tables.reserve, "reserve")],
+            "max_loan_id": max(floors.loan, top_loan or 0),
+            "max_payment_id": max(floors.payment, top_payment or 0),
         }
 
     def _compact(self, paths: list[str], table: str, folder: str, name: str) -> list[str]:
@@ -226,8 +242,10 @@ def run_event_stream(
         if events.isEmpty():
             return
         before = versions.manifest_before(batch_id)
-        applied = run_desk_batch(versions.tables_of(before), events, now, folder)
-        manifest = versions.write_version(before, applied, folder)
+        t = versions.tables_of(before)
+        floors = versions.id_floors(before, t)
+        applied = run_desk_batch(t, events, now, folder, floors)
+        manifest = versions.write_version(before, applied, folder, floors)
         write_table(applied.rejected, table_path(folder, "rejected_checkouts"))
         write_table(applied.outcomes, table_path(folder, "outcomes"))
         versions.commit(batch_id, folder, manifest)
