@@ -243,6 +243,7 @@ class DeskBatch:
     charges: DataFrame
     rejected: DataFrame
     outcomes: DataFrame
+    touched_copies: DataFrame
 
 
 def run_desk_batch(
@@ -283,7 +284,11 @@ def run_desk_batch(
         .unionByName(checkout_outcomes.withColumn("kind", F.lit("checkout")))
         .select("event_id", "kind", "outcome")
     )
-    return DeskBatch(done.tables, returned.closed, returned.charges, done.rejected, outcomes)
+    touched = checked.where(F.col("valid") & F.col("kind").isin("return", "checkout"))
+    touched = touched.select("copy_id").distinct()
+    return DeskBatch(
+        done.tables, returned.closed, returned.charges, done.rejected, outcomes, touched
+    )
 
 
 def apply_event_batch(

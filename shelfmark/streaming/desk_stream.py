@@ -41,7 +41,7 @@ from shelfmark.sources.tables import Tables, read_tables, table_path, write_tabl
 # while their first delivery is still in the deduplication state.
 DEDUP_DELAY = "1 day"
 
-CHANGING_TABLES = ("borrow", "bookcopy", "payment", "reserve")
+OVERRIDE_SCHEMA = "id BIGINT, availability BOOLEAN, seq BIGINT"
 COMMIT_SCHEMA = "batch_id BIGINT, path STRING, committed_at TIMESTAMP, manifest STRING"
 
 
@@ -97,9 +97,10 @@ class TableVersions:
     A version is a manifest: for each changing table, the list of Parquet folders
     (segments) whose union is the table. Closed loans never change again and charges are
     only appended, so a batch adds one segment of the loans it closed and one of its new
-    charges, and rewrites only the open loans (a small share of all loans). Copies and
-    reservations are rewritten whole. Small segments are merged every
-    ``compact_after`` batches.
+    charges, and rewrites only the open loans (a small share of all loans). Of a copy only
+    the shelf flag changes, so a batch adds the flags of the copies its events touched
+    as an override segment. Reservations are rewritten whole. Small segments are merged
+    every ``compact_after`` batches.
     """
 
     def __init__(self, spark: SparkSession, snapshot: str, root: str, compact_after: int = 32):
@@ -126,15 +127,40 @@ class TableVersions:
         )
         return json.loads(row["manifest"]) if row else None
 
-    def tables_of(self, manifest: dict[str, list[str]] | None) -> Tables:
+    def tables_of(self, manifest: dict | None) -> Tables:
         base = read_tables(self.spark, self.snapshot)
         if manifest is None:
             return base
         return base.with_(
             **{
                 name: self.spark.read.schema(TABLE_DDL[name]).parquet(*manifest[name])
-                for name in CHANGING_TABLES
-            }
+                for name in ("borrow", "payment", "reserve")
+            },
+            bookcopy=self.copies(manifest["bookcopy_base"], manifest["bookcopy_changes"]),
+        )
+
+    def copies(self, base: list[str], changes: list[str]) -> DataFrame:
+        """The copy table: the base segment with the latest availability override applied.
+
+        Only availability changes, so batches store ``(id, availability, seq)`` overrides
+        instead of rewriting every copy; the latest override of a copy wins.
+        """
+        table = self.spark.read.schema(TABLE_DDL["bookcopy"]).parquet(*base)
+        if not changes:
+            return table
+        latest = (
+            self.spark.read.schema(OVERRIDE_SCHEMA)
+            .parquet(*changes)
+            .groupBy("id")
+            .agg(F.max_by("availability", "seq").alias("__flag"))
+            .withColumnRenamed("id", "__copy")
+        )
+        joined = table.join(latest, table["id"] == latest["__copy"], "left")
+        flag = F.when(F.col("__copy").isNotNull(), F.col("__flag")).otherwise(
+            F.col("availability")
+        )
+        return joined.select(
+            *[flag.alias(c) if c == "availability" else table[c] for c in table.columns]
         )
 
     def tables_before(self, batch_id: int) -> Tables:
@@ -156,7 +182,7 @@ class TableVersions:
         return f"{self.root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
 
     def write_version(
-        self, before: dict | None, batch: DeskBatch, folder: str, floors: IdFloors
+        self, before: dict | None, batch: DeskBatch, folder: str, floors: IdFloors, seq: int
     ) -> dict:
         """Write the batch's segments under ``folder`` and return the new manifest."""
         def put(df: DataFrame, name: str) -> str:
@@ -168,9 +194,22 @@ class TableVersions:
             base = read_tables(self.spark, self.snapshot)
             frozen = [put(base.borrow.where(F.col("actualreturndate").isNotNull()), "borrow_closed_base")]
             charges = [table_path(self.snapshot, "payment")]
+            copy_base = [table_path(self.snapshot, "bookcopy")]
+            copy_changes: list[str] = []
         else:
             frozen = before["borrow_closed"]
             charges = before["payment"]
+            copy_base = before["bookcopy_base"]
+            copy_changes = before["bookcopy_changes"]
+        touched = F.broadcast(batch.touched_copies.withColumnRenamed("copy_id", "__copy"))
+        after = batch.tables.bookcopy
+        overrides = after.join(touched, after["id"] == touched["__copy"], "left_semi").select(
+            "id", "availability", F.lit(seq).cast("bigint").alias("seq")
+        )
+        copy_changes = copy_changes + [put(overrides, "bookcopy_changes")]
+        if len(copy_changes) > self.compact_after:
+            copy_base = [put(self.copies(copy_base, copy_changes), "bookcopy_merged")]
+            copy_changes = []
         frozen = frozen + [put(batch.closed, "borrow_closed")]
         charges = charges + [put(batch.charges, "payment_new")]
         frozen = self._compact(frozen, "borrow", folder, "borrow_closed_merged")
@@ -184,7 +223,8 @@ class TableVersions:
             "borrow": frozen + [open_loans],
             "borrow_closed": frozen,
             "payment": charges,
-            "bookcopy": [put(batch.tables.bookcopy, "bookcopy")],
+            "bookcopy_base": copy_base,
+            "bookcopy_changes": copy_changes,
             "reserve": [put(batch.tables.reserve, "reserve")],
             "max_loan_id": max(floors.loan, top_loan or 0),
             "max_payment_id": max(floors.payment, top_payment or 0),
@@ -245,7 +285,7 @@ def run_event_stream(
         t = versions.tables_of(before)
         floors = versions.id_floors(before, t)
         applied = run_desk_batch(t, events, now, folder, floors)
-        manifest = versions.write_version(before, applied, folder, floors)
+        manifest = versions.write_version(before, applied, folder, floors, batch_id)
         write_table(applied.rejected, table_path(folder, "rejected_checkouts"))
         write_table(applied.outcomes, table_path(folder, "outcomes"))
         versions.commit(batch_id, folder, manifest)
