@@ -133,10 +133,10 @@ def _grouped(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _deal_out(gathered: list[np.ndarray], buckets: int) -> pa.RecordBatch:
-    """Packs records by the bucket of their first digit; locally settled ones go anywhere."""
+    """Packs records by the bucket of their first digit; locally settled ones go to any other."""
     runs, repeated = _grouped(np.concatenate(gathered))
     bucket = (runs["first"] % np.uint64(buckets)).astype(np.int64)
-    bucket = np.where(repeated, -1 - bucket, bucket)
+    bucket[repeated] = -1 - bucket[repeated][:1]
     order = np.lexsort((runs["start"], runs["doc"], bucket))
     runs, bucket = runs[order], bucket[order]
     edges = np.flatnonzero(np.diff(bucket, prepend=bucket[:1] - 1, append=bucket[-1:] + 1))
@@ -179,7 +179,7 @@ def _sorted_bucket(key: tuple, table: pa.Table) -> pa.Table:
 
 def _sort_pass(texts: DataFrame, length: int) -> DataFrame:
     """One pass over ``texts`` (id, text and, after the first pass, the spans left to sort)."""
-    buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     again = "spans" in texts.columns
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
