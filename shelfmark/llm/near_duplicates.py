@@ -148,12 +148,29 @@ def shared_runs(a: np.ndarray, b: np.ndarray, least: int) -> int:
     return 0
 
 
+def common_runs(a: np.ndarray, b: np.ndarray) -> int:
+    """Runs of SHINGLE words in both arrays wherever they stand; no alignment shares more."""
+    found = []
+    for words in (a, b):
+        runs = np.zeros(max(len(words) - SHINGLE + 1, 0), np.uint64)
+        for j in range(SHINGLE):
+            runs = mix(runs + words[j : j + len(runs)])
+        found.append(np.unique(runs, return_counts=True))
+    (left, left_counts), (right, right_counts) = found
+    _, i, j = np.intersect1d(left, right, assume_unique=True, return_indices=True)
+    return int(np.minimum(left_counts[i], right_counts[j]).sum())
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Shared runs over all runs of two word arrays; 0 where it is below ``least``."""
     runs = max(len(a) - SHINGLE + 1, 0) + max(len(b) - SHINGLE + 1, 0)
     if not runs:
         return 0.0
-    shared = shared_runs(a, b, int(np.ceil(runs * least / (1 + least) - 1e-9)))
+    wanted = int(np.ceil(runs * least / (1 + least) - 1e-9))
+    # The alignment is slow where texts differ much; most of these pairs end here.
+    if common_runs(a, b) < wanted:
+        return 0.0
+    shared = shared_runs(a, b, wanted)
     return shared / (runs - shared) if shared / (runs - shared) >= least else 0.0
 
 
