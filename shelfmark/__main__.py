@@ -50,6 +50,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--list", action="store_true", help="list the queries")
     parser.add_argument("--as-of", help="reporting instant, e.g. '2026-07-01 12:00:00'")
     parser.add_argument("--out", help="run folder for jobs that write tables")
+    parser.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE",
+        help="another parameter of the query, e.g. member_id=1030; can be repeated",
+    )
     parser.add_argument("--show", type=int, default=0, help="print this many rows")
     parser.add_argument("--write", help="write the result as Parquet to this new path")
     args = parser.parse_args(argv)
@@ -65,6 +69,11 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["as_of"] = args.as_of
     if args.out and "out" in params:
         kwargs["out"] = args.out
+    for setting in args.set:
+        name, _, value = setting.partition("=")
+        if name not in params:
+            parser.error(f"{args.query} has no parameter {name}; it has {', '.join(list(params)[2:]) or 'none'}")
+        kwargs[name] = int(value) if value.lstrip("-").isdigit() else value
     spark = get_session(f"shelfmark-{args.query}")
     result = fn(spark, args.path, **kwargs)
     if args.write:

@@ -12,8 +12,9 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from shelfmark.config import POLICY, new_run_dir, parse_as_of
 from shelfmark.functions.joins import fits
@@ -68,11 +69,24 @@ def checked_events(t: Tables) -> DataFrame:
 # Loading and intake
 
 
+def _changed_by_cast(name: str, stored: DataType, declared: DataType) -> Column:
+    """Whether the value of a column can't take its declared type without loss."""
+    value = F.col(name)
+    taken = value.try_cast(declared)
+    if not isinstance(stored, StringType):
+        kept = taken.try_cast(stored) == value
+    elif isinstance(declared, NumericType):
+        kept = value.try_cast("decimal(38,18)") == taken.cast("decimal(38,18)")
+    else:
+        kept = taken.isNotNull()
+    return value.isNotNull() & ~F.coalesce(kept, F.lit(False))
+
+
 def load_tables(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Read the ten raw tables, check them against their declared schemas and publish typed copies.
 
-    A missing column or a value that cannot take its declared type fails the job before
-    anything is written. Rows are copied unchanged; extra columns pass through.
+    A missing column or a value that cannot take its declared type exactly, such as a
+    fractional id or an amount with a third decimal, fails the job before anything is written. Rows are copied unchanged; extra columns pass through.
     """
     out = _run_dir(spark, "load_tables", out)
     typed = {}
@@ -85,8 +99,7 @@ def load_tables(spark: SparkSession, path: str, out: str | None = None) -> DataF
             raise ValueError(f"{name}: missing columns {missing}")
         for field in declared.fields:
             if actual[field.name] != field.dataType:
-                col = F.col(field.name)
-                bad = raw.where(col.isNotNull() & col.try_cast(field.dataType).isNull())
+                bad = raw.where(_changed_by_cast(field.name, actual[field.name], field.dataType))
                 if not bad.isEmpty():
                     raise ValueError(
                         f"{name}.{field.name}: values do not fit {field.dataType.simpleString()}"

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.sources.schemas import TABLE_DDL
-from shelfmark.sources.tables import table_path
+from shelfmark.sources.tables import is_single_file, table_path
 
 
-def stream_source_path(path: str) -> str:
+def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts.
 
     The source wants a folder; a single Parquet file is turned into a glob that matches
     exactly that file, so its folder becomes the base path.
     """
-    if path.endswith(".parquet") and os.path.isfile(path):
-        folder, name = os.path.split(path)
+    if is_single_file(spark, path):
+        folder, _, name = path.rpartition("/")
         return f"{folder}/[{name[0]}]{name[1:]}"
     return path
 
@@ -34,4 +32,4 @@ def stream_desk_events(
     reader = spark.readStream.schema(TABLE_DDL["desk_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source_path(table_path(root, "desk_events")))
+    return reader.parquet(stream_source_path(spark, table_path(root, "desk_events")))

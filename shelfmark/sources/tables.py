@@ -57,6 +57,22 @@ def read_tables(spark: SparkSession, root: str) -> Tables:
     return Tables(**{name: read_table(spark, root, name) for name in ALL_TABLES})
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The file system of ``path``, which may be on any storage that Spark reads, and the path."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, location = _located(spark, path)
+    return files.exists(location)
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    files, location = _located(spark, path)
+    return files.exists(location) and files.getFileStatus(location).isFile()
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write one table version to a new path (fails if the path exists)."""
     df.write.mode("errorifexists").parquet(path)

@@ -11,13 +11,13 @@ checkout screen) and by book (the reservation queues), which one keyed state sto
 hold, so the state lives in tables: every batch reads the table versions committed by the
 previous batch, writes what changed to a fresh attempt folder, and appends the attempt and
 its manifest (the segments that make up each table) to a commit log. Closed loans and
-charges are never rewritten, only added to. A batch that is replayed after a failure
+charges are added to, and only merged into larger files now and then. A batch that is replayed after a failure
 writes a new attempt; readers take the last committed attempt of each batch, so nothing
 is overwritten.
 
-Redelivered events are dropped before they reach the rules: copies share ``event_id`` and
-arrival time, and events arrive in arrival-time order, so deduplication within a watermark
-on the arrival time is exact.
+Redelivered events are dropped before they reach the rules: the query keeps the ``event_id``
+of every event it has seen, so a copy is recognised however late it comes, and an event that
+was held back for days still counts.
 """
 
 from __future__ import annotations
@@ -35,24 +35,15 @@ from shelfmark.plans.desk import IdFloors
 from shelfmark.plans.jobs import DeskBatch, run_desk_batch, stage
 from shelfmark.sources.events import stream_desk_events
 from shelfmark.sources.schemas import TABLE_DDL
-from shelfmark.sources.tables import Tables, read_tables, table_path, write_table
-
-# Arrival times of redelivered copies lie at most this far behind the newest arrival
-# while their first delivery is still in the deduplication state.
-DEDUP_DELAY = "1 day"
+from shelfmark.sources.tables import Tables, path_exists, read_tables, table_path, write_table
 
 OVERRIDE_SCHEMA = "id BIGINT, availability BOOLEAN, seq BIGINT"
 COMMIT_SCHEMA = "batch_id BIGINT, path STRING, committed_at TIMESTAMP, manifest STRING"
 
 
 def deduplicated(events: DataFrame) -> DataFrame:
-    """Stream of desk events with redelivered copies dropped."""
-    return (
-        events.withColumn("__arrival", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("__arrival", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("__arrival")
-    )
+    """Stream of desk events with redelivered copies dropped, whatever their order."""
+    return events.dropDuplicates(["event_id"])
 
 
 def ingest_stream(
@@ -111,10 +102,10 @@ class TableVersions:
         self.compact_after = compact_after
 
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log)
-        except Exception:
+        """The commit log; it is only taken as empty if nothing was ever written to it."""
+        if not path_exists(self.spark, self.log):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log)
 
     def manifest_before(self, batch_id: int) -> dict[str, list[str]] | None:
         """Manifest of the last committed attempt of the latest batch before ``batch_id``."""
@@ -262,16 +253,18 @@ def run_event_stream(
     as_of: str | dt.datetime | None = None,
     max_files_per_trigger: int | None = None,
     compact_after: int = 32,
+    interval: str | None = None,
 ) -> DataFrame:
     """Apply the desk stream micro-batch by micro-batch, keeping the tables current.
 
-    Processes the events available now and returns ``batch_id, event_id, kind, outcome``
+    The rules take the latest arrival of each batch as the current time, or ``as_of`` for all
+    batches. With an ``interval`` such as ``"1 minute"`` the job goes on until it is stopped.
+    Otherwise it processes the events available now and returns ``batch_id, event_id, kind, outcome``
     for every applied event. ``TableVersions(spark, path, out + "/state").latest_tables()``
     reads the current tables. Calling it again with the same ``out`` resumes after the last
     completed batch.
     """
     out = out.rstrip("/") if out else new_run_dir(spark, "run_event_stream")
-    now = parse_as_of(as_of)
     versions = TableVersions(spark, path, f"{out}/state", compact_after)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -281,6 +274,7 @@ def run_event_stream(
         events = stage(batch, folder, "events")
         if events.isEmpty():
             return
+        now = parse_as_of(events.agg(F.max("ingested_at")).first()[0] if as_of is None else as_of)
         before = versions.manifest_before(batch_id)
         t = versions.tables_of(before)
         floors = versions.id_floors(before, t)
@@ -294,7 +288,7 @@ def run_event_stream(
     query = (
         events.writeStream.foreachBatch(apply_batch)
         .option("checkpointLocation", f"{out}/_checkpoints/apply")
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()
     )
     query.awaitTermination()

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmark.plans import jobs
 from shelfmark.sources.schemas import ALL_TABLES
@@ -51,3 +52,22 @@ def test_value_of_wrong_type_fails_before_writing(spark, odd):
     with pytest.raises(ValueError, match="category.id"):
         jobs.load_tables(spark, root, out)
     assert not os.path.exists(out)
+
+
+@pytest.mark.parametrize(
+    ("table", "column", "kind", "value"),
+    [
+        ("category", "id", "double", 1.5),
+        ("payment", "amount", "decimal(12,3)", "268.004"),
+        ("payment", "amount", "string", "268.004"),
+        ("book", "publicationyear", "bigint", 3_000_000_000),
+    ],
+)
+def test_lossy_value_fails_before_writing(spark, odd, table, column, kind, value):
+    # Made up for the test: one column holds a value that its declared type would change.
+    broken = read_table(spark, odd, table).withColumn(column, F.lit(value).cast(kind))
+    root = snapshot_with(spark, odd, table, broken)
+    out = f"{tempfile.mkdtemp(prefix='shelfmark-load-')}/run"
+    with pytest.raises(ValueError, match=f"{table}.{column}"):
+        jobs.load_tables(spark, root, out)
+    assert not os.path.exists(out)

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.config import DEFAULT_AS_OF
 from shelfmark.plans import jobs
 from shelfmark.sources.schemas import STATE_TABLES
 from shelfmark.sources.tables import read_table, table_path
@@ -82,7 +83,7 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, sf001):
 
 def test_event_stream_single_batch_equals_apply_events(spark, sf001):
     out = tempfile.mkdtemp(prefix="shelfmark-run-")
-    streamed = desk_stream.run_event_stream(spark, sf001, f"{out}/s")
+    streamed = desk_stream.run_event_stream(spark, sf001, f"{out}/s", as_of=DEFAULT_AS_OF)
     applied = jobs.apply_events(spark, sf001, out=f"{out}/b")
     got = streamed.drop("batch_id")
     assert got.exceptAll(applied).count() == 0 and applied.exceptAll(got).count() == 0
@@ -127,7 +128,7 @@ def test_event_stream_restart_equals_uninterrupted_run(spark, sf001, parts):
 
 def test_event_stream_tables_equal_batch_tables(spark, sf001):
     out = tempfile.mkdtemp(prefix="shelfmark-run-")
-    desk_stream.run_event_stream(spark, sf001, f"{out}/s")
+    desk_stream.run_event_stream(spark, sf001, f"{out}/s", as_of=DEFAULT_AS_OF)
     jobs.apply_events(spark, sf001, out=f"{out}/b")
     streamed = desk_stream.TableVersions(spark, sf001, f"{out}/s/state").latest_tables()
     for name in ("borrow", "bookcopy", "payment", "reserve"):
@@ -135,3 +136,43 @@ def test_event_stream_tables_equal_batch_tables(spark, sf001):
         b = read_table(spark, f"{out}/b", name)
         assert a.count() == b.count()
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_events_that_arrive_days_late_and_out_of_order_are_kept(spark, odd):
+    # Made up for the test: reservations of several days, the oldest in the last file, and a copy.
+    rows = [(i, "reserve", f"2026-06-{28 - day} 09:00:00") for day in range(3) for i in range(9000000 + day, 9000060, 3)]
+    root = tempfile.mkdtemp(prefix="shelfmark-late-")
+    for name in STATE_TABLES:
+        os.symlink(table_path(odd, name), table_path(root, name))
+    target = table_path(root, "desk_events")
+    os.makedirs(target)
+    member = read_table(spark, odd, "members").agg(F.min("id")).first()[0]
+    book = read_table(spark, odd, "book").agg(F.min("id")).first()[0]
+    wanted = read_table(spark, odd, "desk_events").schema
+    for day in range(3):
+        part = [r for r in rows if r[0] % 3 == (9000000 + day) % 3] + rows[:1]
+        events = spark.createDataFrame(part, "event_id long, kind string, at string").select(
+            "event_id", "kind", F.col("at").cast("timestamp_ntz").alias("ts"), F.col("at").cast("timestamp_ntz").alias("ingested_at"),
+            F.lit(member).alias("member_id"), F.lit(None).cast("long").alias("copy_id"),
+            F.lit(book).alias("book_id"), F.lit(None).cast("long").alias("employee_id"),
+        )
+        staged = f"{root}/_day{day}"
+        events.select(wanted.names).coalesce(1).write.parquet(staged)
+        file = next(f for f in os.listdir(staged) if f.endswith(".parquet"))
+        shutil.copy(f"{staged}/{file}", f"{target}/part-{day}.parquet")
+        os.utime(f"{target}/part-{day}.parquet", (1_700_000_000 + day, 1_700_000_000 + day))
+    streamed = desk_stream.ingest_stream(spark, f"file://{root}", f"{root}/s", max_files_per_trigger=1)
+    assert sorted(r[0] for r in streamed.select("event_id").collect()) == sorted({r[0] for r in rows})
+    applied = desk_stream.run_event_stream(spark, root, f"{root}/r", max_files_per_trigger=1)
+    assert sorted(r[0] for r in applied.select("event_id").collect()) == sorted({r[0] for r in rows})
+
+
+def test_unreadable_commit_log_stops_the_stream(spark, odd):
+    out = tempfile.mkdtemp(prefix="shelfmark-log-")
+    versions = desk_stream.TableVersions(spark, odd, out)
+    assert versions.commits().count() == 0
+    os.makedirs(versions.log)
+    with open(f"{versions.log}/part-0.parquet", "w") as file:  # made up for the test: a damaged file
+        file.write("damaged")
+    with pytest.raises(Exception, match="part-0"):
+        versions.manifest_before(1)
