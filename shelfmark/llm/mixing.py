@@ -49,12 +49,12 @@ def source_targets(sources: DataFrame, max_epochs: float = 3.0, total: float = 1
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # A source of weight 0 gets nothing, so it is never at its cap.
     by_level = Window.orderBy(
-        F.when(F.col("weight") > 0, cap / F.col("weight")).asc_nulls_last(), F.col("source").asc_nulls_last()
+        F.when(F.col("weight") > 0, F.try_divide(cap, F.col("weight"))).asc_nulls_last(), F.col("source").asc_nulls_last()
     )
     earlier = by_level.rowsBetween(Window.unboundedPreceding, -1)
     left = F.sum("source_size").over(everything) * F.lit(float(total)) - F.coalesce(F.sum(cap).over(earlier), F.lit(0.0))
     weight_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(earlier), F.lit(0))
-    level = F.when((F.col("weight") > 0) & (weight_left > 0), left / weight_left)
+    level = F.when((F.col("weight") > 0) & (weight_left > 0), F.try_divide(left, weight_left))
     # The first source that stays below its cap fixes the level for all after it.
     settled = F.min(F.when(F.col("__level") * F.col("weight") <= cap, F.struct("__place", "__level")))
     return (
@@ -89,7 +89,7 @@ def mix_sources(
     sources = slices.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(weighted(sources), max_epochs, total)
     # The slice within which the partial repetition reaches what whole ones leave open.
-    whole = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     part = F.col("target") - whole * F.col("source_size")
     before = F.sum("words").over(Window.partitionBy("source").orderBy("__slice")) - F.col("words")
     cuts = (
@@ -98,7 +98,7 @@ def mix_sources(
         .withColumn("reached", (F.col("before") < F.col("part")) & (F.col("before") + F.col("words") >= F.col("part")))
         .groupBy(F.col("source").alias("__of"), "source_size", "target", F.col("whole").alias("__whole"))
         .agg(
-            F.min(F.when(F.col("reached"), F.struct("__slice", ((F.col("part") - F.col("before")) / F.col("words")).alias("share")))).alias("__cut")
+            F.min(F.when(F.col("reached"), F.struct("__slice", F.try_divide(F.col("part") - F.col("before"), F.col("words")).alias("share")))).alias("__cut")
         )
     )
     extra = (

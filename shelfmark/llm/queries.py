@@ -97,7 +97,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
         F.array_min("base.start").alias("first_word"), F.array_max("base.start").alias("last_word"),
         labels("base").alias("base_labels"), labels("places").alias("labels"),
-        F.coalesce(longest / F.col("n_words"), F.lit(0.0)).alias("score"),
+        F.coalesce(F.try_divide(longest, F.col("n_words")), F.lit(0.0)).alias("score"),
     )
 
 
