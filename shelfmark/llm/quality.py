@@ -62,7 +62,7 @@ def _features(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
 
 @F.arrow_udf(T.BinaryType())
 def _feature_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Distinct buckets of each text with their shares, packed as int32 and float32."""
+    """Distinct buckets of each text with their shares, packed as 16-bit buckets and float32."""
     for batch in batches:
         rows = []
         for chunk in text_chunks(batch):
@@ -71,7 +71,7 @@ def _feature_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             edges = np.searchsorted(keys, np.arange(len(chunk.offsets)) * BUCKETS)
             for a, b in zip(edges[:-1], edges[1:], strict=True):
                 share = counts[a:b] / max(counts[a:b].sum(), 1)
-                rows.append((keys[a:b] % BUCKETS).astype("<i4").tobytes() + share.astype("<f4").tobytes())
+                rows.append((keys[a:b] % BUCKETS).astype("<u2").tobytes() + share.astype("<f4").tobytes())
         yield pa.array(rows, pa.binary())
 
 
@@ -106,8 +106,8 @@ def fit(
     bias = np.zeros(2, np.float32)
     unpacked = []
     for packed, label in rows:
-        n = len(packed) // 8
-        unpacked.append((np.frombuffer(packed, "<i4", n), np.frombuffer(packed, "<f4", n, 4 * n), label))
+        n = len(packed) // 6
+        unpacked.append((np.frombuffer(packed, "<u2", n), np.frombuffer(packed, "<f4", n, 2 * n), label))
     steps, done = epochs * len(unpacked), 0
     for _ in range(epochs):
         for i in random.permutation(len(unpacked)):
@@ -144,9 +144,10 @@ def train_quality(
         docs.select(F.col(key).alias("__key"), F.col(text).alias("__text"))
         .join(F.broadcast(chosen), "__key")
         .select("__key", _feature_counts("__text").alias("features"), "__label")
-        .orderBy("__key", "features").collect()
+        .orderBy("__key", "features")
     )
-    return fit([(bytes(r[1]), r[2]) for r in rows])
+    # One partition at a time, so that the driver never holds the rows twice.
+    return fit([(r[1], r[2]) for r in rows.toLocalIterator()])
 
 
 def quality_score(model: QualityModel, text: str | Column = "text") -> Column:
