@@ -56,6 +56,7 @@ def parse_as_of(as_of: str | dt.datetime | None) -> dt.datetime:
 
 # Largest number of rows a side may hold to be shipped to every task as a broadcast.
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+DEFAULT_BROADCAST_MAX_BYTES = 128 << 20
 
 
 def broadcast_max_rows(spark: SparkSession) -> int:
@@ -64,6 +65,12 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
 
 
+def broadcast_max_bytes(spark: SparkSession) -> int:
+    """Size in bytes under which a runtime-checked side is broadcast."""
+    value = spark.conf.get("shelfmark.broadcast.maxBytes", None)
+    return int(value) if value else DEFAULT_BROADCAST_MAX_BYTES
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

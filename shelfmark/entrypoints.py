@@ -112,6 +112,10 @@ def blocked_members(spark: SparkSession, path: str, as_of: AsOf = None) -> DataF
     return loans.blocked_members(read_tables(spark, path), as_of)
 
 
+def daily_circulation(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return loans.daily_circulation(read_tables(spark, path), as_of)
+
+
 def double_lent_copies(spark: SparkSession, path: str) -> DataFrame:
     return loans.double_lent_copies(read_tables(spark, path))
 
@@ -178,6 +182,10 @@ def reservation_queue_positions(spark: SparkSession, path: str) -> DataFrame:
     return reservations.reservation_queue_positions(read_tables(spark, path))
 
 
+def reservation_wait_times(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return reservations.reservation_wait_times(read_tables(spark, path), as_of)
+
+
 def duplicate_reservations(spark: SparkSession, path: str) -> DataFrame:
     return reservations.duplicate_reservations(read_tables(spark, path))
 

@@ -1,28 +1,35 @@
 """Join helpers that keep broadcasts behind a measured size.
 
 A side is shipped to every task only after counting that it holds at most
-``shelfmark.broadcast.maxRows`` rows; beyond that the join stays a shuffle join, and
-adaptive execution may still re-plan it from runtime statistics.
+``shelfmark.broadcast.maxRows`` rows and ``shelfmark.broadcast.maxBytes`` bytes; beyond that
+the join stays a shuffle join, and adaptive execution may still re-plan it from runtime
+statistics.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-from shelfmark.config import broadcast_max_rows
+from shelfmark.config import broadcast_max_bytes, broadcast_max_rows
+
+VALUE_BYTES = 16  # room taken by a value of fixed size, or by a text beside its bytes
 
 
 def bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast if it holds at most ``max_rows`` rows, else unchanged.
+    """``df`` marked for broadcast if its rows and bytes are within the limits, else unchanged.
 
-    The check is a plain distributed count: every task counts its own rows and only the
+    The check is a plain distributed aggregate: every task counts its own rows and only the
     partial counts move. (A ``limit`` before the count would gather rows of every
     partition into a single task.)
     """
-    limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
+    spark = df.sparkSession
+    limit = broadcast_max_rows(spark) if max_rows is None else max_rows
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType | BinaryType)]
+    length = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in texts), F.lit(VALUE_BYTES * len(df.columns)))
+    rows, size = df.agg(F.count("*"), F.sum(length.cast("long"))).first()
+    return F.broadcast(df) if rows <= limit and (size or 0) <= broadcast_max_bytes(spark) else df
 
 
 def fits(df: DataFrame, max_rows: int | None = None) -> bool:

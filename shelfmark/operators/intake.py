@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.exprs import text_key
-from shelfmark.functions.joins import bounded
+from shelfmark.functions.joins import fits
 from shelfmark.sources.tables import Tables
 
 KINDS = ("checkout", "return", "reserve")
@@ -64,26 +64,30 @@ def validate_events(events: DataFrame, t: Tables, check_size: bool = True) -> Da
     """
     batch = events if events.isStreaming else distinct_events(events)
     batch = batch.withColumn("kind", canonical_kind(F.col("kind")))
-    first = batch
-    small = False
-    if check_size:
-        ids = batch.select(*REQUIRED_IDS)
-        small = bounded(ids) is not ids
+    small = check_size and fits(batch.select(*REQUIRED_IDS))
+    wanted_ids = batch
     missing = F.lit(False)
     unknown = F.lit(False)
     for column, (table, kinds) in REQUIRED_IDS.items():
         needed = _requires(F.col("kind"), kinds)
-        parents = getattr(t, table).select(F.col("id").alias(f"__{column}"))
+        present = needed & F.col(column).isNotNull()
+        parents = getattr(t, table).select(F.col("id").alias("__id"))
         if small:
-            wanted = F.broadcast(first.select(F.col(column).alias(f"__{column}")).distinct())
-            parents = parents.join(wanted, f"__{column}", "left_semi")
-        parents = parents.distinct()
-        batch = batch.join(parents, batch[column] == parents[f"__{column}"], "left")
-        batch = batch.withColumn(f"__known_{column}", F.col(f"__{column}").isNotNull()).drop(
-            f"__{column}"
+            wanted = F.broadcast(wanted_ids.select(F.col(column).alias("__id")).distinct())
+            parents = parents.join(wanted, "__id", "left_semi")
+        # Most events need only some of the ids. The others are spread over all tasks, where
+        # a null key would send them to a single one.
+        spread = F.when(present, 0).otherwise(1 + F.pmod(F.xxhash64("event_id"), F.lit(4096)))
+        known = parents.distinct().select("__id", F.lit(0).alias("__spread"), F.lit(True).alias("__known"))
+        batch = (
+            batch.withColumn("__id", F.when(present, F.col(column)).otherwise(0))
+            .withColumn("__spread", spread.cast("int"))
+            .join(F.broadcast(known) if small else known, ["__id", "__spread"], "left")
+            .withColumn(f"__known_{column}", F.col("__known").isNotNull())
+            .drop("__id", "__spread", "__known")
         )
         missing = missing | (needed & F.col(column).isNull())
-        unknown = unknown | (needed & F.col(column).isNotNull() & ~F.col(f"__known_{column}"))
+        unknown = unknown | (present & ~F.col(f"__known_{column}"))
     reason = (
         F.when(F.col("kind").isNull(), "bad_kind")
         .when(missing, "missing_id")

@@ -22,25 +22,42 @@ from shelfmark.sources.tables import Tables
 AUDIT_SCHEMA = "table_name STRING, key_column STRING, problem STRING, n_rows BIGINT"
 
 
-def _primary_key_problems(t: Tables, table: str, key: str) -> DataFrame:
-    df = getattr(t, table).select(F.col(key).alias("k"))
-    nulls = df.where(F.col("k").isNull()).agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit("null_key").alias("problem"), "n_rows"
-    )
-    repeated = (
-        df.where(F.col("k").isNotNull())
-        .groupBy("k")
+def _repeated_keys(t: Tables, table: str, key: str) -> DataFrame:
+    return (
+        getattr(t, table)
+        .where(F.col(key).isNotNull())
+        .groupBy(key)
         .agg(F.count(F.lit(1)).alias("c"))
         .where(F.col("c") > 1)
-        .agg(F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n_rows"))
-        .select(F.lit("duplicate_key").alias("problem"), "n_rows")
-    )
-    return nulls.unionByName(repeated).select(
-        F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "problem", "n_rows"
+        .agg(F.sum("c").cast("bigint").alias("n_rows"))
+        .select(
+            F.lit(table).alias("table_name"),
+            F.lit(key).alias("key_column"),
+            F.lit("duplicate_key").alias("problem"),
+            "n_rows",
+        )
     )
 
 
-def _reference_problems(t: Tables, parent: str, refs: list[tuple[str, str, bool]]) -> DataFrame:
+def _null_keys(t: Tables, table: str) -> DataFrame:
+    """Rows without a primary key or a required reference, all counted in one pass."""
+    needed = {PRIMARY_KEYS[table]: "null_key"} | {
+        column: "null_reference" for child, column, _, required in FOREIGN_KEYS if child == table and required
+    }
+    counts = getattr(t, table).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in needed])
+    rows = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(column).alias("key_column"),
+            F.lit(problem).alias("problem"),
+            F.col(column).alias("n_rows"),
+        )
+        for column, problem in needed.items()
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def _orphans(t: Tables, parent: str, refs: list[tuple[str, str]]) -> DataFrame:
     parent_keys = (
         getattr(t, parent)
         .select(F.col(PRIMARY_KEYS[parent]).alias("k"))
@@ -55,7 +72,7 @@ def _reference_problems(t: Tables, parent: str, refs: list[tuple[str, str, bool]
                 F.lit(column).alias("key_column"),
                 F.col(column).alias("k"),
             )
-            for child, column, _ in refs
+            for child, column in refs
         ],
     )
     per_value = (
@@ -63,38 +80,20 @@ def _reference_problems(t: Tables, parent: str, refs: list[tuple[str, str, bool]
         .groupBy("table_name", "key_column", "k")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    orphans = (
+    return (
         per_value.join(parent_keys, "k", "left_anti")
         .groupBy("table_name", "key_column")
         .agg(F.sum("c").cast("bigint").alias("n_rows"))
         .select("table_name", "key_column", F.lit("orphan").alias("problem"), "n_rows")
     )
-    required = [(c, col) for c, col, needed in refs if needed]
-    if not required:
-        return orphans
-    nulls = reduce(
-        DataFrame.unionByName,
-        [
-            getattr(t, child)
-            .where(F.col(column).isNull())
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(
-                F.lit(child).alias("table_name"),
-                F.lit(column).alias("key_column"),
-                F.lit("null_reference").alias("problem"),
-                "n_rows",
-            )
-            for child, column in required
-        ],
-    )
-    return orphans.unionByName(nulls)
 
 
 def audit_keys(t: Tables) -> DataFrame:
     """``table_name, key_column, problem, n_rows`` for every key problem found."""
-    parts = [_primary_key_problems(t, table, key) for table, key in PRIMARY_KEYS.items()]
-    by_parent: dict[str, list[tuple[str, str, bool]]] = {}
-    for child, column, parent, needed in FOREIGN_KEYS:
-        by_parent.setdefault(parent, []).append((child, column, needed))
-    parts += [_reference_problems(t, parent, refs) for parent, refs in by_parent.items()]
+    parts = [_null_keys(t, table) for table in PRIMARY_KEYS]
+    parts += [_repeated_keys(t, table, key) for table, key in PRIMARY_KEYS.items()]
+    by_parent: dict[str, list[tuple[str, str]]] = {}
+    for child, column, parent, _ in FOREIGN_KEYS:
+        by_parent.setdefault(parent, []).append((child, column))
+    parts += [_orphans(t, parent, refs) for parent, refs in by_parent.items()]
     return reduce(DataFrame.unionByName, parts).where(F.col("n_rows") > 0)

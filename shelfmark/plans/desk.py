@@ -115,62 +115,80 @@ def check_out(
     policy: Policy = POLICY,
     floors: IdFloors | None = None,
     added_loans: DataFrame | None = None,
+    materialize: Materialize | None = None,
 ) -> CheckedOut:
     """Screen ``requests`` against stored loans and record the accepted ones.
 
-    One size check of the requests decides whether their member and copy keys are
-    broadcast into the scans of the loan and copy tables. With
-    ``policy.on_blocked_checkout == "raise"`` a single refused request fails the whole
-    batch before anything is recorded. With ``floors``, new loan ids start above
-    ``floors.loan`` and above the ``added_loans`` of this batch, without scanning the
-    loan table.
+    With ``policy.on_blocked_checkout == "raise"`` a single refused request fails the whole
+    batch before anything is recorded. The screened requests are stored by ``materialize``,
+    as all later steps read them.
     """
-    few = fits(requests)
-    screened = rules.screen_checkouts(requests, t.borrow, as_of, few)
+    keep = materialize or checkpointed
+    screened = keep(rules.screen_checkouts(requests, t.borrow, as_of), "screened")
     if policy.on_blocked_checkout == "raise":
         refused = screened.where(~F.col("accepted")).select("request_id", "member_id").limit(20)
         found = refused.collect()
         if found:
             raise rules.BlockedMember(found)
-    accepted = screened.where(F.col("accepted"))
-    serials = rules.copy_serials(t.bookcopy, requests, few)
-    loans = accepted.join(serials, "copy_id", "left").select(
-        (
-            rules.new_ids(t.borrow, "id", requests, "request_id")
-            if floors is None
-            else rules.new_ids(added_loans, "id", requests, "request_id", floors.loan)
-        ).alias("id"),
+    return record_checkouts(t, screened, policy, floors, added_loans, keep)
+
+
+def record_checkouts(
+    t: Tables,
+    screened: DataFrame,
+    policy: Policy = POLICY,
+    floors: IdFloors | None = None,
+    added_loans: DataFrame | None = None,
+    materialize: Materialize | None = None,
+) -> CheckedOut:
+    """Record the accepted ones of stored ``screened`` requests as loans.
+
+    One size check of the requests decides whether their copy keys are broadcast into the
+    scans of the copy table. With ``floors``, new loan ids start above ``floors.loan`` and
+    above the ``added_loans`` of this batch, without scanning the loan table.
+    """
+    keep = materialize or checkpointed
+    few = fits(screened)
+    serials = rules.copy_serials(t.bookcopy, screened, few)
+    recorded = keep(
+        screened.join(serials, "copy_id", "left").select(
+            *screened.columns,
+            "copy_serial",
+            F.when(
+                F.col("accepted"),
+                rules.new_ids(t.borrow, "id", screened, "request_id")
+                if floors is None
+                else rules.new_ids(added_loans, "id", screened, "request_id", floors.loan),
+            ).alias("loan_id"),
+            F.when(F.col("accepted"), F.col("ts")).alias("borrowdate"),
+            F.when(F.col("accepted"), plus_days(F.col("ts"), policy.loan_days)).alias("expectedreturndate"),
+        ),
+        "recorded",
+    )
+    loans = recorded.where(F.col("accepted")).select(
+        F.col("loan_id").alias("id"),
         "member_id",
         "copy_id",
         "employee_id",
-        F.col("ts").alias("borrowdate"),
-        plus_days(F.col("ts"), policy.loan_days).alias("expectedreturndate"),
+        "borrowdate",
+        "expectedreturndate",
         F.lit(None).cast("timestamp_ntz").alias("actualreturndate"),
         F.col("copy_serial").alias("serialnumber"),
-        "request_id",
     )
-    details = loans.select(
-        "request_id", F.col("id").alias("loan_id"), "borrowdate", "expectedreturndate"
-    )
-    result = (
-        screened.join(details, "request_id", "left")
-        .join(serials, "copy_id", "left")
-        .select(
-            "request_id",
-            "member_id",
-            "copy_id",
-            "accepted",
-            "error_code",
-            "loan_id",
-            F.col("copy_serial").alias("serialnumber"),
-            "borrowdate",
-            "expectedreturndate",
-        )
+    result = recorded.select(
+        "request_id",
+        "member_id",
+        "copy_id",
+        "accepted",
+        "error_code",
+        "loan_id",
+        F.col("copy_serial").alias("serialnumber"),
+        "borrowdate",
+        "expectedreturndate",
     )
-    borrow = t.borrow.unionByName(loans.drop("request_id"))
     bookcopy = rules.mark_copies_unavailable(t.bookcopy, loans.select("copy_id"), few)
     rejected = screened.where(~F.col("accepted"))
-    return CheckedOut(t.with_(borrow=borrow, bookcopy=bookcopy), result, rejected)
+    return CheckedOut(t.with_(borrow=t.borrow.unionByName(loans), bookcopy=bookcopy), result, rejected)
 
 
 # Returns

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from shelfmark.config import POLICY, new_run_dir, parse_as_of
+from shelfmark.config import OVERDUE_BLOCK_CODE, POLICY, new_run_dir, parse_as_of
+from shelfmark.functions.exprs import ts_lit
 from shelfmark.functions.joins import fits
 from shelfmark.operators import intake, rules
 from shelfmark.plans import desk
@@ -208,12 +209,37 @@ def check_out(
     out = _run_dir(spark, "check_out", out)
     t = read_tables(spark, path)
     requests = desk.checkout_requests(stage(validated_events(t), out, "validated"))
-    done = desk.check_out(t, requests, parse_as_of(as_of))
-    result = stage(done.result, out, "result")
+    done = desk.check_out(t, requests, parse_as_of(as_of), materialize=_stager(out))
     publish(done.tables.borrow, out, "borrow")
     publish(done.tables.bookcopy, out, "bookcopy")
     publish(done.rejected, out, "rejected_checkouts")
-    return result
+    return done.result
+
+
+def check_out_all_or_none(
+    spark: SparkSession, path: str, as_of: AsOf = None, out: str | None = None
+) -> DataFrame:
+    """Record all valid checkout events, or none if one of the members holds an overdue loan.
+
+    Writes borrow and bookcopy only if the batch is accepted.
+    """
+    out = _run_dir(spark, "check_out_all_or_none", out)
+    t = read_tables(spark, path)
+    requests = desk.checkout_requests(stage(validated_events(t), out, "validated"))
+    screened = stage(rules.screen_checkouts(requests, t.borrow, parse_as_of(as_of)), out, "screened")
+    refused = not screened.where(~F.col("accepted")).isEmpty()
+    if not refused and not screened.isEmpty():
+        done = desk.record_checkouts(t, screened, materialize=_stager(out))
+        publish(done.tables.borrow, out, "borrow")
+        publish(done.tables.bookcopy, out, "bookcopy")
+    return screened.select(
+        "request_id",
+        "member_id",
+        "copy_id",
+        (~F.col("accepted")).alias("blocking"),
+        F.lit(not refused).alias("accepted"),
+        F.lit(OVERDUE_BLOCK_CODE if refused else None).cast("int").alias("error_code"),
+    )
 
 
 def record_returns(
@@ -241,10 +267,44 @@ def fulfil_reservations(
     t = read_tables(spark, path)
     returns = desk.return_requests(stage(validated_events(t), out, "validated"))
     done = desk.record_returns(t, returns, parse_as_of(as_of), materialize=_stager(out))
-    handoffs = done.handoffs
-    for name in ("borrow", "bookcopy", "reserve"):
+    for name in ("borrow", "bookcopy", "payment", "reserve"):
+        publish(getattr(done.tables, name), out, name)
+    return done.handoffs
+
+
+def return_selected_loans(
+    spark: SparkSession,
+    path: str,
+    book_id: int | None = None,
+    member_id: int | None = None,
+    copy_id: int | None = None,
+    returned_at: AsOf = None,
+    as_of: AsOf = None,
+    out: str | None = None,
+) -> DataFrame:
+    """Return every open loan of a book, a member or a copy, or of a combination of them.
+
+    Without any of these, the loans of book 117 are returned. Late loans are billed and the
+    copies handed on to waiting members. Writes borrow, bookcopy, payment and reserve; returns
+    one row per closed loan, with the member who receives its copy next.
+    """
+    out = _run_dir(spark, "return_selected_loans", out)
+    if book_id is None and member_id is None and copy_id is None:
+        book_id = 117
+    t = read_tables(spark, path)
+    selected = t.borrow.where(F.col("actualreturndate").isNull())
+    for column, value in (("member_id", member_id), ("copy_id", copy_id)):
+        if value is not None:
+            selected = selected.where(F.col(column) == F.lit(value))
+    if book_id is not None:
+        copies = t.bookcopy.where(F.col("book_id") == F.lit(book_id)).select(F.col("id").alias("copy_id"))
+        selected = selected.join(copies, "copy_id", "left_semi")
+    named = selected.select(F.col("id").alias("loan_id"), ts_lit(parse_as_of(returned_at)).alias("ts"))
+    done = desk.return_loans(t, named, parse_as_of(as_of), materialize=_stager(out))
+    for name in ("borrow", "bookcopy", "payment", "reserve"):
         publish(getattr(done.tables, name), out, name)
-    return handoffs
+    receivers = done.handoffs.select("copy_id", F.col("member_id").alias("handed_to"))
+    return done.result.join(receivers, "copy_id", "left").select(*done.result.columns, "handed_to")
 
 
 @dataclass(frozen=True)
@@ -285,9 +345,9 @@ def run_desk_batch(
         as_of,
         floors=floors,
         added_loans=returned.new_loans,
+        materialize=_stager(out),
     )
-    checkout_result = stage(done.result, out, "checkouts")
-    checkout_outcomes = checkout_result.select(
+    checkout_outcomes = done.result.select(
         F.col("request_id").alias("event_id"),
         F.when(F.col("accepted"), "accepted").otherwise("rejected").alias("outcome"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.config import POLICY, parse_as_of
@@ -214,3 +214,52 @@ def overdue_aging(
         )
         .orderBy("min_days")
     )
+
+
+def daily_circulation(t: Tables, as_of=None) -> DataFrame:
+    """Loans started, returned, out and overdue on every day up to the last full one.
+
+    ``open_loans`` and ``overdue_loans`` describe the midnight that ends the day. Each loan adds
+    one to the day from which it counts and takes one away on the day from which it no longer
+    does, so the loans are reduced to one row per day before the running sums.
+    """
+    started, due, returned = (
+        F.to_date(c) for c in ("borrowdate", "expectedreturndate", "actualreturndate")
+    )
+    overdue = F.when(started.isNotNull() & due.isNotNull(), F.greatest(started, due))
+    one, zero = F.lit(1), F.lit(0)
+
+    def change(day, starts=zero, returns=zero, out=zero, late=zero):
+        return F.struct(
+            day.alias("day"), starts.alias("starts"), returns.alias("returns"),
+            out.alias("out"), late.alias("late"),
+        )
+
+    def still_out(since):
+        return F.when(returned.isNull() | (returned > since), 1).otherwise(0)
+
+    changes = t.borrow.select(
+        F.inline(
+            F.array(
+                change(started, starts=one, out=still_out(started)),
+                change(overdue, late=still_out(overdue)),
+                change(returned, returns=one, out=-still_out(started), late=-still_out(overdue)),
+            )
+        )
+    ).where(F.col("day").isNotNull())
+    per_day = changes.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("starts", "returns", "out", "late")])
+    last = F.date_sub(F.to_date(ts_lit(parse_as_of(as_of))), 1)
+    days = (
+        t.borrow.agg(F.to_date(F.min("borrowdate")).alias("first"))
+        .where(F.col("first") <= last)
+        .select(F.explode(F.sequence("first", last)).alias("day"))
+    )
+    # One row per calendar day: a few thousand for any number of loans.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.join(per_day, "day", "left").select(
+        "day",
+        F.coalesce("starts", F.lit(0)).alias("loans_started"),
+        F.coalesce("returns", F.lit(0)).alias("loans_returned"),
+        F.coalesce(F.sum("out").over(so_far), F.lit(0)).alias("open_loans"),
+        F.coalesce(F.sum("late").over(so_far), F.lit(0)).alias("overdue_loans"),
+    )

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.exprs import text_matches
+from shelfmark.config import POLICY, parse_as_of
+from shelfmark.functions.exprs import text_matches, ts_lit
 from shelfmark.functions.joins import bounded, distinct_keys
 from shelfmark.operators.ranking import positions
+from shelfmark.operators.rules import first_reservations
 from shelfmark.plans.reports.common import join_to, small_first
 from shelfmark.sources.tables import Tables
 
@@ -121,3 +123,48 @@ def queue_pressure(t: Tables) -> DataFrame:
         )
         .orderBy(F.col("waiting").desc(), F.col("on_shelf").asc(), F.col("book_id").asc())
     )
+
+
+def reservation_wait_times(t: Tables, as_of=None, loan_days: int = POLICY.loan_days) -> DataFrame:
+    """When each waiting member can have a copy, if all keep theirs for ``loan_days``.
+
+    A copy comes free when its last open loan is due, and again after every further loan. So
+    the member in place n of a queue gets the n-th of all these times, in order, over the
+    copies of the book. Both the queue and the times are numbered without gathering a book in
+    one task.
+    """
+    queue = positions(
+        first_reservations(t.reserve),
+        "book_id",
+        [F.col("reservationdate").asc_nulls_first(), F.col("reservation_id").asc()],
+        "place",
+    )
+    waiting = t.reserve.groupBy("book_id").agg(F.count_distinct("member_id").alias("members"))
+    due = (
+        t.borrow.where(F.col("actualreturndate").isNull())
+        .groupBy("copy_id").agg(F.max("expectedreturndate").alias("due"))
+    )
+    now = ts_lit(parse_as_of(as_of))
+    copies = (
+        t.bookcopy.select(F.col("id").alias("copy_id"), "book_id")
+        .join(waiting, "book_id").join(due, "copy_id", "left")
+        .select("book_id", "copy_id", "members", F.greatest(now, "due").alias("free"))
+    )
+    copies = positions(copies, "book_id", [F.col("free").asc(), F.col("copy_id").asc()], "nth")
+    # The first n copies alone serve the whole queue by this time; the best n bounds the loans.
+    rounds = F.ceil(F.col("members") / F.col("nth")) - 1
+    served = F.timestamp_add("DAY", (rounds * loan_days).cast("int"), F.col("free"))
+    ends = copies.groupBy("book_id").agg(F.min(served).alias("end"))
+    loans = F.floor(F.timestamp_diff("DAY", F.col("free"), F.col("end")) / loan_days)
+    times = (
+        copies.join(ends, "book_id").where("free <= end")
+        .select("book_id", "copy_id", "free", F.explode(F.sequence(F.lit(0).cast("long"), loans)).alias("loan"))
+        .select(
+            "book_id", "copy_id",
+            F.timestamp_add("DAY", (F.col("loan") * loan_days).cast("int"), F.col("free")).alias("expected_from"),
+        )
+    )
+    times = positions(times, "book_id", [F.col("expected_from").asc(), F.col("copy_id").asc()], "place")
+    return queue.join(times.drop("copy_id"), ["book_id", "place"], "left").select(
+        "book_id", "member_id", F.col("place").cast("long").alias("place"), "expected_from"
+    )

@@ -1,4 +1,4 @@
-"""The desk's event stream, read as a batch or as a stream."""
+"""The desk's event streams, read as a batch or as a stream."""
 
 from __future__ import annotations
 
@@ -25,11 +25,18 @@ def read_desk_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(TABLE_DDL["desk_events"]).parquet(table_path(root, "desk_events"))
 
 
-def stream_desk_events(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None = None
+def stream_table(
+    spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The desk events of a snapshot folder as a stream, under the declared schema."""
-    reader = spark.readStream.schema(TABLE_DDL["desk_events"])
+    """The rows of an event table of a snapshot folder as a stream, under its declared schema."""
+    reader = spark.readStream.schema(TABLE_DDL[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source_path(spark, table_path(root, "desk_events")))
+    return reader.parquet(stream_source_path(spark, table_path(root, name)))
+
+
+def stream_desk_events(
+    spark: SparkSession, root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The desk events of a snapshot folder as a stream."""
+    return stream_table(spark, root, "desk_events", max_files_per_trigger)

@@ -1,4 +1,4 @@
-"""Declared schemas of the ten lending tables.
+"""Declared schemas of the ten lending tables and the stream of settlements.
 
 Times are local wall-clock timestamps without a zone (``TIMESTAMP_NTZ``), money is
 ``DECIMAL(10,2)`` and ids are ``BIGINT``. The first column of each lending table is its
@@ -43,6 +43,10 @@ TABLE_DDL: dict[str, str] = {
         "event_id BIGINT, kind STRING, ts TIMESTAMP_NTZ, ingested_at TIMESTAMP_NTZ, "
         "member_id BIGINT, copy_id BIGINT, book_id BIGINT, employee_id BIGINT"
     ),
+    "settlements": (
+        "event_id BIGINT, ts TIMESTAMP_NTZ, ingested_at TIMESTAMP_NTZ, paymentid BIGINT, "
+        "employee_id BIGINT"
+    ),
 }
 
 # The nine tables that form the lending state; desk_events is the change stream.

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.config import new_run_dir, parse_as_of
+from shelfmark.functions.joins import bounded
 from shelfmark.operators import intake
 from shelfmark.plans.desk import IdFloors
 from shelfmark.plans.jobs import DeskBatch, run_desk_batch, stage
@@ -192,7 +193,7 @@ class TableVersions:
             charges = before["payment"]
             copy_base = before["bookcopy_base"]
             copy_changes = before["bookcopy_changes"]
-        touched = F.broadcast(batch.touched_copies.withColumnRenamed("copy_id", "__copy"))
+        touched = bounded(batch.touched_copies.withColumnRenamed("copy_id", "__copy"))
         after = batch.tables.bookcopy
         overrides = after.join(touched, after["id"] == touched["__copy"], "left_semi").select(
             "id", "availability", F.lit(seq).cast("bigint").alias("seq")
