@@ -12,7 +12,8 @@ Classes are the connected components of verified pairs. Equal texts are one clas
 start and count as one text. In bands shared by few texts, each is compared with each. Where
 many texts share a band, all are compared with its most typical ones, those that share most
 bands with others; so a group of many copies costs as many comparisons as it has members, a few
-times over, and not their square.
+times over, and not their square. Texts that stay outside the main class of such a band are then
+compared with others in it.
 
 Texts with fewer words than a run only match equal texts; null counts as empty, and all empty
 texts are equal. Rows with the same key share one class. Empty tables give empty results.
@@ -36,6 +37,7 @@ SHINGLE = 5
 BANDS = 20
 FEW = 16  # texts sharing a band up to which all are compared with each other
 LEADERS = 3  # typical texts of larger bands
+OTHERS = 12  # texts of larger bands with which those outside the main class are compared too
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, 2 * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _NONE = np.uint64(2**64 - 1)
 
@@ -174,13 +176,17 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     return shared / (runs - shared) if shared / (runs - shared) >= least else 0.0
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of the ids in ``texts`` (id, bands) that are to be compared, a < b."""
+def shared_bands(texts: DataFrame) -> DataFrame:
+    """``id``, ``bucket`` and ``n``, the number of texts in it, of bands in several ``texts``."""
     members = texts.select("id", F.posexplode("bands").alias("band", "key")).select(
         "id", F.xxhash64("band", "key").alias("bucket")
     )
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(shared, "bucket"), "bands")
+    return members.join(shared, "bucket").select("id", "bucket", "n")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the ids in ``members`` that are to be compared, a < b."""
     typical = members.groupBy("id").agg(F.sum("n").alias("weight"))
     few = members.where(F.col("n") <= FEW).select("bucket", F.col("id").alias("a"))
     many = members.where(F.col("n") > FEW)
@@ -194,6 +200,32 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     return pairs.union(led.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
 
 
+def pairs_of_outsiders(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Further pairs for texts outside the main class of a band that many texts share.
+
+    Such a text may resemble members of the main class other than the typical ones. It is
+    compared with ``OTHERS`` more texts in each of these bands, different ones in every band.
+    """
+    many = (
+        members.where(F.col("n") > FEW).join(groups, F.col("id") == F.col("node"), "left")
+        .select("bucket", "id", F.coalesce("component", "id").alias("class"))
+    )
+    classes = many.groupBy("bucket", "class").agg(F.count("*").alias("size"))
+    main = classes.groupBy("bucket").agg(F.max(F.struct("size", "class"))["class"].alias("main"), F.count("*").alias("k"))
+    main = main.where("k > 1").select("bucket", "main")
+    place = F.xxhash64("id", "bucket")
+    others = (
+        many.join(main, "bucket").groupBy("bucket", F.pmod(place, F.lit(OTHERS)).alias("part"))
+        .agg(F.max(F.struct(place, "id", "class")).alias("other")).select("bucket", "other.id", "other.class")
+    )
+    others = others.toDF("bucket", "other", "other_class")
+    outside = many.join(main, "bucket").where("class <> main").select("bucket", "id", "class")
+    return (
+        outside.join(others, "bucket").where("class <> other_class")
+        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    )
+
+
 def _verified(similarity: float):
     @F.arrow_udf(T.BooleanType())
     def verify(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -221,19 +253,32 @@ def near_duplicate_classes(
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")),
         "texts",
     )
-    pairs = stored(candidate_pairs(different), "pairs")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    members = stored(shared_bands(different), "bands")
+    wanted = members.select("id").distinct()
     words = stored(
         given.join(wanted.hint("shuffle_hash"), "id", "left_semi")
         .select("id", _word_hashes("text").alias("words")).groupBy("id").agg(F.min("words").alias("words")),
         "words",
     )
-    links = (
-        pairs.join(words.select(F.col("id").alias("a"), F.col("words").alias("left")), "a")
-        .join(words.select(F.col("id").alias("b"), F.col("words").alias("right")), "b")
-        .where(_verified(similarity)("left", "right")).select("a", "b")
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.join(words.select(F.col("id").alias("a"), F.col("words").alias("left")), "a")
+            .join(words.select(F.col("id").alias("b"), F.col("words").alias("right")), "b")
+            .where(_verified(similarity)("left", "right")).select("a", "b")
+        )
+
+    first = stored(connected_components(links(stored(candidate_pairs(members), "pairs"))), "groups")
+    found = links(stored(pairs_of_outsiders(members, first), "pairs"))
+    # The new links join whole classes; a text without a class stands for itself.
+    for end in ("a", "b"):
+        found = found.join(first.toDF(end, "class"), end, "left").withColumn(end, F.coalesce("class", end)).drop("class")
+    merged = connected_components(found).toDF("class", "least")
+    groups = (
+        first.union(merged.join(first, F.col("class") == F.col("node"), "left_anti").select("class", "class"))
+        .join(merged, F.col("component") == F.col("class"), "left")
+        .select("node", F.coalesce("least", "component").alias("component"))
     )
-    groups = connected_components(links)
     classes = stored(
         different.join(groups, F.col("id") == F.col("node"), "left")
         .where("copies > 1 or node is not null")
