@@ -127,7 +127,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
 
     Returns (query, neighbour, distance, place) with places from 1.
     """
-    codes = codes.select(F.col("id").cast("long"), F.col("code").cast("long")).dropna().distinct()
+    # Stored, as every block of queries reads all codes.
+    codes = stored(codes.select(F.col("id").cast("long"), F.col("code").cast("long")).dropna().distinct(), "codes")
     rows = queries.select(F.col("id").cast("long"), F.col("code").cast("long")).dropna().distinct().toLocalIterator()
     blocks = []
     while part := [(r[0], r[1]) for r in islice(rows, QUERIES)]:

@@ -296,7 +296,9 @@ def without_near_duplicates(
     """The rows of ``docs`` less all but one text of each class; rows with a null key stay."""
     classes = near_duplicate_classes(docs, key, text, similarity)
     others = classes.where(F.col(key) != F.col("class_id")).select(F.col(key).alias("__key")).distinct()
-    kept = docs.join(others.hint("shuffle_hash"), F.col(key) == F.col("__key"), "left_anti")
+    # Rows with a null key, which may be many, take no part in the shuffles by key.
+    keyed, keyless = docs.where(F.col(key).isNotNull()), docs.where(F.col(key).isNull())
+    kept = keyed.join(others.hint("shuffle_hash"), F.col(key) == F.col("__key"), "left_anti")
     # A key that occurs again belongs to a repeated row.
     again = F.row_number().over(Window.partitionBy(key).orderBy(F.col(text).desc_nulls_last()))
-    return kept.withColumn("__again", again).where((F.col("__again") == 1) | F.col(key).isNull()).drop("__again")
+    return kept.withColumn("__again", again).where("__again = 1").drop("__again").union(keyless)
