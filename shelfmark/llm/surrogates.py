@@ -2,6 +2,8 @@
 
 Detected are e-mail addresses, phone numbers, payment card numbers, IPv4 addresses, national
 identity numbers of the form 123-45-6789, and people named with a title or a known given name.
+Phone numbers may be international with a plus sign, in any grouping, or national: with an area
+code set apart, as ten digits of a North American number, or with a leading 0.
 
 Every stand-in comes from a keyed permutation of all values of the same format: digits stay
 digits, vowels stay vowels and consonants consonants of the same alphabet and case, and
@@ -64,9 +66,17 @@ _CONTACTS = re.compile(
     |(?P<ssn>(?<![\w-])[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}(?![\w-]))
     |(?P<card>(?<![\w.-])(?:[0-9]{{4}}(?P<gap>[ -]?)[0-9]{{4}}(?P=gap)[0-9]{{4}}(?P=gap)[0-9]{{1,7}}|3[47][0-9]{{2}}[ -]?[0-9]{{6}}[ -]?[0-9]{{5}})(?![\w-]))
     |(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){{3}}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?\w))
-    |(?P<phone>(?<![\w.])(?:\+[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{2,4}}\)[ .-]?|(?<=[ .-])[0-9]{{2,4}}[ .-]|(?<![0-9])[0-9]{{3}}[ .-])[0-9]{{3,4}}[ .-]?[0-9]{{3,4}}(?![\w-]))""",
+    |(?P<phone>(?<![\w.])(?:\+[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{2,4}}\)[ .-]?|(?<=[ .-])[0-9]{{2,4}}[ .-]|(?<![0-9])[0-9]{{3}}[ .-])[0-9]{{3,4}}[ .-]?[0-9]{{3,4}}(?![\w-])
+        |(?<![\w.])\+[0-9]{{1,3}}[ .-]?[0-9](?:[ .-][0-9]{{2}}){{4}}(?![\w-])
+        |(?<![\w.])\+[0-9](?:[ ./()-]{{0,2}}[0-9]){{7,14}}(?![0-9])
+        |(?<![\w.])1?[2-9][0-9]{{2}}[2-9][0-9]{{6}}(?![\w-]|\.[0-9])
+        |(?<![\w.])0[1-9](?:[0-9]{{8,9}}|[0-9]{{1,3}}[ /-][0-9]{{6,8}}|(?:[ .-][0-9]{{2}}){{4}}|[0-9]{{1,2}}(?:[ .-][0-9]{{2}}){{3}})(?![\w-]|\.[0-9]))""",
     re.VERBOSE,
 )
+# What stands before the national number: a country code, or the 1 of a North American number.
+_COUNTRY = re.compile(
+    r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})|1(?=[2-9][0-9]{9}$)"
+)
 _PEOPLE = re.compile(
     rf"""(?P<titled>\b(?:{"|".join(TITLES)})\b\.?\ {_NAME}(?:\ {_NAME})?)
     |(?P<named>\b(?:{"|".join(sorted(_LISTED))})\ {_NAME})""",
@@ -150,9 +160,9 @@ class Pseudonymizer:
             return "".join(new.upper() if old.isupper() else new for old, new in zip(value, found, strict=True))
         if kind == "ip":
             return self._walk(value, kind, lambda v: all(int(part) < 256 for part in v.split(".")))
-        if kind == "phone" and value.startswith("+"):
-            country = re.match(r"\+[0-9]{1,3}", value).group()
-            return country + self._digits(value[len(country) :], kind)
+        if kind == "phone":
+            country = found.group() if (found := _COUNTRY.match(value)) else ""
+            return country + self._national(value[len(country) :])
         if kind in ("titled", "named"):
             return self._person(value, kind == "titled")
         return self._digits(value, kind)
@@ -162,6 +172,14 @@ class Pseudonymizer:
         digits = iter(self.permute(re.sub(r"\D", "", value), kind))
         return re.sub(r"[0-9]", lambda _: next(digits), value)
 
+    def _national(self, value: str) -> str:
+        """Like :meth:`_digits`, but leading zeros stay: they are left out after a country code."""
+        digits = re.sub(r"\D", "", value)
+        number = digits.lstrip("0")
+        found = self._walk(number, "phone", lambda n: not n.startswith("0"))
+        new = iter(found.rjust(len(digits), "0"))
+        return re.sub(r"[0-9]", lambda _: next(new), value)
+
     def _person(self, value: str, titled: bool) -> str:
         title, names, gender = "", value, None
         if titled:
