@@ -3,7 +3,8 @@
 Detected are e-mail addresses, phone numbers, payment card numbers, IPv4 addresses, national
 identity numbers of the form 123-45-6789, and people named with a title or a known given name.
 Phone numbers may be international with a plus sign, in any grouping, or national: with an area
-code set apart, as ten digits of a North American number, or with a leading 0.
+code set apart, as ten digits of a North American number, or with a leading 0. Where a text names
+a person so, the same given or family name standing alone elsewhere in it is replaced as well.
 
 Every stand-in comes from a keyed permutation of all values of the same format: digits stay
 digits, vowels stay vowels and consonants consonants of the same alphabet and case, and
@@ -79,9 +80,16 @@ _COUNTRY = re.compile(
 )
 _PEOPLE = re.compile(
     rf"""(?P<titled>\b(?:{"|".join(TITLES)})\b\.?\ {_NAME}(?:\ {_NAME})?)
-    |(?P<named>\b(?:{"|".join(sorted(_LISTED))})\ {_NAME})""",
+    |(?P<named>\b(?:{"|".join(sorted(_LISTED))})\ {_NAME})
+    |(?P<alone>\b{_NAME}\b)""",
     re.VERBOSE,
 )
+# Words that can follow a given name at the start of a sentence or in a heading. Alone they are no names.
+_NO_NAMES = frozenset(
+    """A After All Also And Are As At Because Before But By Can Did Do Does For From Had Has Have He Her His How
+    If In Into Is It Its No Not Of On Or Our Said She So That The Their Then There These They This To Was We Were
+    What When Where Which Who Why Will With You Your Der Die Das Und Le La Les Et El Los Las""".split()
+)
 # Most texts have no digit or @, or no capitalised word that is a title or listed name. Telling
 # so is much faster than trying the patterns above at every place.
 _MARKS = re.compile(r"[0-9@]")
@@ -163,8 +171,6 @@ class Pseudonymizer:
         if kind == "phone":
             country = found.group() if (found := _COUNTRY.match(value)) else ""
             return country + self._national(value[len(country) :])
-        if kind in ("titled", "named"):
-            return self._person(value, kind == "titled")
         return self._digits(value, kind)
 
     def _digits(self, value: str, kind: str) -> str:
@@ -180,14 +186,34 @@ class Pseudonymizer:
         new = iter(found.rjust(len(digits), "0"))
         return re.sub(r"[0-9]", lambda _: next(new), value)
 
-    def _person(self, value: str, titled: bool) -> str:
+    def person(self, value: str, titled: bool) -> tuple[str, dict[str, str]]:
+        """The stand-in for a person with title or given name, and that of each name in it."""
         title, names, gender = "", value, None
         if titled:
             title, names = value.split(" ", 1)
             gender = TITLES[title.rstrip(".")]
             title += " "
         given, _, family = names.rpartition(" ")
-        return title + (self._given(given, gender) + " " if given else "") + self._family(family)
+        new = ({given: self._given(given, gender)} if given else {}) | {family: self._family(family)}
+        return title + (new[given] + " " if given else "") + new[family], new
+
+    def replace_people(self, text: str) -> tuple[str, int]:
+        """``text`` with stand-ins for people, and the number of places replaced."""
+        people, alone = {}, {}
+        for found in _PEOPLE.finditer(text):
+            if found.lastgroup != "alone" and found.group() not in people:
+                people[found.group()], names = self.person(found.group(), found.lastgroup == "titled")
+                alone = names | alone
+        alone = {name: new for name, new in alone.items() if name not in _NO_NAMES}
+        replaced = 0
+
+        def stand_in(found: re.Match) -> str:
+            nonlocal replaced
+            new = (alone if found.lastgroup == "alone" else people).get(found.group())
+            replaced += new is not None
+            return found.group() if new is None else new
+
+        return (_PEOPLE.sub(stand_in, text) if people else text), replaced
 
 
 def replace_personal_data(
@@ -219,11 +245,9 @@ def replace_personal_data(
 def _replace(stand_ins: Pseudonymizer, text: str | None) -> tuple[str | None, int]:
     if not text:
         return text, 0
-    replaced = 0
-    patterns = [_CONTACTS] if _MARKS.search(text) else []
+    contacts = people = 0
+    if _MARKS.search(text):
+        text, contacts = _CONTACTS.subn(lambda found: stand_ins.replace(found.lastgroup, found.group()), text)
     if not _TELLING.isdisjoint(_CAPITALISED.findall(text)):
-        patterns.append(_PEOPLE)
-    for pattern in patterns:
-        text, n = pattern.subn(lambda found: stand_ins.replace(found.lastgroup, found.group()), text)
-        replaced += n
-    return text, replaced
+        text, people = stand_ins.replace_people(text)
+    return text, contacts + people
