@@ -12,8 +12,13 @@ Classes are the connected components of verified pairs. Equal texts are one clas
 start and count as one text. In bands shared by few texts, each is compared with each. Where
 many texts share a band, all are compared with its most typical ones, those that share most
 bands with others; so a group of many copies costs as many comparisons as it has members, a few
-times over, and not their square. Texts that stay outside the main class of such a band are then
-compared with others in it.
+times over, and not their square.
+
+Texts of such bands often share a template and differ in the rest, so they are also matched by
+their rarest runs. Two near-duplicates always share a run among the rarest of both, as many as
+either may lose. Texts that share such a run are compared with each other if they are few. If they
+are many, each is compared with the one that has least besides what they all share: where families
+of texts are nested, it links all texts that resemble each other by the shared part alone.
 
 Texts with fewer words than a run only match equal texts; null counts as empty, and all empty
 texts are equal. Rows with the same key share one class. Empty tables give empty results.
@@ -37,7 +42,6 @@ SHINGLE = 5
 BANDS = 20
 FEW = 16  # texts sharing a band up to which all are compared with each other
 LEADERS = 3  # typical texts of larger bands
-OTHERS = 12  # texts of larger bands with which those outside the main class are compared too
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, 2 * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _NONE = np.uint64(2**64 - 1)
 
@@ -200,30 +204,45 @@ def candidate_pairs(members: DataFrame) -> DataFrame:
     return pairs.union(led.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
 
 
-def pairs_of_outsiders(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Further pairs for texts outside the main class of a band that many texts share.
-
-    Such a text may resemble members of the main class other than the typical ones. It is
-    compared with ``OTHERS`` more texts in each of these bands, different ones in every band.
-    """
-    many = (
-        members.where(F.col("n") > FEW).join(groups, F.col("id") == F.col("node"), "left")
-        .select("bucket", "id", F.coalesce("component", "id").alias("class"))
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _runs(words: pa.Array) -> pa.Array:
+    """The labelled runs of texts given as packed word hashes."""
+    texts = [np.frombuffer(text.as_buffer(), "<u4") for text in words]
+    first = np.concatenate([[0], np.cumsum([len(text) for text in texts])]).astype(np.int64)
+    runs = shingles(Words(np.concatenate([*texts, np.zeros(0, "<u4")]).astype(np.uint64), first), SHINGLE)
+    return pa.LargeListArray.from_arrays(runs.first, labelled(runs).view(np.int64)).cast(pa.list_(pa.int64()))
+
+
+def pairs_by_rare_runs(words: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of the texts in ``words`` (id, words) that share one of their rarest runs, a < b."""
+    each = words.select("id", F.explode(_runs("words")).alias("run"))
+    sizes = words.select("id", (F.length("words") / 4 - SHINGLE + 1).cast("int").alias("size"))
+    shared = each.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = each.join(shared, "run").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("runs"))
+    # Runs of one text only are the rarest. A near-duplicate lacks at most ``lost`` runs of a text.
+    alone = F.col("size") - F.size("runs")
+    lost = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9)
+    rarest = stored(
+        ordered.join(sizes, "id").withColumn("alone", alone).withColumn("left", (lost + 1 - alone).cast("int"))
+        .where("left > 0").select("id", "size", "alone", F.posexplode(F.slice("runs", 1, F.col("left"))).alias("at", "run"))
+        .select("id", "size", (F.col("alone") + F.col("at")).alias("rarer"), "run.run"),
+        "runs",
     )
-    classes = many.groupBy("bucket", "class").agg(F.count("*").alias("size"))
-    main = classes.groupBy("bucket").agg(F.max(F.struct("size", "class"))["class"].alias("main"), F.count("*").alias("k"))
-    main = main.where("k > 1").select("bucket", "main")
-    place = F.xxhash64("id", "bucket")
-    others = (
-        many.join(main, "bucket").groupBy("bucket", F.pmod(place, F.lit(OTHERS)).alias("part"))
-        .agg(F.max(F.struct(place, "id", "class")).alias("other")).select("bucket", "other.id", "other.class")
+    least = F.min(F.struct((2 * F.col("rarer") - F.col("size")).alias("rest"), "id", "size"))
+    groups = rarest.groupBy("run").agg(F.count("*").alias("n"), least.alias("least")).where("n > 1")
+    members = rarest.join(groups, "run")
+    few = members.where(F.col("n") <= FEW).select("run", "id", "size", "rarer")
+    # At the rarest run that two texts share, all they share is still to come.
+    common = F.least(F.col("size") - F.col("rarer"), F.col("other_size") - F.col("other_rarer"))
+    enough = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
+    pairs = (
+        few.join(few.toDF("run", "other", "other_size", "other_rarer"), "run")
+        .where((F.col("id") < F.col("other")) & (common >= enough)).select(F.col("id").alias("a"), F.col("other").alias("b"))
     )
-    others = others.toDF("bucket", "other", "other_class")
-    outside = many.join(main, "bucket").where("class <> main").select("bucket", "id", "class")
-    return (
-        outside.join(others, "bucket").where("class <> other_class")
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    led = members.where((F.col("n") > FEW) & (F.col("id") != F.col("least.id"))).select(
+        F.least("id", "least.id").alias("a"), F.greatest("id", "least.id").alias("b")
     )
+    return pairs.union(led).distinct()
 
 
 def _verified(similarity: float):
@@ -261,24 +280,15 @@ def near_duplicate_classes(
         "words",
     )
 
-    def links(pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.join(words.select(F.col("id").alias("a"), F.col("words").alias("left")), "a")
-            .join(words.select(F.col("id").alias("b"), F.col("words").alias("right")), "b")
-            .where(_verified(similarity)("left", "right")).select("a", "b")
-        )
-
-    first = stored(connected_components(links(stored(candidate_pairs(members), "pairs"))), "groups")
-    found = links(stored(pairs_of_outsiders(members, first), "pairs"))
-    # The new links join whole classes; a text without a class stands for itself.
-    for end in ("a", "b"):
-        found = found.join(first.toDF(end, "class"), end, "left").withColumn(end, F.coalesce("class", end)).drop("class")
-    merged = connected_components(found).toDF("class", "least")
-    groups = (
-        first.union(merged.join(first, F.col("class") == F.col("node"), "left_anti").select("class", "class"))
-        .join(merged, F.col("component") == F.col("class"), "left")
-        .select("node", F.coalesce("least", "component").alias("component"))
+    crowded = members.where(F.col("n") > FEW).select("id").distinct()
+    by_runs = pairs_by_rare_runs(words.join(crowded, "id", "left_semi"), similarity)
+    pairs = stored(candidate_pairs(members).union(by_runs).distinct(), "pairs")
+    links = (
+        pairs.join(words.select(F.col("id").alias("a"), F.col("words").alias("left")), "a")
+        .join(words.select(F.col("id").alias("b"), F.col("words").alias("right")), "b")
+        .where(_verified(similarity)("left", "right")).select("a", "b")
     )
+    groups = connected_components(links)
     classes = stored(
         different.join(groups, F.col("id") == F.col("node"), "left")
         .where("copies > 1 or node is not null")
