@@ -34,9 +34,10 @@ _FOUND = "query long, neighbour long, distance int"
 
 
 def sign_code(vector: str | Column) -> Column:
-    """A 64-bit code with the signs of the first 64 numbers of a vector; null for null."""
-    indexed = F.transform(F.slice(vector, 1, 64), lambda x, i: F.when(x > 0, F.expr("1L")).otherwise(F.expr("0L")))
-    return F.aggregate(indexed, F.lit(0).cast("long"), lambda code, bit: F.shiftleft(code, 1).bitwiseOR(bit))
+    """A 64-bit code with the signs of a vector of up to 64 numbers; null for null, an error for wider ones."""
+    indexed = F.transform(vector, lambda x, i: F.when(x > 0, F.expr("1L")).otherwise(F.expr("0L")))
+    code = F.aggregate(indexed, F.lit(0).cast("long"), lambda code, bit: F.shiftleft(code, 1).bitwiseOR(bit))
+    return F.when(F.size(vector) > 64, F.raise_error(F.lit("A vector has more than 64 numbers"))).otherwise(code)
 
 
 def _changes(bits: int, radius: int) -> np.ndarray:
