@@ -15,7 +15,7 @@ import inspect
 
 from shelfmark import entrypoints
 from shelfmark.operators import quality
-from shelfmark.plans import jobs, loan_mart, settlements
+from shelfmark.plans import jobs, loan_mart, settlements, upkeep
 from shelfmark.plans.reports import catalogue, loans, payments, people, reservations
 from shelfmark.session import get_session
 from shelfmark.streaming import desk_stream
@@ -34,7 +34,7 @@ def describe(name: str, fn) -> str:
 
 def registry() -> dict:
     found = {}
-    for module in (entrypoints, jobs, loan_mart, settlements):
+    for module in (entrypoints, jobs, loan_mart, settlements, upkeep):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "path"]:

@@ -8,15 +8,16 @@ calendar day, a loan runs 14 days, reminders look 7 days ahead, a book is idle a
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
-# The reporting instant of the shipped snapshot: the desk stream runs through the
-# morning of 2026-07-01, and reports are taken at noon.
-DEFAULT_AS_OF = "2026-07-01 12:00:00"
+# Environment variable that fixes the current time of all queries, as for a report on an old
+# snapshot: "2026-07-01 12:00:00".
+AS_OF_VARIABLE = "SHELFMARK_AS_OF"
 
 # Error code reported for a checkout refused because the member holds overdue loans.
 OVERDUE_BLOCK_CODE = 50002
@@ -37,8 +38,8 @@ class Policy:
     # "reject": refused checkouts are reported and the rest recorded; "raise": one refused
     # request fails the whole batch.
     on_blocked_checkout: str = "reject"
-    # "skip": an overdue member is passed over in a queue and keeps the place; "raise": a
-    # hand-off that would reach an overdue member fails the batch.
+    # "skip": an overdue member is passed over in a queue and keeps the place; "serve": overdue
+    # members get copies like all others; "raise": a hand-off that would reach one fails the batch.
     on_blocked_handoff: str = "skip"
 
 
@@ -46,9 +47,9 @@ POLICY = Policy()
 
 
 def parse_as_of(as_of: str | dt.datetime | None) -> dt.datetime:
-    """Return ``as_of`` as a naive datetime; ``None`` means the snapshot default."""
+    """``as_of`` as local time without a zone; ``None`` means the time in SHELFMARK_AS_OF, or now."""
     if as_of is None:
-        as_of = DEFAULT_AS_OF
+        as_of = os.environ.get(AS_OF_VARIABLE) or dt.datetime.now()
     if isinstance(as_of, dt.datetime):
         return as_of.replace(tzinfo=None)
     return dt.datetime.fromisoformat(str(as_of))

@@ -70,6 +70,10 @@ def availability_mismatches(spark: SparkSession, path: str) -> DataFrame:
     return catalogue.availability_mismatches(read_tables(spark, path))
 
 
+def also_borrowed(spark: SparkSession, path: str) -> DataFrame:
+    return catalogue.also_borrowed(read_tables(spark, path))
+
+
 # Loans
 
 
@@ -239,6 +243,10 @@ def payment_status_summary(spark: SparkSession, path: str) -> DataFrame:
     return payments.payment_status_summary(read_tables(spark, path))
 
 
+def reconcile_charges(spark: SparkSession, path: str) -> DataFrame:
+    return payments.reconcile_charges(read_tables(spark, path))
+
+
 # Data quality
 
 

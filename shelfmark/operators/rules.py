@@ -298,8 +298,8 @@ def fulfil_reservations(
     copies returned for one book; the ranking keeps at most k rows per book in every
     partition before the shuffle, so a very long queue never lands in one task whole.
 
-    With ``on_blocked="raise"`` the batch fails instead when an overdue member is among
-    the queue rows the returned copies would reach.
+    With ``on_blocked="serve"`` these members are served like all others. With ``"raise"`` the
+    batch fails instead when one is among the queue rows the returned copies would reach.
     """
     copies_per_book = returned.groupBy("book_id").agg(F.count(F.lit(1)).alias("n"))
     most = copies_per_book.agg(F.max("n")).first()[0]
@@ -326,7 +326,7 @@ def fulfil_reservations(
         )
         if reached:
             raise BlockedMember(reached)
-    eligible = waiting.join(blocked, "member_id", "left_anti")
+    eligible = waiting if on_blocked == "serve" else waiting.join(blocked, "member_id", "left_anti")
     heads = eligible.withColumn("rank", F.row_number().over(queue_rank)).where(
         F.col("rank") <= F.lit(int(most))
     )

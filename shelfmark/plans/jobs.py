@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from shelfmark.config import OVERDUE_BLOCK_CODE, POLICY, new_run_dir, parse_as_of
+from shelfmark.config import OVERDUE_BLOCK_CODE, POLICY, Policy, new_run_dir, parse_as_of
 from shelfmark.functions.exprs import ts_lit
 from shelfmark.functions.joins import fits
 from shelfmark.operators import intake, rules
@@ -259,6 +259,49 @@ def record_returns(
     return result
 
 
+def record_returns_all_or_none(
+    spark: SparkSession, path: str, as_of: AsOf = None, out: str | None = None
+) -> DataFrame:
+    """Record all valid return events, or none if a copy would go to a member with overdue loans.
+
+    Here such members are not passed over: the first in the queue of each returned book would get
+    the copy. Loans that the batch itself returns no longer count against a member. Writes
+    borrow, bookcopy, payment and reserve only if the batch is accepted; returns one row per loan
+    that it closes or would close.
+    """
+    out = _run_dir(spark, "record_returns_all_or_none", out)
+    t = read_tables(spark, path)
+    now = parse_as_of(as_of)
+    returns = desk.return_requests(stage(validated_events(t), out, "validated"))
+    strict = Policy(on_blocked_handoff="serve")
+    done = desk.record_returns(t, returns, now, strict, materialize=_stager(out))
+    receivers = done.handoffs.select("copy_id", F.col("member_id").alias("handed_to"))
+    few = fits(receivers)
+    blocked = rules.overdue_members(
+        done.tables.borrow, now, receivers.withColumnRenamed("handed_to", "member_id"), few
+    )
+    receivers = receivers.join(
+        blocked.select(F.col("member_id").alias("handed_to"), F.lit(True).alias("blocking")), "handed_to", "left"
+    )
+    loans = stage(
+        done.closed.join(F.broadcast(receivers) if few else receivers, "copy_id", "left").select(
+            F.col("id").alias("loan_id"), "copy_id", "member_id", "handed_to",
+            F.coalesce("blocking", F.lit(False)).alias("blocking"),
+        ),
+        out,
+        "judged",
+    )
+    refused = not loans.where(F.col("blocking")).isEmpty()
+    if not refused:
+        for name in ("borrow", "bookcopy", "payment", "reserve"):
+            publish(getattr(done.tables, name), out, name)
+    return loans.select(
+        "*",
+        F.lit(not refused).alias("accepted"),
+        F.lit(OVERDUE_BLOCK_CODE if refused else None).cast("int").alias("error_code"),
+    )
+
+
 def fulfil_reservations(
     spark: SparkSession, path: str, as_of: AsOf = None, out: str | None = None
 ) -> DataFrame:
@@ -299,8 +342,10 @@ def return_selected_loans(
     if book_id is not None:
         copies = t.bookcopy.where(F.col("book_id") == F.lit(book_id)).select(F.col("id").alias("copy_id"))
         selected = selected.join(copies, "copy_id", "left_semi")
-    named = selected.select(F.col("id").alias("loan_id"), ts_lit(parse_as_of(returned_at)).alias("ts"))
-    done = desk.return_loans(t, named, parse_as_of(as_of), materialize=_stager(out))
+    now = parse_as_of(as_of)
+    moment = now if returned_at is None else parse_as_of(returned_at)
+    named = selected.select(F.col("id").alias("loan_id"), ts_lit(moment).alias("ts"))
+    done = desk.return_loans(t, named, now, materialize=_stager(out))
     for name in ("borrow", "bookcopy", "payment", "reserve"):
         publish(getattr(done.tables, name), out, name)
     receivers = done.handoffs.select("copy_id", F.col("member_id").alias("handed_to"))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from shelfmark.config import POLICY, parse_as_of
 from shelfmark.functions.exprs import text_matches, ts_lit
 from shelfmark.functions.joins import bounded, distinct_keys
+from shelfmark.operators.companions import companions
+from shelfmark.plans.desk import checkpointed
 from shelfmark.plans.reports.common import books, copies
 from shelfmark.sources.tables import Tables
 
@@ -222,3 +224,16 @@ def copy_turnover(
         )
         .orderBy("days_on_loan", "loans", "copy_id")
     )
+
+
+def also_borrowed(t: Tables, places: int = 10, least: int = 2, many_books: int = 1000) -> DataFrame:
+    """The books most often borrowed by the same members, for every book.
+
+    Editions are books of their own. Every borrower counts, also institutions and people who are no
+    longer members. See ``operators.companions`` for how accounts with very many books are counted.
+    """
+    known = t.book.select(F.col("id").alias("book_id"))
+    stock = t.bookcopy.select(F.col("id").alias("copy_id"), "book_id").join(known, "book_id", "left_semi")
+    lent = distinct_keys(t.borrow, "member_id", "copy_id")
+    borrowed = checkpointed(distinct_keys(lent.join(stock, "copy_id"), "member_id", "book_id"), "borrowed")
+    return companions(borrowed, places, least, many_books)

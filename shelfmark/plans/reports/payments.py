@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.config import POLICY
 from shelfmark.functions.exprs import days_between, paid_label
+from shelfmark.functions.joins import one_per_key
 from shelfmark.plans.reports.common import (
     books,
     copies,
@@ -260,3 +261,38 @@ def member_fine_history(t: Tables) -> DataFrame:
         )
         .orderBy("member_id", F.col("year").desc_nulls_last())
     )
+
+
+def reconcile_charges(t: Tables, fine_per_day: Decimal = POLICY.fine_per_day) -> DataFrame:
+    """Late returns that were charged too little, too much or not at all.
+
+    ``due`` is the price by the billing rule, null if the book or its price is unknown. Loans
+    charged exactly what is due are left out.
+    """
+    late = t.borrow.where(F.col("actualreturndate") > F.col("expectedreturndate")).select(
+        F.col("id").alias("loan_id"),
+        "copy_id",
+        days_between("borrowdate", "actualreturndate").alias("days"),
+        days_between("expectedreturndate", "actualreturndate").alias("late_days"),
+    )
+    prices = one_per_key(books(t).select("book_id", "priceperday"), "book_id", "priceperday")
+    prices = one_per_key(copies(t).select("copy_id", "book_id"), "copy_id", "book_id").join(prices, "book_id")
+    charged = t.payment.groupBy(F.col("borrowingid").alias("loan_id")).agg(
+        F.count("*").alias("charges"),
+        F.sum("totalamount").alias("charged"),
+        F.sum(F.when(F.col("status"), F.col("totalamount"))).alias("paid"),
+    )
+    due = F.col("days") * F.col("priceperday") + F.col("late_days") * F.lit(Decimal(str(fine_per_day)))
+    nothing = F.lit(0).cast(TOTAL)
+    return (
+        late.join(prices, "copy_id", "left")
+        .join(charged, "loan_id", "left")
+        .select(
+            "loan_id",
+            due.cast(TOTAL).alias("due"),
+            F.coalesce("charges", F.lit(0)).cast("long").alias("charges"),
+            *[F.coalesce(F.col(c).cast(TOTAL), nothing).alias(c) for c in ("charged", "paid")],
+        )
+        .withColumn("difference", (F.col("charged") - F.col("due")).cast(TOTAL))
+        .where(F.coalesce(F.col("difference") != 0, F.lit(True)))
+    )

@@ -1,9 +1,9 @@
 """The desk event stream as Structured Streaming jobs.
 
-``ingest_stream`` validates events as they arrive and writes clean and quarantined events
-to two Parquet file sinks. The sinks keep a metadata log next to their files and the query
-keeps offsets and deduplication state in its checkpoint, so a restarted query resumes
-where it stopped without losing or repeating events.
+``ingest_stream`` validates events as they arrive and writes them to one Parquet file sink, with
+clean and quarantined events in folders of their own. The sink keeps a metadata log next to its
+files and the query keeps offsets and deduplication state in its checkpoint, so a restarted query
+resumes where it stopped without losing or repeating events.
 
 ``run_event_stream`` applies each micro-batch to the lending tables as one batch of desk
 actions (reservations, returns, checkouts). The rules need state keyed by member (the
@@ -17,7 +17,8 @@ is overwritten.
 
 Redelivered events are dropped before they reach the rules: the query keeps the ``event_id``
 of every event it has seen, so a copy is recognised however late it comes, and an event that
-was held back for days still counts.
+was held back for days still counts. These ids are kept on disk (RocksDB), where Spark's
+default would hold them in executor memory.
 """
 
 from __future__ import annotations
@@ -39,11 +40,16 @@ from shelfmark.sources.schemas import TABLE_DDL
 from shelfmark.sources.tables import Tables, path_exists, read_tables, table_path, write_table
 
 OVERRIDE_SCHEMA = "id BIGINT, availability BOOLEAN, seq BIGINT"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 COMMIT_SCHEMA = "batch_id BIGINT, path STRING, committed_at TIMESTAMP, manifest STRING"
 
 
 def deduplicated(events: DataFrame) -> DataFrame:
     """Stream of desk events with redelivered copies dropped, whatever their order."""
+    conf = events.sparkSession.conf
+    if "HDFSBackedStateStoreProvider" in conf.get(STATE_STORE, "HDFSBackedStateStoreProvider"):
+        conf.set(STATE_STORE, ROCKSDB)
     return events.dropDuplicates(["event_id"])
 
 
@@ -53,34 +59,27 @@ def ingest_stream(
     out: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Validate the desk stream into ``<out>/clean_events`` and ``<out>/quarantine``.
+    """Validate the desk stream into ``<out>/events``, partitioned by ``valid``.
 
     Runs until the events available now are processed, then returns
-    ``event_id, kind, ts, valid, reason`` read back from both sinks. Calling it again with
-    the same ``out`` resumes from the checkpoints.
+    ``event_id, kind, ts, valid, reason`` of all events so far. Calling it again with the same
+    ``out`` resumes from the checkpoint.
     """
     out = out.rstrip("/") if out else new_run_dir(spark, "ingest_stream")
     t = read_tables(spark, path)
     events = deduplicated(stream_desk_events(spark, path, max_files_per_trigger))
     checked = intake.validate_events(events, t, check_size=False)
-    sinks = {
-        "clean_events": checked.where(F.col("valid")).drop("valid", "reason"),
-        "quarantine": checked.where(~F.col("valid")),
-    }
-    for name, df in sinks.items():
-        query = (
-            df.writeStream.format("parquet")
-            .option("path", f"{out}/{name}")
-            .option("checkpointLocation", f"{out}/_checkpoints/{name}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-    clean = spark.read.parquet(f"{out}/clean_events").select(
-        "event_id", "kind", "ts", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason")
+    query = (
+        checked.writeStream.format("parquet")
+        .partitionBy("valid")
+        .option("path", f"{out}/events")
+        .option("checkpointLocation", f"{out}/_checkpoints/events")
+        .trigger(availableNow=True)
+        .start()
     )
-    bad = spark.read.parquet(f"{out}/quarantine").select("event_id", "kind", "ts", "valid", "reason")
-    return clean.unionByName(bad)
+    query.awaitTermination()
+    written = spark.read.schema(checked.schema).parquet(f"{out}/events")
+    return written.select("event_id", "kind", "ts", "valid", "reason")
 
 
 class TableVersions:
@@ -174,7 +173,13 @@ class TableVersions:
         return f"{self.root}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
 
     def write_version(
-        self, before: dict | None, batch: DeskBatch, folder: str, floors: IdFloors, seq: int
+        self,
+        before: dict | None,
+        batch: DeskBatch,
+        folder: str,
+        floors: IdFloors,
+        seq: int,
+        now: dt.datetime,
     ) -> dict:
         """Write the batch's segments under ``folder`` and return the new manifest."""
         def put(df: DataFrame, name: str) -> str:
@@ -220,6 +225,7 @@ class TableVersions:
             "reserve": [put(batch.tables.reserve, "reserve")],
             "max_loan_id": max(floors.loan, top_loan or 0),
             "max_payment_id": max(floors.payment, top_payment or 0),
+            "now": now.isoformat(),
         }
 
     def _compact(self, paths: list[str], table: str, folder: str, name: str) -> list[str]:
@@ -258,8 +264,8 @@ def run_event_stream(
 ) -> DataFrame:
     """Apply the desk stream micro-batch by micro-batch, keeping the tables current.
 
-    The rules take the latest arrival of each batch as the current time, or ``as_of`` for all
-    batches. With an ``interval`` such as ``"1 minute"`` the job goes on until it is stopped.
+    The rules take the latest arrival so far as the current time, or ``as_of`` for all batches. The
+    time is kept in the commit log, so it never runs backwards when old files arrive last. With an ``interval`` such as ``"1 minute"`` the job goes on until it is stopped.
     Otherwise it processes the events available now and returns ``batch_id, event_id, kind, outcome``
     for every applied event. ``TableVersions(spark, path, out + "/state").latest_tables()``
     reads the current tables. Calling it again with the same ``out`` resumes after the last
@@ -275,12 +281,18 @@ def run_event_stream(
         events = stage(batch, folder, "events")
         if events.isEmpty():
             return
-        now = parse_as_of(events.agg(F.max("ingested_at")).first()[0] if as_of is None else as_of)
         before = versions.manifest_before(batch_id)
+        if as_of is None:
+            arrived = [events.agg(F.max("ingested_at")).first()[0]]
+            if before and "now" in before:
+                arrived.append(dt.datetime.fromisoformat(before["now"]))
+            now = max(parse_as_of(time) for time in arrived if time is not None)
+        else:
+            now = parse_as_of(as_of)
         t = versions.tables_of(before)
         floors = versions.id_floors(before, t)
         applied = run_desk_batch(t, events, now, folder, floors)
-        manifest = versions.write_version(before, applied, folder, floors, batch_id)
+        manifest = versions.write_version(before, applied, folder, floors, batch_id, now)
         write_table(applied.rejected, table_path(folder, "rejected_checkouts"))
         write_table(applied.outcomes, table_path(folder, "outcomes"))
         versions.commit(batch_id, folder, manifest)

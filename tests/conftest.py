@@ -8,6 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfmark.config import AS_OF_VARIABLE
+
+# The snapshots end at this instant; the SQL statements of the queries name it, too.
+os.environ[AS_OF_VARIABLE] = "2026-07-01 12:00:00"
+
 
 def data_root() -> str:
     """Folder holding the sf0.001, sf0.01 and sf0.1 snapshots."""

@@ -2,7 +2,7 @@
 
 All rows are made up for the test. At noon of 2025-04-10 it has two members who share a name, a
 member without an address, a loan of a copy that doesn't exist, a loan charged twice, and a
-category whose only copy is lent.
+category whose only copy is lent. One reservation is undated and one is by an unknown member.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from shelfmark.plans.reports import catalogue, loans, payments, people
+from shelfmark.plans.reports import catalogue, loans, payments, people, reservations
 from shelfmark.sources.schemas import TABLE_DDL
 from shelfmark.sources.tables import Tables
 
@@ -50,7 +50,9 @@ def lib(spark) -> Tables:
             (103, 3, 10, 6, at("2025-02-01"), at("2025-02-15"), at("2025-02-10"), "SN-10"),
             (104, 2, 99, 6, at("2025-03-01"), at("2025-03-15"), None, None),
         ],
-        "reserve": [],
+        "reserve": [
+            (1, 1, 3, at("2025-04-02")), (2, 1, 1, None), (3, 2, 3, at("2025-03-01")), (4, 1, 77, at("2025-01-01")),
+        ],
         "payment": [
             (1, 100, 5, D("38.00"), D("25.00"), D("63.00"), "Late return", False),
             (2, 100, 6, D("38.00"), D("25.00"), D("63.00"), "Late return", True),
@@ -138,3 +140,81 @@ def test_account_statements(lib):
         3: ("Inactive", 1, 0, 1, D("18.00")),
     }
     assert rows(people.member_account_summary(lib, 3))[0][-4:] == (1, 0, 1, D("18.00"))
+
+
+def test_loans_by_librarian(lib):
+    assert sorted(rows(loans.loans_by_librarian(lib, 5))) == [
+        (100, "Mona Adel", "Old Roads", at("2025-01-01")),
+        (101, "Mona Adel", "Old Roads", at("2025-03-20")),
+        (102, "Mona Adel", "Short Poems", at("2025-04-01")),
+    ]
+    # The other loan of this employee is of a copy that doesn't exist.
+    assert [r[0] for r in rows(loans.loans_by_librarian(lib, 6))] == [103]
+
+
+def test_most_borrowed_titles(lib):
+    assert rows(catalogue.most_borrowed_titles(lib)) == [("Old Roads", 3), ("Short Poems", 1)]
+
+
+def test_late_returns_leave_out_early_and_open_loans(lib):
+    assert rows(loans.late_returns(lib)) == [("Old Roads", at("2025-01-20"), at("2025-01-15"), 5)]
+
+
+def test_overdue_brief(lib):
+    assert rows(loans.overdue_brief(lib, NOW)) == [("Old Roads", "Mona Adel", 7)]
+    assert rows(loans.overdue_brief(lib, "2025-04-02 12:00:00")) == []
+
+
+def test_member_loan_history_brief(lib):
+    assert rows(loans.member_loan_history_brief(lib, 3)) == [
+        ("Omar Said", "Old Roads", at("2025-02-01"), at("2025-02-15"), at("2025-02-10"))
+    ]
+    # Member 2 also has a loan of an unknown copy.
+    assert [r[1] for r in rows(loans.member_loan_history_brief(lib, 2))] == ["Short Poems"]
+
+
+def test_loans_count_by_name(lib):
+    assert rows(people.librarian_workload(lib)) == [("Desk A", 3), ("Desk B", 2)]
+    assert rows(people.loans_per_member(lib)) == [("Mona Adel", 4), ("Omar Said", 1)]
+
+
+def test_lookups_ignore_case_and_trailing_blanks_only(lib):
+    assert rows(catalogue.available_copies(lib, "OLD ROADS  ")) == [(1, "Old Roads", "SN-10", True)]
+    assert rows(catalogue.available_copies(lib, " Old Roads")) == []
+    assert rows(catalogue.books_in_category(lib, "poetry ")) == [("Poetry", "Short Poems")]
+    assert rows(catalogue.books_in_category(lib, "Music")) == []
+    assert rows(reservations.reservations_by_title(lib, "short poems")) == [("Short Poems", "Omar Said", at("2025-03-01"))]
+
+
+def test_member_details_need_an_address(lib):
+    assert sorted(rows(people.member_details(lib, "mona adel"))) == [
+        (1, "Mona Adel", "a@example.org", "1 Nile St", "Cairo"), (2, "Mona Adel", "b@example.org", "1 Nile St", "Cairo")
+    ]
+    assert rows(people.member_details(lib, "Omar Said")) == []
+
+
+def test_reservation_queue_puts_undated_rows_first(lib):
+    assert rows(reservations.reservation_queue(lib, 1)) == [
+        ("Mona Adel", 2, 1, 1, None), ("Omar Said", 1, 1, 3, at("2025-04-02"))
+    ]
+
+
+def test_monthly_revenue_counts_paid_charges_only(lib):
+    assert rows(payments.monthly_revenue(lib)) == [(2025, 1, 1, D("38.00"), D("25.00"), D("63.00"))]
+
+
+def test_average_fine_leaves_out_charges_without_a_fine_or_a_loan(lib):
+    assert rows(payments.average_fine_per_category(lib)) == [("History", 20.0, 3)]
+
+
+def test_reconciled_charges(lib):
+    # Loan 100 is due 19 x 2.00 + 5 x 5.00 and was charged twice.
+    assert rows(payments.reconcile_charges(lib)) == [(100, D("63.00"), 2, D("126.00"), D("63.00"), D("63.00"))]
+
+
+def test_current_time_is_the_default(lib, monkeypatch):
+    monkeypatch.delenv("SHELFMARK_AS_OF")
+    days = (dt.date.today() - dt.date(2025, 4, 3)).days
+    assert ("Old Roads", "Mona Adel", days) in rows(loans.overdue_brief(lib))
+    monkeypatch.setenv("SHELFMARK_AS_OF", NOW)
+    assert rows(loans.overdue_brief(lib)) == [("Old Roads", "Mona Adel", 7)]

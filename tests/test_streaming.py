@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -9,12 +10,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.config import DEFAULT_AS_OF
 from shelfmark.plans import jobs
-from shelfmark.sources.schemas import STATE_TABLES
+from shelfmark.sources.schemas import STATE_TABLES, TABLE_DDL
 from shelfmark.sources.tables import read_table, table_path
 from shelfmark.streaming import desk_stream
 
+NOW = "2026-07-01 12:00:00"
+
 
 def split_snapshot(spark, source: str, parts: int) -> tuple[str, list]:
     """A copy of ``source`` whose desk events are split, in arrival order, into ``parts`` files.
@@ -83,7 +85,7 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, sf001):
 
 def test_event_stream_single_batch_equals_apply_events(spark, sf001):
     out = tempfile.mkdtemp(prefix="shelfmark-run-")
-    streamed = desk_stream.run_event_stream(spark, sf001, f"{out}/s", as_of=DEFAULT_AS_OF)
+    streamed = desk_stream.run_event_stream(spark, sf001, f"{out}/s", as_of=NOW)
     applied = jobs.apply_events(spark, sf001, out=f"{out}/b")
     got = streamed.drop("batch_id")
     assert got.exceptAll(applied).count() == 0 and applied.exceptAll(got).count() == 0
@@ -128,7 +130,7 @@ def test_event_stream_restart_equals_uninterrupted_run(spark, sf001, parts):
 
 def test_event_stream_tables_equal_batch_tables(spark, sf001):
     out = tempfile.mkdtemp(prefix="shelfmark-run-")
-    desk_stream.run_event_stream(spark, sf001, f"{out}/s", as_of=DEFAULT_AS_OF)
+    desk_stream.run_event_stream(spark, sf001, f"{out}/s", as_of=NOW)
     jobs.apply_events(spark, sf001, out=f"{out}/b")
     streamed = desk_stream.TableVersions(spark, sf001, f"{out}/s/state").latest_tables()
     for name in ("borrow", "bookcopy", "payment", "reserve"):
@@ -176,3 +178,27 @@ def test_unreadable_commit_log_stops_the_stream(spark, odd):
         file.write("damaged")
     with pytest.raises(Exception, match="part-0"):
         versions.manifest_before(1)
+
+
+def test_time_never_runs_backwards(spark, odd):
+    """All rows are made up for the test: the older of two files of events arrives last."""
+    root = tempfile.mkdtemp(prefix="shelfmark-clock-")
+    day = dt.datetime(2026, 6, 1)
+    changed = {
+        "borrow": [(1, 1, 1, 1, day, day + dt.timedelta(days=14), None, None)],  # overdue from 15 June
+        "bookcopy": [(1, 1, None, False, day), (2, 1, None, True, day)],
+        "members": [(i, f"Reader {i}", None, None, None, None, True) for i in (1, 2)],
+        "book": [(1, "Old Roads", None, None, None, None, None, None, None)],
+        "librarian": [(1, "Desk", None, None, None, None)],
+    }
+    for name in STATE_TABLES:
+        if name in changed:
+            spark.createDataFrame(changed[name], TABLE_DDL[name]).write.parquet(table_path(root, name))
+        else:
+            read_table(spark, odd, name).where("false").write.parquet(table_path(root, name))
+    out = f"{root}/out"
+    for event, arrival, member in ((10, dt.datetime(2026, 6, 20), 2), (11, dt.datetime(2026, 6, 2), 1)):
+        row = [(event, "checkout", arrival, arrival, member, 2, None, 1)]
+        spark.createDataFrame(row, TABLE_DDL["desk_events"]).write.mode("append").parquet(table_path(root, "desk_events"))
+        outcomes = desk_stream.run_event_stream(spark, root, out)
+    assert {r["event_id"]: r["outcome"] for r in outcomes.collect()} == {10: "accepted", 11: "rejected"}
