@@ -1,6 +1,6 @@
 """Corpus queries over a folder of tables: each applies one operator to a whole table.
 
-The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality), ``benchmark``
+The tables are ``documents`` (doc_id, text, source, lang), ``labels`` (doc_id, quality), ``benchmark``
 (item_id, text) and ``embeddings`` (vec_id, embedding), one Parquet file or folder each.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.decontamination import with_benchmark_matches
 from shelfmark.llm.hamming_search import nearest_codes, sign_code
+from shelfmark.llm.languages import predicted_language, train_languages
 from shelfmark.llm.licenses import license_scan
 from shelfmark.llm.mixing import mix_sources
 from shelfmark.llm.near_duplicates import near_duplicate_classes
@@ -20,7 +21,9 @@ from shelfmark.llm.quality import QualityModel, quality_score, train_quality
 from shelfmark.llm.repeated_passages import without_repeated_passages
 from shelfmark.llm.secret_scan import BASE_RULES, find_secrets, span_list
 from shelfmark.llm.surrogates import replace_personal_data
+from shelfmark.llm.token_alignment import with_token_links
 from shelfmark.llm.token_counts import with_token_counts
+from shelfmark.llm.vector_codes import vector_codes
 from shelfmark.llm.workers import send_package
 
 
@@ -123,9 +126,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def held_out(key: str = "doc_id") -> Column:
-    """Whether a document is kept for judging the quality model, by a checksum of its key."""
-    return F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1
+def held_out(key: str = "doc_id", parts: int = 3, part: int = 1) -> Column:
+    """Whether a document is kept for judging a model, by a checksum of its key."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % parts == part
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> QualityModel:
@@ -141,3 +144,35 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out().alias("held_out"), quality_score(quality_model(spark, docs, folder)).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_token_links(
+    spark: SparkSession, folder: str, a: str = "byte_bpe_50k.json", b: str = "piece_bpe_32k.model"
+) -> DataFrame:
+    """How the tokens of two vocabularies match in every document.
+
+    ``a`` and ``b`` are paths, taken from the folder in TOKENIZER_DIR if they are relative.
+    """
+    send_package(spark)
+    tokenizers = os.environ.get("TOKENIZER_DIR", "")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return with_token_links(docs, os.path.join(tokenizers, a), os.path.join(tokenizers, b))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of 16 bytes for every usable embedding, and how far it is from the embedding."""
+    send_package(spark)
+    return vector_codes(_table(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The likeliest language of every document, from a model of those that are not held out.
+
+    ``accepted`` is false where even the best language expects the text badly.
+    """
+    send_package(spark)
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    kept_back = held_out(parts=4, part=2)
+    model = train_languages(docs.where(~kept_back))
+    found = docs.select("doc_id", kept_back.alias("held_out"), predicted_language(model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.bits", "found.accepted")
