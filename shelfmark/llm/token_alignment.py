@@ -19,6 +19,7 @@ pieces, cut between words, where no token of either vocabulary can lie.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import re
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.storage import stored
 
 PIECE = 1 << 18  # characters encoded at once
-KNOWN_WINDOWS = 200_000  # windows remembered by a task before it starts anew
+KNOWN_WINDOWS = 500_000  # windows remembered by a task before it starts anew
 SLICE_PAIRS = 4_000_000  # counted pairs sent to the tasks at once: 64 MB
 FEW_BYTES = 1 << 20  # text per batch of results
 FEW_LINKS = 64  # links of a group listed one by one; beyond, equal ones are counted
@@ -132,6 +133,7 @@ class Aligner:
     def __init__(self, a: ByteTokenizer, b: PieceTokenizer):
         self.a, self.b = a, b
         self.base = len(b.vocabulary.tokens)
+        self.names = [str(i) for i in range(max(self.base, len(a.vocabulary.tokens)))]
         self.forget()
 
     def forget(self) -> None:
@@ -145,6 +147,7 @@ class Aligner:
     def _learn(self, a_ids: list[int], b_ids: list[int]) -> int:
         """Aligns a new window and returns its number."""
         a_sizes, b_sizes, base = self.a.vocabulary.sizes, self.b.vocabulary.sizes, self.base
+        number = self.names.__getitem__
         shown, i, j = [], 0, 0
         while i < len(a_ids):
             first_a, first_b = i, j
@@ -158,7 +161,7 @@ class Aligner:
                     ahead -= b_sizes[b_ids[j]]
                     j += 1
             a_group, b_group = a_ids[first_a:i], b_ids[first_b:j]
-            shown.append(f"{','.join(map(str, a_group))}|{','.join(map(str, b_group))}")
+            shown.append(f"{','.join(map(number, a_group))}|{','.join(map(number, b_group))}")
             if len(a_group) * len(b_group) <= FEW_LINKS:
                 links = [a * base + b for a in a_group for b in b_group]
                 self.pairs.extend(links)
@@ -179,7 +182,7 @@ class Aligner:
         expected = b" " + text.encode()
         for ids, side in ((a_ids, self.a), (b_ids, self.b)):
             tokens = side.vocabulary.tokens
-            if b"".join([tokens[i] for i in ids]) != expected:
+            if b"".join(map(tokens.__getitem__, ids)) != expected:
                 return None
         a_array, b_array = np.array(a_ids, np.int32), np.array(b_ids, np.int32)
         a_ends = np.cumsum(self.a.vocabulary.lengths[a_array])
@@ -260,6 +263,14 @@ def _aligned_texts(docs: DataFrame, key: str, text: str, a_file: bytes, b_file:
     files = context.broadcast((a_file, b_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Nothing here refers to itself, and looking for such garbage takes a sixth of the time.
+        gc.disable()
+        try:
+            yield from aligned(batches)
+        finally:
+            gc.enable()
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = None
         for batch in batches:
             aligner = aligner or Aligner(ByteTokenizer(files.value[0]), PieceTokenizer(files.value[1]))
