@@ -10,15 +10,14 @@ similarity of 0.8 fewer than one pair in ten thousand is missed.
 
 Classes are the connected components of verified pairs. Equal texts are one class from the
 start and count as one text. In bands shared by few texts, each is compared with each. Where
-many texts share a band, all are compared with its most typical ones, those that share most
-bands with others; so a group of many copies costs as many comparisons as it has members, a few
-times over, and not their square.
+many texts share a band, all are first compared with its most typical ones, those that share most
+bands with others. That joins large groups of copies at little cost.
 
-Texts of such bands often share a template and differ in the rest, so they are also matched by
-their rarest runs. Two near-duplicates always share a run among the rarest of both, as many as
-either may lose. Texts that share such a run are compared with each other if they are few. If they
-are many, each is compared with the one that has least besides what they all share: where families
-of texts are nested, it links all texts that resemble each other by the shared part alone.
+What is left are links between the classes found so far, among texts in crowded bands. These are
+found without loss by the rarest runs: of two near-duplicates, one can lack only few runs of the
+other, so they share one of those few runs that are rarest in each. Texts that share such a run are
+compared if they are few. Larger groups are split again by the next run that their members share,
+counted within the group, and groups of a single class end there (``crowded_pairs``).
 
 Texts with fewer words than a run only match equal texts; null counts as empty, and all empty
 texts are equal. Rows with the same key share one class. Empty tables give empty results.
@@ -27,6 +26,7 @@ texts are equal. Rows with the same key share one class. Empty tables give empty
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,7 @@ SHINGLE = 5
 BANDS = 20
 FEW = 16  # texts sharing a band up to which all are compared with each other
 LEADERS = 3  # typical texts of larger bands
+SPLITS = 5  # times that a group is split before all its texts are compared
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, 2 * BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _NONE = np.uint64(2**64 - 1)
 
@@ -213,36 +214,67 @@ def _runs(words: pa.Array) -> pa.Array:
     return pa.LargeListArray.from_arrays(runs.first, labelled(runs).view(np.int64)).cast(pa.list_(pa.int64()))
 
 
-def pairs_by_rare_runs(words: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of the texts in ``words`` (id, words) that share one of their rarest runs, a < b."""
-    each = words.select("id", F.explode(_runs("words")).alias("run"))
-    sizes = words.select("id", (F.length("words") / 4 - SHINGLE + 1).cast("int").alias("size"))
-    shared = each.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
-    ordered = each.join(shared, "run").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("runs"))
-    # Runs of one text only are the rarest. A near-duplicate lacks at most ``lost`` runs of a text.
-    alone = F.col("size") - F.size("runs")
-    lost = F.col("size") - F.ceil(F.col("size") * similarity - 1e-9)
-    rarest = stored(
-        ordered.join(sizes, "id").withColumn("alone", alone).withColumn("left", (lost + 1 - alone).cast("int"))
-        .where("left > 0").select("id", "size", "alone", F.posexplode(F.slice("runs", 1, F.col("left"))).alias("at", "run"))
-        .select("id", "size", (F.col("alone") + F.col("at")).alias("rarer"), "run.run"),
-        "runs",
-    )
-    least = F.min(F.struct((2 * F.col("rarer") - F.col("size")).alias("rest"), "id", "size"))
-    groups = rarest.groupBy("run").agg(F.count("*").alias("n"), least.alias("least")).where("n > 1")
-    members = rarest.join(groups, "run")
-    few = members.where(F.col("n") <= FEW).select("run", "id", "size", "rarer")
-    # At the rarest run that two texts share, all they share is still to come.
-    common = F.least(F.col("size") - F.col("rarer"), F.col("other_size") - F.col("other_rarer"))
-    enough = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
-    pairs = (
-        few.join(few.toDF("run", "other", "other_size", "other_rarer"), "run")
-        .where((F.col("id") < F.col("other")) & (common >= enough)).select(F.col("id").alias("a"), F.col("other").alias("b"))
-    )
-    led = members.where((F.col("n") > FEW) & (F.col("id") != F.col("least.id"))).select(
-        F.least("id", "least.id").alias("a"), F.greatest("id", "least.id").alias("b")
-    )
-    return pairs.union(led).distinct()
+def crowded_pairs(words: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts of different classes that may be near-duplicates.
+
+    ``words`` has ``id``, ``words`` and ``class`` of each text. Runs that occur in the same texts of a
+    group are one part of it, weighted by their number. A text's parts are sorted by how many texts
+    have them; pairs are grouped by the first part that they share, so only later parts can be shared
+    besides. Two texts that share no more than what the whole group has are near-duplicates only if each is one of
+    the group's shortest text as well, so it is enough to compare all with that one.
+    """
+    size = (F.length("words") / 4 - SHINGLE + 1).cast("long")
+    every = F.array(F.lit(0).cast("long"))  # stands for what all texts of a group share
+    parts = words.select(
+        F.lit(0).cast("long").alias("group"), "id", "class", size.alias("size"), F.lit(0).cast("long").alias("shared"),
+        F.explode(F.concat(every, _runs("words"))).alias("part"),
+    ).withColumn("weight", F.when(F.col("part") == 0, 0).otherwise(1).cast("long"))
+    text, found = ["group", "id", "class", "size", "shared"], []
+    for split in range(SPLITS + 1):
+        texts = parts.groupBy("group", "part").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id", "group")).alias("members"))
+        merged = (
+            parts.join(texts, ["group", "part"]).groupBy(*text, "n", "members").agg(F.sum("weight").alias("weight"))
+        )
+        inside = Window.partitionBy("group", "id")
+        ordered = inside.orderBy("n", "members")
+        merged = stored(
+            merged.withColumn("left", F.sum("weight").over(ordered.rowsBetween(0, Window.unboundedFollowing)))
+            .withColumn("all", F.max("n").over(inside)),
+            "parts",
+        )
+        # A near-duplicate shares at least this much of a text, and finds it from here on.
+        first = merged.where((F.col("n") > 1) & (F.col("shared") + F.col("left") >= F.ceil(F.col("size") * similarity - 1e-9)))
+        groups = first.groupBy("group", "members").agg(
+            F.count("*").alias("texts"), F.min("class").alias("one"), F.max("class").alias("other"),
+            F.min(F.struct("size", "id", "class")).alias("least"),
+        ).where("texts > 1 and one <> other")
+        first = stored(first.join(groups.drop("one", "other"), ["group", "members"]), "groups")
+        few, common = F.col("texts") <= FEW, F.col("n") == F.col("all")
+        small = first.where(few | ~common if split == SPLITS else few)
+        small = small.select("group", "members", "id", "class", "size", (F.col("shared") + F.col("left")).alias("reach"))
+        others = small.toDF("group", "members", "other", "other_class", "other_size", "other_reach")
+        enough = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
+        found.append(
+            small.join(others, ["group", "members"])
+            .where((F.col("id") < F.col("other")) & (F.col("class") != F.col("other_class")) & (F.least("reach", "other_reach") >= enough))
+            .select(F.col("id").alias("a"), F.col("other").alias("b"))
+        )
+        found.append(
+            first.where(~few & common & (F.col("class") != F.col("least.class")))
+            .select(F.least("id", "least.id").alias("a"), F.greatest("id", "least.id").alias("b"))
+        )
+        crowded = first.where(~few & ~common)
+        if split == SPLITS or crowded.isEmpty():
+            return reduce(DataFrame.union, found).distinct()
+        crowded = crowded.select(
+            "group", "id", F.xxhash64("group", "members").alias("next"), F.col("n").alias("after"), "members",
+            (F.col("shared") + F.col("weight")).alias("so_far"),
+        )
+        later = merged.withColumnRenamed("members", "part").join(crowded, ["group", "id"])
+        later = later.where("n > after or (n = after and part > members)")
+        parts = stored(
+            later.select(F.col("next").alias("group"), "id", "class", "size", F.col("so_far").alias("shared"), "part", "weight"), "split"
+        )
 
 
 def _verified(similarity: float):
@@ -280,15 +312,31 @@ def near_duplicate_classes(
         "words",
     )
 
+    def verified(pairs: DataFrame) -> DataFrame:
+        return (
+            stored(pairs, "pairs").join(words.select(F.col("id").alias("a"), F.col("words").alias("left")), "a")
+            .join(words.select(F.col("id").alias("b"), F.col("words").alias("right")), "b")
+            .where(_verified(similarity)("left", "right")).select("a", "b")
+        )
+
+    groups = stored(connected_components(verified(candidate_pairs(members))), "groups")
     crowded = members.where(F.col("n") > FEW).select("id").distinct()
-    by_runs = pairs_by_rare_runs(words.join(crowded, "id", "left_semi"), similarity)
-    pairs = stored(candidate_pairs(members).union(by_runs).distinct(), "pairs")
+    crowded = stored(
+        words.join(crowded, "id", "left_semi").join(groups, F.col("id") == F.col("node"), "left")
+        .select("id", "words", F.coalesce("component", "id").alias("class")),
+        "crowded",
+    )
+    class_of = crowded.select("id", "class")
     links = (
-        pairs.join(words.select(F.col("id").alias("a"), F.col("words").alias("left")), "a")
-        .join(words.select(F.col("id").alias("b"), F.col("words").alias("right")), "b")
-        .where(_verified(similarity)("left", "right")).select("a", "b")
+        verified(crowded_pairs(crowded, similarity))
+        .join(class_of.toDF("a", "a_class"), "a").join(class_of.toDF("b", "b_class"), "b")
+        .select(F.col("a_class").alias("a"), F.col("b_class").alias("b"))
     )
-    groups = connected_components(links)
+    joined = connected_components(links).toDF("joined", "first")
+    # Texts that were alone before can be the ends of the new links.
+    groups = groups.join(joined, F.col("component") == F.col("joined"), "left").select(
+        "node", F.coalesce("first", "component").alias("component")
+    ).union(joined.join(groups, F.col("joined") == F.col("node"), "left_anti"))
     classes = stored(
         different.join(groups, F.col("id") == F.col("node"), "left")
         .where("copies > 1 or node is not null")
@@ -303,12 +351,16 @@ def near_duplicate_classes(
 def without_near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.8
 ) -> DataFrame:
-    """The rows of ``docs`` less all but one text of each class; rows with a null key stay."""
-    classes = near_duplicate_classes(docs, key, text, similarity)
-    others = classes.where(F.col(key) != F.col("class_id")).select(F.col(key).alias("__key")).distinct()
-    # Rows with a null key, which may be many, take no part in the shuffles by key.
-    keyed, keyless = docs.where(F.col(key).isNotNull()), docs.where(F.col(key).isNull())
-    kept = keyed.join(others.hint("shuffle_hash"), F.col(key) == F.col("__key"), "left_anti")
-    # A key that occurs again belongs to a repeated row.
-    again = F.row_number().over(Window.partitionBy(key).orderBy(F.col(text).desc_nulls_last()))
-    return kept.withColumn("__again", again).where("__again = 1").drop("__again").union(keyless)
+    """The rows of ``docs`` less all but one text of each class, that with the smallest key.
+
+    Rows with a null key or text stay. Texts are told apart by key and content, so different texts with
+    one key are judged on their own. Of equal rows, one stays.
+    """
+    node = F.struct(F.col(key).alias("key"), F.unhex(F.md5(F.col(text))).alias("digest"))
+    known = F.col(key).isNotNull() & F.col(text).isNotNull()
+    judged = docs.where(known).withColumn("__node", node)
+    classes = near_duplicate_classes(judged.select("__node", F.col(text).alias("text")), "__node", "text", similarity)
+    others = classes.where("__node <> class_id").select("__node").distinct()
+    kept = judged.join(others.hint("shuffle_hash"), "__node", "left_anti")
+    again = F.row_number().over(Window.partitionBy("__node").orderBy(F.lit(0)))
+    return kept.withColumn("__again", again).where("__again = 1").select(*docs.columns).union(docs.where(~known))
