@@ -20,7 +20,7 @@ from shelfmark.llm.near_duplicates import near_duplicate_classes
 from shelfmark.llm.quality import QualityModel, quality_score, train_quality
 from shelfmark.llm.repeated_passages import without_repeated_passages
 from shelfmark.llm.secret_scan import BASE_RULES, find_secrets, span_list
-from shelfmark.llm.surrogates import replace_personal_data
+from shelfmark.llm.surrogates import new_key, replace_personal_data
 from shelfmark.llm.token_alignment import with_token_links
 from shelfmark.llm.token_counts import with_token_counts
 from shelfmark.llm.vector_codes import vector_codes
@@ -31,10 +31,15 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def pseudonymized_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret in the session's setting ``shelfmark.surrogates.key``, or a new one that is not kept."""
+    return spark.conf.get("shelfmark.surrogates.key", None) or new_key()
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with personal data replaced, and the number of replaced values."""
     send_package(spark)
-    return replace_personal_data(_table(spark, folder, "documents"), key, count="n_replaced")
+    return replace_personal_data(_table(spark, folder, "documents"), surrogate_key(spark), count="n_replaced")
 
 
 def document_token_counts(

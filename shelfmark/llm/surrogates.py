@@ -1,20 +1,24 @@
 """Replacing personal data in texts by consistent stand-ins.
 
-Detected are e-mail addresses, phone numbers, payment card numbers, IPv4 addresses, national
+Detected are e-mail addresses, phone numbers, payment card numbers, IP addresses, national
 identity numbers of the form 123-45-6789, and people named with a title or a known given name.
 Phone numbers may be international with a plus sign, in any grouping, or national: with an area
-code set apart, as ten digits of a North American number, or with a leading 0. Where a text names
-a person so, the same given or family name standing alone elsewhere in it is replaced as well.
+code set apart, as ten digits of a North American number, or with a leading 0. Family names may have
+an apostrophe, hyphens or particles, as in O'Brien, Smith-Jones or von Berg. Where a text names
+a person so, the same names standing alone elsewhere in it are replaced as well.
 
 Every stand-in comes from a keyed permutation of all values of the same format: digits stay
 digits, vowels stay vowels and consonants consonants of the same alphabet and case, and
 separators stay in place. Given names of the lists below are exchanged within the list of the
-same gender and script. A permutation never maps two values to one, so different people stay
+same gender and script. All other names have one permutation, whatever stands before them and in
+whatever case they are written. A permutation never maps two values to one, so different people stay
 different and one person stays the same everywhere, in every document and run with the same
-key, without any shared table. Two checks walk on along the permutation where a first result
-would collide: when it equals the value itself or when it is not a valid value of its kind (a
-number above 255 in an IP address, or a made-up name that is on a list). Single letters and
-digits that are alone in their class can stay as they are.
+key, without any shared table. It walks on where a result would collide with other values: a number
+above 255 in an IP address, or a made-up name that is on a list. Cards keep their first four digits, and
+a valid check digit stays valid. A very short value can by chance be its own stand-in: three letters
+with one in about two thousand keys.
+
+Whoever has the key can undo the permutation. Keep it secret, or use ``new_key`` and forget it.
 
 Null texts stay null and empty ones empty. Texts without personal data come back unchanged.
 """
@@ -23,7 +27,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +44,8 @@ _CLASSES = (
     "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 )
 _CLASS_OF = {letter: (k, i) for k, letters in enumerate(_CLASSES) for i, letter in enumerate(letters)}
+_HEX = ("0123456789abcdef",)
+_HEX_OF = {digit: (0, i) for i, digit in enumerate(_HEX[0])}
 
 # Given names by gender and script.
 GIVEN_NAMES = {
@@ -61,11 +69,16 @@ TITLES = {
 _LIST_OF = {name: group for group, names in GIVEN_NAMES.items() for name in names}
 _LISTED = frozenset(_LIST_OF)
 
-_NAME = r"[^\W\d_a-zà-öø-ÿа-я][^\W\d_]+"
+_WORD = r"[^\W\d_a-zà-öø-ÿа-я][^\W\d_]+"
+_NAME = rf"(?:[A-Z]['’])?{_WORD}(?:-{_WORD})*"
+# Particles of family names.
+_PARTICLES = r"(?:(?:von|van|vom|zu|zum|de|del|della|der|den|di|da|dos|du|la|le|ten|ter|bin|ibn|al)\ ){1,3}"
+_PART = re.compile(_WORD)
 _CONTACTS = re.compile(
     rf"""(?P<email>(?<![\w.%+-])[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{{2,}})
     |(?P<ssn>(?<![\w-])[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}(?![\w-]))
     |(?P<card>(?<![\w.-])(?:[0-9]{{4}}(?P<gap>[ -]?)[0-9]{{4}}(?P=gap)[0-9]{{4}}(?P=gap)[0-9]{{1,7}}|3[47][0-9]{{2}}[ -]?[0-9]{{6}}[ -]?[0-9]{{5}})(?![\w-]))
+    |(?P<ip6>(?<![\w:.])(?=[A-Fa-f:]*[0-9])(?=[0-9A-Fa-f:]*::|(?:[0-9A-Fa-f]+:){{7}})[0-9A-Fa-f]{{0,4}}(?::[0-9A-Fa-f]{{0,4}}){{2,7}}(?![\w:]))
     |(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){{3}}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?\w))
     |(?P<phone>(?<![\w.])(?:\+[0-9]{{1,3}}[ .-]?)?(?:\([0-9]{{2,4}}\)[ .-]?|(?<=[ .-])[0-9]{{2,4}}[ .-]|(?<![0-9])[0-9]{{3}}[ .-])[0-9]{{3,4}}[ .-]?[0-9]{{3,4}}(?![\w-])
         |(?<![\w.])\+[0-9]{{1,3}}[ .-]?[0-9](?:[ .-][0-9]{{2}}){{4}}(?![\w-])
@@ -79,9 +92,9 @@ _COUNTRY = re.compile(
     r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})|1(?=[2-9][0-9]{9}$)"
 )
 _PEOPLE = re.compile(
-    rf"""(?P<titled>\b(?:{"|".join(TITLES)})\b\.?\ {_NAME}(?:\ {_NAME})?)
-    |(?P<named>\b(?:{"|".join(sorted(_LISTED))})\ {_NAME})
-    |(?P<alone>\b{_NAME}\b)""",
+    rf"""(?P<titled>\b(?:{"|".join(TITLES)})\b\.?\ (?:{_PARTICLES}{_NAME}|{_NAME}(?:\ (?:{_PARTICLES})?{_NAME})?))
+    |(?P<named>\b(?:{"|".join(sorted(_LISTED))})\ (?:{_PARTICLES})?{_NAME})
+    |(?P<alone>\b{_WORD}\b)""",
     re.VERBOSE,
 )
 # Words that can follow a given name at the start of a sentence or in a heading. Alone they are no names.
@@ -92,11 +105,23 @@ _NO_NAMES = frozenset(
 )
 # Most texts have no digit or @, or no capitalised word that is a title or listed name. Telling
 # so is much faster than trying the patterns above at every place.
-_MARKS = re.compile(r"[0-9@]")
+_MARKS = re.compile(r"[0-9@]|::")
 _CAPITALISED = re.compile(r"[A-ZÀ-ÞА-Я]\w+")
 _TELLING = _LISTED | TITLES.keys()
 
 
+def new_key() -> str:
+    """A random secret, for stand-ins that nobody can undo or produce again."""
+    return secrets.token_hex(32)
+
+
+def _check_digit(digits: str) -> str:
+    """The last digit that makes a card number valid after ``digits``."""
+    doubled = "0246813579"  # twice each digit, with its digits added up
+    total = sum(int(doubled[int(d)] if i % 2 == 0 else d) for i, d in enumerate(reversed(digits)))
+    return str(-total % 10)
+
+
 class Pseudonymizer:
     """Stand-ins for values of each kind under one secret key."""
 
@@ -107,17 +132,17 @@ class Pseudonymizer:
         told = "\x1f".join(map(str, parts)).encode()
         return int.from_bytes(hashlib.blake2b(told, key=self._key, digest_size=32).digest(), "big")
 
-    def permute(self, value: str, tweak: str) -> str:
+    def permute(self, value: str, tweak: str, classes_: tuple = _CLASSES, class_of: dict = _CLASS_OF) -> str:
         """Maps ``value`` one to one onto the values of the same format.
 
         The letters and digits are split in two halves; each in turn is shifted by a keyed
         function of the other, which can be undone and therefore merges nothing.
         """
-        places = [i for i, letter in enumerate(value) if letter in _CLASS_OF]
-        classes = [_CLASS_OF[value[i]][0] for i in places]
-        digits = [_CLASS_OF[value[i]][1] for i in places]
-        sizes = [len(_CLASSES[k]) for k in classes]
-        form = "".join(letter if letter not in _CLASS_OF else chr(_CLASS_OF[letter][0]) for letter in value)
+        places = [i for i, letter in enumerate(value) if letter in class_of]
+        classes = [class_of[value[i]][0] for i in places]
+        digits = [class_of[value[i]][1] for i in places]
+        sizes = [len(classes_[k]) for k in classes]
+        form = "".join(letter if letter not in class_of else chr(class_of[letter][0]) for letter in value)
         middle = len(digits) // 2
         halves = [slice(0, middle), slice(middle, len(digits))]
         for turn in range(6 if middle else 1):
@@ -132,7 +157,7 @@ class Pseudonymizer:
                     shift = self._number(tweak, form, turn, i, digits[other] if middle else "")
         letters = list(value)
         for i, k, digit in zip(places, classes, digits, strict=True):
-            letters[i] = _CLASSES[k][digit]
+            letters[i] = classes_[k][digit]
         return "".join(letters)
 
     def _walk(self, value: str, tweak: str, valid: Callable[[str], bool] = lambda _: True) -> str:
@@ -145,19 +170,18 @@ class Pseudonymizer:
             found = self.permute(found, tweak)
         return found
 
-    def _given(self, name: str, gender: str | None) -> str:
-        group = _LIST_OF.get(name)
+    def name(self, name: str) -> str:
+        """The stand-in for one given or family name, written in the same case."""
+        plain = name.capitalize()
+        group = _LIST_OF.get(plain)
         if group is None:
-            return self._walk(name, f"given {gender}", lambda n: n not in _LISTED)
+            new = self._walk(name.lower(), "name", lambda n: n.capitalize() not in _LISTED)
+            return "".join(n.upper() if old.isupper() else n for old, n in zip(name, new, strict=True))
         names = GIVEN_NAMES[group]
         # A keyed rotation of a keyed order: no name of the list stays the same.
         order = sorted(names, key=lambda n: self._number("order", group, n))
-        return order[(order.index(name) + 1 + self._number("turn", group) % (len(names) - 1)) % len(names)]
-
-    def _family(self, name: str) -> str:
-        if name in _LISTED:
-            return self._given(name, None)
-        return self._walk(name, "family", lambda n: n not in _LISTED)
+        new = order[(order.index(plain) + 1 + self._number("turn", group) % (len(names) - 1)) % len(names)]
+        return new.upper() if name.isupper() else new
 
     def replace(self, kind: str, value: str) -> str:
         """The stand-in for a detected ``value``."""
@@ -168,6 +192,14 @@ class Pseudonymizer:
             return "".join(new.upper() if old.isupper() else new for old, new in zip(value, found, strict=True))
         if kind == "ip":
             return self._walk(value, kind, lambda v: all(int(part) < 256 for part in v.split(".")))
+        if kind == "ip6":
+            try:
+                digits = f"{int(IPv6Address(value)):032x}"
+            except ValueError:
+                return value  # a time or another number with colons
+            return str(IPv6Address(int(self.permute(digits, kind, _HEX, _HEX_OF), 16)))
+        if kind == "card":
+            return self._card(value)
         if kind == "phone":
             country = found.group() if (found := _COUNTRY.match(value)) else ""
             return country + self._national(value[len(country) :])
@@ -178,6 +210,19 @@ class Pseudonymizer:
         digits = iter(self.permute(re.sub(r"\D", "", value), kind))
         return re.sub(r"[0-9]", lambda _: next(digits), value)
 
+    def _card(self, value: str) -> str:
+        """A card number of the same issuer, whose check digit is right if that of ``value`` is."""
+        digits = re.sub(r"\D", "", value)
+        if _check_digit(digits[:-1]) == digits[-1]:
+            new = digits[:4] + self.permute(digits[4:-1], f"card {digits[:4]}")
+            new += _check_digit(new)
+        else:
+            new = digits[:4] + self._walk(
+                digits[4:], f"other {digits[:4]}", lambda rest: _check_digit(digits[:4] + rest[:-1]) != rest[-1]
+            )
+        found = iter(new)
+        return re.sub(r"[0-9]", lambda _: next(found), value)
+
     def _national(self, value: str) -> str:
         """Like :meth:`_digits`, but leading zeros stay: they are left out after a country code."""
         digits = re.sub(r"\D", "", value)
@@ -188,14 +233,9 @@ class Pseudonymizer:
 
     def person(self, value: str, titled: bool) -> tuple[str, dict[str, str]]:
         """The stand-in for a person with title or given name, and that of each name in it."""
-        title, names, gender = "", value, None
-        if titled:
-            title, names = value.split(" ", 1)
-            gender = TITLES[title.rstrip(".")]
-            title += " "
-        given, _, family = names.rpartition(" ")
-        new = ({given: self._given(given, gender)} if given else {}) | {family: self._family(family)}
-        return title + (new[given] + " " if given else "") + new[family], new
+        title, names = value.split(" ", 1) if titled else ("", value)
+        new = {name: self.name(name) for name in _PART.findall(names)}
+        return f"{title} " * titled + _PART.sub(lambda found: new[found.group()], names), new
 
     def replace_people(self, text: str) -> tuple[str, int]:
         """``text`` with stand-ins for people, and the number of places replaced."""
@@ -205,6 +245,7 @@ class Pseudonymizer:
                 people[found.group()], names = self.person(found.group(), found.lastgroup == "titled")
                 alone = names | alone
         alone = {name: new for name, new in alone.items() if name not in _NO_NAMES}
+        alone |= {name.upper(): new.upper() for name, new in alone.items()}
         replaced = 0
 
         def stand_in(found: re.Match) -> str:
