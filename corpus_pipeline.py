@@ -4,7 +4,8 @@ Each stage takes the documents that the one before has kept and returns those it
 the same columns; the last one tells how often the mix takes each document. Every result is
 written as Parquet and read again, so a lost executor costs one stage at most.
 
-Rows with null texts or keys pass through every stage that can't judge them. Empty tables give
+Rows with null texts or keys pass through every stage that can't judge them; the quality classifier
+judges null texts like empty ones. Empty tables give
 empty results. Columns beyond those of ``documents`` are kept.
 """
 
@@ -17,7 +18,7 @@ from shelfmark.llm.decontamination import with_benchmark_matches
 from shelfmark.llm.mixing import mix_sources
 from shelfmark.llm.near_duplicates import without_near_duplicates
 from shelfmark.llm.quality import quality_score
-from shelfmark.llm.queries import quality_model
+from shelfmark.llm.queries import quality_model, surrogate_key
 from shelfmark.llm.storage import stored
 from shelfmark.llm.surrogates import replace_personal_data
 from shelfmark.llm.workers import send_package
@@ -45,12 +46,16 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def replace_private_values(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with stand-ins for personal data."""
     send_package(spark)
-    return replace_personal_data(docs, key="corpus")
+    return replace_personal_data(docs, surrogate_key(spark))
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents with the number of ``copies`` that the mix of sources takes."""
-    return mix_sources(docs)
+    """The documents that the mix of sources takes, each with the number of its ``copies``.
+
+    Documents without any words stay, as nothing of them can be taken.
+    """
+    mixed = mix_sources(docs)
+    return mixed.where((F.col("copies") > 0) | (F.col("size") == 0))
 
 
 STAGES = [
