@@ -81,27 +81,39 @@ class ItemIndex:
         high = np.searchsorted(self.values, runs[known], "right")
         place = np.repeat(known, high - low)
         item = self.item[np.concatenate([np.arange(a, b) for a, b in zip(low, high, strict=True)] or [low])]
-        found = []
-        for k in np.unique(item):
-            at, size = place[item == k], min(int(self.sizes[k]), len(runs))
+        found: dict[int, tuple[float, int]] = {}
+        for n in np.unique(self.sizes[item]):
+            at, size = place[self.sizes[item] == n], min(int(n), len(runs))
             edge = np.zeros(len(runs) + 1, np.int64)
             np.add.at(edge, np.maximum(at - size + 1, 0), 1)
             np.add.at(edge, at + 1, -1)
             starts = np.flatnonzero(np.cumsum(edge)[: len(runs) - size + 1])
             # Neighbouring stretches are summed up together.
-            best = (0.0, 0)
             for part in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1):
                 if len(part):
                     sums = np.zeros((part[-1] - part[0] + size + 1, 64), np.int32)
                     np.cumsum(_signs(runs[part[0] : part[-1] + size]), axis=0, out=sums[1:])
                     prints = _fingerprints(sums[size:] - sums[:-size])
-                    near = self.near[k][np.arange(BLOCKS), prints].any(axis=1)
-                    near &= _BITS[prints ^ self.prints[k]].sum(axis=1) <= RADIUS
-                    for start in part[near]:
-                        best = max(best, (self.similarity(int(k), runs[start : start + size]), -int(start)))
-            if best[0] >= least:
-                found.append((int(k), -best[1], best[0]))
-        return found
+                    for k, w in self.candidates(np.flatnonzero(self.sizes == n), prints):
+                        start = int(part[w])
+                        match = (self.similarity(k, runs[start : start + size]), -start)
+                        found[k] = max(found.get(k, match), match)
+        return [(k, -start, similarity) for k, (similarity, start) in sorted(found.items()) if similarity >= least]
+
+    def candidates(self, items: np.ndarray, prints: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(item, row of ``prints``) for all fingerprints within the radius of one of ``items``.
+
+        The tables of the blocks give the pairs that are near in at least one block.
+        """
+        step = max(1, (1 << 20) // len(items))
+        for at in range(0, len(prints), step):
+            some = prints[at : at + step]
+            near = np.zeros((len(items), len(some)), bool)
+            for block in range(BLOCKS):
+                near |= self.near[items, block][:, some[:, block]]
+            i, w = np.nonzero(near)
+            close = _BITS[self.prints[items[i]] ^ some[w]].sum(axis=1) <= RADIUS
+            yield from zip(items[i[close]].tolist(), (at + w[close]).tolist(), strict=True)
 
 
 def _matches(text: Column, index: ItemIndex, keys: pa.Array, kind: T.DataType, least: float) -> Column:

@@ -16,8 +16,8 @@ bands with others. That joins large groups of copies at little cost.
 What is left are links between the classes found so far, among texts in crowded bands. These are
 found without loss by the rarest runs: of two near-duplicates, one can lack only few runs of the
 other, so they share one of those few runs that are rarest in each. Texts that share such a run are
-compared if they are few. Larger groups are split again by the next run that their members share,
-counted within the group, and groups of a single class end there (``crowded_pairs``).
+compared if all but a few are of one class already. Other groups are split again by the next run that
+their members share, counted within the group (``crowded_pairs``).
 
 Texts with fewer words than a run only match equal texts; null counts as empty, and all empty
 texts are equal. Rows with the same key share one class. Empty tables give empty results.
@@ -239,25 +239,37 @@ def crowded_pairs(words: DataFrame, similarity: float) -> DataFrame:
         ordered = inside.orderBy("n", "members")
         merged = stored(
             merged.withColumn("left", F.sum("weight").over(ordered.rowsBetween(0, Window.unboundedFollowing)))
+            .withColumn("rest", F.count("*").over(ordered.rowsBetween(0, Window.unboundedFollowing)))
             .withColumn("all", F.max("n").over(inside)),
             "parts",
         )
         # A near-duplicate shares at least this much of a text, and finds it from here on.
         first = merged.where((F.col("n") > 1) & (F.col("shared") + F.col("left") >= F.ceil(F.col("size") * similarity - 1e-9)))
-        groups = first.groupBy("group", "members").agg(
-            F.count("*").alias("texts"), F.min("class").alias("one"), F.max("class").alias("other"),
-            F.min(F.struct("size", "id", "class")).alias("least"),
-        ).where("texts > 1 and one <> other")
-        first = stored(first.join(groups.drop("one", "other"), ["group", "members"]), "groups")
-        few, common = F.col("texts") <= FEW, F.col("n") == F.col("all")
+        groups = (
+            first.groupBy("group", "members", "class")
+            .agg(F.count("*").alias("texts"), F.sum("rest").alias("rest"), F.min(F.struct("size", "id", "class")).alias("least"))
+            .groupBy("group", "members")
+            .agg(
+                F.sum("texts").alias("texts"), F.max(F.struct("texts", "class")).alias("main"),
+                F.min("least").alias("least"), (F.sum("rest") / F.sum("texts")).alias("parts"),
+            )
+            .where("main.texts < texts")
+        )
+        first = stored(first.join(groups, ["group", "members"]), "groups")
+        # Comparing all texts outside the group's main class with the others takes fewer rows than a split.
+        few = F.col("texts") - F.col("main.texts") <= F.greatest(F.lit(FEW), F.col("parts"))
+        common = F.col("n") == F.col("all")
         small = first.where(few | ~common if split == SPLITS else few)
-        small = small.select("group", "members", "id", "class", "size", (F.col("shared") + F.col("left")).alias("reach"))
-        others = small.toDF("group", "members", "other", "other_class", "other_size", "other_reach")
+        small = small.select(
+            "group", "members", "id", "class", "size", (F.col("shared") + F.col("left")).alias("reach"),
+            (F.col("class") == F.col("main.class")).alias("main"),
+        )
+        others = small.drop("main").toDF("group", "members", "other", "other_class", "other_size", "other_reach")
         enough = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
         found.append(
-            small.join(others, ["group", "members"])
-            .where((F.col("id") < F.col("other")) & (F.col("class") != F.col("other_class")) & (F.least("reach", "other_reach") >= enough))
-            .select(F.col("id").alias("a"), F.col("other").alias("b"))
+            small.where("not main").join(others, ["group", "members"])
+            .where((F.col("class") != F.col("other_class")) & (F.least("reach", "other_reach") >= enough))
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
         )
         found.append(
             first.where(~few & common & (F.col("class") != F.col("least.class")))
