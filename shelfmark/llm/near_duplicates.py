@@ -245,6 +245,14 @@ def crowded_pairs(words: DataFrame, similarity: float) -> DataFrame:
         )
         # A near-duplicate shares at least this much of a text, and finds it from here on.
         first = merged.where((F.col("n") > 1) & (F.col("shared") + F.col("left") >= F.ceil(F.col("size") * similarity - 1e-9)))
+        # Nor can a text have a near-duplicate here if it shares too little even for the shortest one.
+        reach, rate = F.col("shared") + F.col("left"), similarity / (1 + similarity)
+        shortest = first.groupBy("group", "members").agg(F.min("size").alias("shortest"))
+        other_size = F.greatest("shortest", F.col("size") * similarity)
+        first = (
+            first.join(shortest, ["group", "members"]).withColumn("reach", reach)
+            .where(F.col("reach") >= (F.col("size") + other_size) * rate - 1e-6)
+        )
         groups = (
             first.groupBy("group", "members", "class")
             .agg(F.count("*").alias("texts"), F.sum("rest").alias("rest"), F.min(F.struct("size", "id", "class")).alias("least"))
@@ -261,11 +269,11 @@ def crowded_pairs(words: DataFrame, similarity: float) -> DataFrame:
         common = F.col("n") == F.col("all")
         small = first.where(few | ~common if split == SPLITS else few)
         small = small.select(
-            "group", "members", "id", "class", "size", (F.col("shared") + F.col("left")).alias("reach"),
+            "group", "members", "id", "class", "size", "reach",
             (F.col("class") == F.col("main.class")).alias("main"),
         )
         others = small.drop("main").toDF("group", "members", "other", "other_class", "other_size", "other_reach")
-        enough = (F.col("size") + F.col("other_size")) * (similarity / (1 + similarity)) - 1e-6
+        enough = (F.col("size") + F.col("other_size")) * rate - 1e-6
         found.append(
             small.where("not main").join(others, ["group", "members"])
             .where((F.col("class") != F.col("other_class")) & (F.least("reach", "other_reach") >= enough))
