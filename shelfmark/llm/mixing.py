@@ -9,7 +9,9 @@ A source whose target is 2.3 times its size is taken twice as a whole and once m
 The partial repetition takes documents in an order fixed by a seeded hash: all below one slice
 of hash values, and of those in that slice the share of their words that is still missing, so
 that even a source of few, long documents meets its target. Sums per slice are small, whatever
-the size of a source, so a source that holds most of the documents needs no task of its own. The result depends on the seed and the rows only, not on their partitions.
+the size of a source, so a source that holds most of the documents needs no task of its own. They
+are written once, and all targets and cuts come from there. The result depends on the seed and the
+rows only, not on their partitions.
 
 Null and empty texts have size 0 and are taken 0 times their size. Null is a source like any
 other and sorts last. Empty tables give empty results. Rows that agree in key and size share
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.joins import bounded
+from shelfmark.llm.storage import stored
 
 SLICES = 4096
 
@@ -72,20 +75,23 @@ def source_targets(sources: DataFrame, max_epochs: float = 3.0, total: float = 1
 
 def mix_sources(
     docs: DataFrame, weighted=cyclic_weights, key: str = "doc_id", source: str = "source",
-    text: str = "text", max_epochs: float = 3.0, total: float = 1.0, seed: int = 17,
+    text: str = "text", max_epochs: float = 3.0, total: float = 1.0, seed: int = 17, words: str | None = None,
 ) -> DataFrame:
     """Every row of ``docs`` with its ``size``, ``source_size``, ``target`` and ``copies``.
 
     ``weighted`` adds a ``weight`` to the table of sources. ``copies`` tells how often the mix
     takes the document: 2.4 stands for two repetitions and 0.4 of its words. Columns of these names are replaced.
+    ``words`` names a column that already holds the number of words; ``text`` is not read then.
     """
     sized = docs.drop("size", "source_size", "target", "copies").withColumns(
         {
-            "size": word_count(text),
+            "size": F.coalesce(F.col(words).cast("long"), F.lit(0)) if words else word_count(text),
             "__slice": F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(SLICES)).cast("int"),
         }
     )
-    slices = sized.groupBy(F.col(source).alias("source"), "__slice").agg(F.sum("size").alias("words"))
+    slices = stored(
+        sized.groupBy(F.col(source).alias("source"), "__slice").agg(F.sum("size").alias("words")), "slices"
+    )
     sources = slices.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(weighted(sources), max_epochs, total)
     # The slice within which the partial repetition reaches what whole ones leave open.

@@ -15,11 +15,12 @@ from shelfmark.llm.decontamination import with_benchmark_matches
 from shelfmark.llm.hamming_search import nearest_codes, sign_code
 from shelfmark.llm.languages import predicted_language, train_languages
 from shelfmark.llm.licenses import license_scan
-from shelfmark.llm.mixing import mix_sources
+from shelfmark.llm.mixing import mix_sources, word_count
 from shelfmark.llm.near_duplicates import near_duplicate_classes
 from shelfmark.llm.quality import QualityModel, quality_score, train_quality
 from shelfmark.llm.repeated_passages import without_repeated_passages
 from shelfmark.llm.secret_scan import BASE_RULES, find_secrets, span_list
+from shelfmark.llm.storage import stored
 from shelfmark.llm.surrogates import new_key, replace_personal_data
 from shelfmark.llm.token_alignment import with_token_links
 from shelfmark.llm.token_counts import with_token_counts
@@ -57,8 +58,8 @@ def document_token_counts(
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
-    docs = _table(spark, folder, "documents").select("doc_id", "source", "text")
-    return mix_sources(docs).select(
+    docs = _table(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("words"))
+    return mix_sources(stored(docs, "word-counts"), words="words").select(
         "doc_id", "size", "source_size", "target", F.round(F.col("size") * F.col("copies")).cast("long").alias("taken"), "copies"
     )
 
