@@ -5,7 +5,8 @@ pattern follows a Boolean query over trigrams: every alternative asks for all tr
 word that it must contain. An inverted index lists, for each trigram that any rule asks for,
 the documents that contain it; intersecting these lists leaves few candidates, and only those
 are searched with the rule's pattern. Rules without a mandatory trigram, such as long runs of
-hex digits, search every document.
+hex digits, search every document. The list of candidates goes to the texts while it is small
+enough for a broadcast; the texts are only shuffled to meet a longer one.
 
 Everything runs as DataFrame functions. Matches are found left to right without overlap, on
 code points, end exclusive. Null and empty texts have no matches. Each row gets its own
@@ -15,14 +16,19 @@ key are searched with every rule. Columns of ``docs`` other than key and text ar
 
 from __future__ import annotations
 
+import re
 import re._parser as pattern_parser
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.joins import bounded
+from shelfmark.llm.storage import stored
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -96,13 +102,22 @@ def trigram_query(pattern: str) -> list[list[str]]:
     return [sorted({text[i : i + 3] for i in range(len(text) - 2)}) for text in sorted(best)]
 
 
+def any_trigram(trigrams: list[str]) -> str:
+    """A pattern that finds, at each position of a text, the one of ``trigrams`` that begins there."""
+    ways = [
+        re.escape(first) + "(?:" + "|".join(re.escape(t[1:]) for t in found) + ")"
+        for first, found in groupby(sorted(trigrams), key=lambda t: t[0])
+    ]
+    return f"(?=({'|'.join(ways)}))"
+
+
 def trigram_postings(docs: DataFrame, trigrams: list[str], key: str, text: str) -> DataFrame:
-    """The inverted index of the given trigrams: one row (trigram, key) for each occurrence.
+    """The inverted index of the given trigrams: a row (trigram, key) for each that a document has.
 
     The set of trigrams comes from the rules, so the index has a bounded number of rows for
     each document, however long.
     """
-    found = F.array_compact(F.array(*[F.when(F.contains("low", F.lit(t)), F.lit(t)) for t in trigrams]))
+    found = F.array_distinct(F.regexp_extract_all("low", F.lit(any_trigram(trigrams)), F.lit(1)))
     return (
         docs.select(F.col(key).alias("__key"), F.lower(F.col(text)).alias("low"))
         .select("__key", found.alias("found"))
@@ -171,8 +186,11 @@ def find_secrets(
     searched = docs.select(F.col(key).alias("__doc"), F.coalesce(F.col(text), F.lit("")).alias("__text"))
     if trigrams:
         found = candidates(trigram_postings(docs.where(F.col(key).isNotNull()), trigrams, key, text), rules)
+        found = stored(found, "candidates")
+        small = bounded(found)
         # Hashing the short candidate lists spares the texts a sort.
-        searched = searched.join(found.hint("shuffle_hash"), F.col("__doc") == F.col("__key"), "left")
+        lists = found.hint("shuffle_hash") if small is found else small
+        searched = searched.join(lists, F.col("__doc") == F.col("__key"), "left")
     else:
         searched = searched.withColumn("kinds", F.lit(None).cast("array<string>"))
     content, spans = F.col("__text"), []
