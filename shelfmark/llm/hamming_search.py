@@ -6,8 +6,8 @@ segments of the query as they are, then those with one changed bit, with two and
 verifies the full distance of all codes found. It ends when the k-th best distance is within
 what the radius reached so far provably covers.
 
-The codes stay where they are: each partition is indexed by itself, in pieces of bounded size,
-and answers all queries of a block with its k best, which are then merged. Queries come in
+The codes are spread evenly over all tasks, at most one index of bounded size for each. Every task
+answers all queries of a block with its k best, which are then merged. Queries come in
 blocks as well. Equal codes are one entry in the index with their k smallest ids, so a code that
 is very frequent costs no more than any other.
 
@@ -130,10 +130,11 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     """
     # Stored, as every block of queries reads all codes.
     codes = stored(codes.select(F.col("id").cast("long"), F.col("code").cast("long")).dropna().distinct(), "codes")
+    tasks = max(codes.sparkSession.sparkContext.defaultParallelism, -(-codes.count() // PIECE))
     rows = queries.select(F.col("id").cast("long"), F.col("code").cast("long")).dropna().distinct().toLocalIterator()
     blocks = []
     while part := [(r[0], r[1]) for r in islice(rows, QUERIES)]:
-        found = _search(codes, part, k)
+        found = _search(codes.repartition(tasks), part, k)
         blocks.append(stored(found, "neighbours") if blocks else found)
     if not blocks:
         blocks = [codes.selectExpr("id as query", "id as neighbour", "0 as distance").limit(0)]
