@@ -39,11 +39,18 @@ TEMPLATES = (
     ("cc0", "CC0 1.0 <<Universal>>"),
     ("mpl-2", "Mozilla Public License <<v>> <<version>> 2.0"),
     ("apache-2", """Licensed under the Apache License Version 2.0 the License you may not use this
-        file except in compliance with the License"""),
+        file except in compliance with the License <<You may obtain a copy of the License at <<http>> <<https>>
+        www apache org licenses LICENSE 2.0 Unless required by applicable law or agreed to in writing software
+        distributed under the License is distributed on an AS IS BASIS WITHOUT WARRANTIES OR CONDITIONS OF ANY
+        KIND either express or implied See the License for the specific language governing permissions and
+        limitations under the License>>"""),
     ("isc", """Permission to use copy modify and or distribute this software for any purpose with or
         without fee is hereby granted provided that the above copyright notice and this permission
         notice appear in all copies <<THE SOFTWARE IS PROVIDED AS IS AND <*12> DISCLAIMS ALL WARRANTIES
-        WITH REGARD TO THIS SOFTWARE>>"""),
+        WITH REGARD TO THIS SOFTWARE <<INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS IN NO
+        EVENT SHALL <*12> BE LIABLE FOR ANY SPECIAL DIRECT INDIRECT OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+        WHATSOEVER RESULTING FROM LOSS OF USE DATA OR PROFITS WHETHER IN AN ACTION OF CONTRACT NEGLIGENCE OR
+        OTHER TORTIOUS ACTION ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE>>>>"""),
     ("mit", """Permission is hereby granted free of charge to any person obtaining a copy of this
         software and associated documentation files the Software to deal in the Software without
         restriction including without limitation the rights to use copy modify merge publish
@@ -51,7 +58,10 @@ TEMPLATES = (
         Software is furnished to do so subject to the following conditions The above copyright notice
         and this permission notice <<including the next paragraph>> shall be included in all copies or
         substantial portions of the Software <<THE SOFTWARE IS PROVIDED AS IS WITHOUT WARRANTY OF ANY
-        KIND EXPRESS OR IMPLIED>>"""),
+        KIND EXPRESS OR IMPLIED <<INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY FITNESS FOR A
+        PARTICULAR PURPOSE AND NONINFRINGEMENT IN NO EVENT SHALL <*12> BE LIABLE FOR ANY CLAIM DAMAGES OR OTHER
+        LIABILITY WHETHER IN AN ACTION OF CONTRACT TORT OR OTHERWISE ARISING FROM OUT OF OR IN CONNECTION WITH
+        THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE>>>>"""),
     ("bsd", """Redistribution and use in source and binary forms with or without modification are
         permitted provided that the following conditions are met <<1>> Redistributions of source code
         must retain the above copyright notice this list of conditions and the following disclaimer
@@ -59,7 +69,13 @@ TEMPLATES = (
         conditions and the following disclaimer in the documentation and or other materials provided
         with the distribution <<<<3>> Neither the name of <*12> nor the names of its contributors may
         be used to endorse or promote products derived from this software without specific prior
-        written permission>>"""),
+        written permission>> <<THIS SOFTWARE IS PROVIDED BY <*12> AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES
+        INCLUDING BUT NOT LIMITED TO THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+        PURPOSE ARE DISCLAIMED IN NO EVENT SHALL <*12> BE LIABLE FOR ANY DIRECT INDIRECT INCIDENTAL SPECIAL
+        EXEMPLARY OR CONSEQUENTIAL DAMAGES INCLUDING BUT NOT LIMITED TO PROCUREMENT OF SUBSTITUTE GOODS OR
+        SERVICES LOSS OF USE DATA OR PROFITS OR BUSINESS INTERRUPTION HOWEVER CAUSED AND ON ANY THEORY OF
+        LIABILITY WHETHER IN CONTRACT STRICT LIABILITY OR TORT INCLUDING NEGLIGENCE OR OTHERWISE ARISING IN ANY
+        WAY OUT OF THE USE OF THIS SOFTWARE EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE>>"""),
 )
 
 _MARKUP = re.compile(r"<<|>>|<\*\d+>|[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
