@@ -1,7 +1,8 @@
 """Replacing personal data in texts by consistent stand-ins.
 
 Detected are e-mail addresses, phone numbers, payment card numbers, IP addresses, national
-identity numbers of the form 123-45-6789, and people named with a title or a known given name.
+identity numbers of the form 123-45-6789, and people. A person is found by a title, by a known given
+name, by words that introduce one ("my name is", "kind regards,") or by an e-mail address behind the name.
 Phone numbers may be international with a plus sign, in any grouping, or national: with an area
 code set apart, as ten digits of a North American number, or with a leading 0. Family names may have
 an apostrophe, hyphens or particles, as in O'Brien, Smith-Jones or von Berg. Where a text names
@@ -70,7 +71,7 @@ _LIST_OF = {name: group for group, names in GIVEN_NAMES.items() for name in name
 _LISTED = frozenset(_LIST_OF)
 
 _WORD = r"[^\W\d_a-zà-öø-ÿа-я][^\W\d_]+"
-_NAME = rf"(?:[A-Z]['’])?{_WORD}(?:-{_WORD})*"
+_NAME = rf"(?:[A-Z]['’])?{_WORD}(?:-{_WORD}){{0,5}}"
 # Particles of family names.
 _PARTICLES = r"(?:(?:von|van|vom|zu|zum|de|del|della|der|den|di|da|dos|du|la|le|ten|ter|bin|ibn|al)\ ){1,3}"
 _PART = re.compile(_WORD)
@@ -91,23 +92,37 @@ _CONTACTS = re.compile(
 _COUNTRY = re.compile(
     r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})|1(?=[2-9][0-9]{9}$)"
 )
-_PEOPLE = re.compile(
-    rf"""(?P<titled>\b(?:{"|".join(TITLES)})\b\.?\ (?:{_PARTICLES}{_NAME}|{_NAME}(?:\ (?:{_PARTICLES})?{_NAME})?))
-    |(?P<named>\b(?:{"|".join(sorted(_LISTED))})\ (?:{_PARTICLES})?{_NAME})
-    |(?P<alone>\b{_WORD}\b)""",
-    re.VERBOSE,
-)
 # Words that can follow a given name at the start of a sentence or in a heading. Alone they are no names.
 _NO_NAMES = frozenset(
     """A After All Also And Are As At Because Before But By Can Did Do Does For From Had Has Have He Her His How
     If In Into Is It Its No Not Of On Or Our Said She So That The Their Then There These They This To Was We Were
     What When Where Which Who Why Will With You Your Der Die Das Und Le La Les Et El Los Las""".split()
 )
-# Most texts have no digit or @, or no capitalised word that is a title or listed name. Telling
-# so is much faster than trying the patterns above at every place.
+# Those who sign or send without being one person.
+_ROLES = """Accounts Admin Administration Billing Board Care Centre Center Committee Company Customer Department Desk
+    Editor Editors Group Help Info Library Management News Newsletter Office Press Sales Service Services Staff
+    Support Team""".split()
+# What introduces the name of a person.
+_INTRODUCTIONS = r"""\b(?:[Mm]y\ (?:full\ )?name\ is|(?:[Ff]ull|[Ff]irst|[Ll]ast|[Pp]atient)\ name:|[Pp]atient:|[Ss]igned\ by
+    |[Ss]incerely,|[Rr]egards,|[Yy]ours\ truly,)\s{1,4}"""
+_SURE = rf"(?!(?:{'|'.join(sorted(_NO_NAMES.union(_ROLES)))})\b){_NAME}\b"
+_INTRODUCED = rf"{_SURE}(?:\ (?:{_PARTICLES})?{_SURE})?(?!\ (?:{'|'.join(_ROLES)})\b)"
+_SENDER = rf"\b{_SURE}\ (?:{_PARTICLES})?{_SURE}(?=\ ?[<(][\w.%+-]{{1,64}}@)"
+_PEOPLE = re.compile(
+    rf"""(?P<titled>\b(?:{"|".join(TITLES)})\b\.?\ (?:{_PARTICLES}{_NAME}|{_NAME}(?:\ (?:{_PARTICLES})?{_NAME})?))
+    |(?P<introduction>{_INTRODUCTIONS})(?P<introduced>{_INTRODUCED})
+    |(?P<sender>{_SENDER})
+    |(?P<named>\b(?:{"|".join(sorted(_LISTED))})\ (?:{_PARTICLES})?{_NAME})
+    |(?P<alone>\b{_WORD}\b)""",
+    re.VERBOSE,
+)
+# Most texts have no digit or @, no capitalised word that is a title or listed name, and nothing that
+# introduces a name. Telling so is much faster than trying the patterns above at every place.
 _MARKS = re.compile(r"[0-9@]|::")
 _CAPITALISED = re.compile(r"[A-ZÀ-ÞА-Я]\w+")
 _TELLING = _LISTED | TITLES.keys()
+_INTRODUCING = ("name is", "name:", "atient:", "igned by", "incerely,", "egards,", "ours truly,")
+_ADDRESSED = re.compile(r"[<(][\w.%+-]{1,64}@")
 
 
 def new_key() -> str:
@@ -231,18 +246,19 @@ class Pseudonymizer:
         new = iter(found.rjust(len(digits), "0"))
         return re.sub(r"[0-9]", lambda _: next(new), value)
 
-    def person(self, value: str, titled: bool) -> tuple[str, dict[str, str]]:
-        """The stand-in for a person with title or given name, and that of each name in it."""
-        title, names = value.split(" ", 1) if titled else ("", value)
-        new = {name: self.name(name) for name in _PART.findall(names)}
-        return f"{title} " * titled + _PART.sub(lambda found: new[found.group()], names), new
+    def person(self, value: str, start: int) -> tuple[str, dict[str, str]]:
+        """``value`` with stand-ins for the names from ``start`` on, and that of each name."""
+        new = {name: self.name(name) for name in _PART.findall(value[start:])}
+        return value[:start] + _PART.sub(lambda found: new[found.group()], value[start:]), new
 
     def replace_people(self, text: str) -> tuple[str, int]:
         """``text`` with stand-ins for people, and the number of places replaced."""
         people, alone = {}, {}
         for found in _PEOPLE.finditer(text):
             if found.lastgroup != "alone" and found.group() not in people:
-                people[found.group()], names = self.person(found.group(), found.lastgroup == "titled")
+                titled = found.lastgroup == "titled"
+                start = found.group().index(" ") + 1 if titled else len(found["introduction"] or "")
+                people[found.group()], names = self.person(found.group(), start)
                 alone = names | alone
         alone = {name: new for name, new in alone.items() if name not in _NO_NAMES}
         alone |= {name.upper(): new.upper() for name, new in alone.items()}
@@ -289,6 +305,7 @@ def _replace(stand_ins: Pseudonymizer, text: str | None) -> tuple[str | None, in
     contacts = people = 0
     if _MARKS.search(text):
         text, contacts = _CONTACTS.subn(lambda found: stand_ins.replace(found.lastgroup, found.group()), text)
-    if not _TELLING.isdisjoint(_CAPITALISED.findall(text)):
+    introduced = any(words in text for words in _INTRODUCING) or _ADDRESSED.search(text)
+    if introduced or not _TELLING.isdisjoint(_CAPITALISED.findall(text)):
         text, people = stand_ins.replace_people(text)
     return text, contacts + people

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from ipaddress import ip_address
+from time import perf_counter
 
 from shelfmark.llm.surrogates import Pseudonymizer, _check_digit, _replace, new_key
 
@@ -38,6 +39,26 @@ def test_names_with_apostrophes_hyphens_and_particles():
     assert re.search(r"-(\w+) met (\w+)\.", pair).group(1) == re.search(r"-(\w+) met (\w+)\.", pair).group(2)
 
 
+def test_people_without_a_listed_name_are_found_by_what_stands_around():
+    for text in (
+        "my name is Priya Raghunathan.", "My name is Priya.", "Kind regards,\nPriya Raghunathan\nHead of Sales",
+        "Priya Raghunathan <priya@example.org> wrote", "Full name: Priya van Raghunathan", "Patient: Priya Raghunathan",
+    ):
+        found = new(f"{text} Then Priya left.")
+        assert "Priya" not in found and "Raghunathan" not in found
+        assert found.split()[-2] in found[: -len(found.split()[-2]) - 7]
+        assert found.startswith(text[: text.index("Priya")]) and ("Sales" in text) == ("Head of Sales" in found)
+    for clean in ("Kind regards,\nThe Library Team", "Regards,\nAcme Support", "Help Desk (help@", "sincerely, it was Monday"):
+        assert new(clean) == clean
+
+
+def test_long_texts_take_time_in_proportion():
+    for piece in ("Ab-", "Ab ", "AB", "My name is ", "regards, "):
+        begin = perf_counter()
+        _replace(STAND_INS, piece * (1_000_000 // len(piece)))
+        assert perf_counter() - begin < 60
+
+
 def test_cards_stay_valid_and_keep_their_issuer():
     for card in ("4111 1111 1111 1111", "5500-0000-0000-0004", "340000000000009"):
         found = re.sub(r"\D", "", new(f"card {card}."))
