@@ -5,11 +5,12 @@ seen is discounted, and the rest goes to models of shorter runs, which count in
 surroundings a run occurs instead of how often. A text has the language whose model needs the
 fewest bits per character.
 
-Counts cover all labelled texts. Spark adds them up, and one row per run and language comes to the
-driver. If these are more than ``max_cells`` allows, the rarest runs are left to the shorter models. The models
-lie in sorted arrays of hashes, with one column of log-probabilities per language.
+Spark adds up the counts, and one row per run and language comes to the driver. All runs are kept,
+however many texts there are. Their number is bounded by the alphabets: scripts with thousands of letters,
+as Chinese and Korean, are modelled by two characters in a row. The models lie in sorted arrays of
+hashes, with one column of log-probabilities per language.
 
-Of languages with many texts, every 16th text is not counted but used for calibration. It sets how
+Every 16th text is not counted but used for calibration, in languages of any size. It sets how
 differences in bits become a ``score``, and how many bits per character a text of the language may
 need: beyond that limit, ``accepted`` is false, as for noise or a language that was never learned.
 
@@ -30,13 +31,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.storage import stored
 from shelfmark.llm.words import mix
 
 ORDER = 4
 SYMBOL = np.uint64(16)  # bits of a symbol in a packed run
 PIECE = 1 << 19  # characters handled at once
 UNKNOWN = "und"
+SHARPNESS = 2.0 ** np.arange(-2, 8)  # what calibration chooses from
+USUAL_TEXTS = 16  # texts that the spread of all languages counts for in each
 PREDICTION = "lang STRING, score DOUBLE, bits DOUBLE, accepted BOOLEAN"
 
 
@@ -53,10 +55,17 @@ def _symbols() -> tuple[np.ndarray, np.ndarray]:
     return symbols, letters
 
 
+def _of_large_alphabet(symbols: np.ndarray) -> np.ndarray:
+    """Which symbols are Chinese characters, Yi or Korean syllables."""
+    return (symbols >= 0x3400) & (symbols < 0xA4D0) | (symbols >= 0xAC00) & (symbols < 0xD7B0)
+
+
 @dataclass
 class Runs:
     """Packed runs of four symbols, the last one in the lowest bits, one after another for each text.
 
+    Runs with a symbol of a large alphabet end before it or have two symbols; the others are 0.
+
     Those of text i are ``values[first[i]:first[i + 1]]``; ``letters`` counts its letters.
     """
 
@@ -78,12 +87,16 @@ def runs_of(texts: list[str], before: int = 0) -> Runs:
     symbols = symbols[kept]
     first = np.concatenate([[0], np.cumsum(kept)])[edges]
     values = symbols.copy()
+    large = _of_large_alphabet(symbols)
     for back in range(1, ORDER):
         earlier = np.array([before >> 16 * (back - 1 - i) & 0xFFFF for i in range(back)], np.uint64)
         shifted = np.concatenate([earlier, symbols])[: len(symbols)]
         for i in range(back):
             at = first[1:-1] + i
             shifted[at[at < len(symbols)]] = 0
+        large |= _of_large_alphabet(shifted)
+        if back > 1:
+            shifted[large] = 0
         values |= shifted << (SYMBOL * np.uint64(back))
     letters = np.concatenate([[0], np.cumsum(letter[codes])])
     return Runs(values, first, np.diff(letters[edges]))
@@ -252,24 +265,33 @@ class LanguageModel:
             for b, s, x, a, n in zip(best, score, least, accepted, letters, strict=True)
         ]
 
-    def calibrated(self, bits: np.ndarray, own: np.ndarray) -> LanguageModel:
-        """This model with a fitted ``sharpness`` and ``limits`` from texts of known languages.
-
-        ``own`` has the position of each text's language. The sharpness makes the true languages likeliest;
-        the limit is five standard deviations above the mean bits of a language.
+    def measured(self, langs: list[str], texts: list[str]) -> dict[str, np.ndarray]:
+        """For each learned language of ``texts``: their number, bits, squared bits and losses by ``SHARPNESS``, added up."""
+        bits, letters = self.bits(texts)
+        places = {name: i for i, name in enumerate(self.languages)}
+        own = np.array([places.get(name, -1) for name in langs], int)
+        sums = {}
+        for i in np.unique(own[(own >= 0) & (letters > 0)]):
+            mine = bits[(own == i) & (letters > 0)]
+            beyond = mine - mine[:, [i]]
+            losses = [np.logaddexp.reduce(-sharpness * beyond, axis=1).sum() for sharpness in SHARPNESS]
+            sums[self.languages[i]] = np.array([len(mine), mine[:, i].sum(), (mine[:, i] ** 2).sum(), *losses])
+        return sums
+
+    def calibrated(self, sums: dict[str, np.ndarray]) -> LanguageModel:
+        """This model with a fitted ``sharpness`` and ``limits`` from what ``measured`` found in all texts.
+
+        The sharpness makes the true languages likeliest; the limit is five standard deviations above the mean
+        bits of a language. The fewer texts a language has, the more its deviation follows that of all.
         """
-        if not len(own):
+        if not sums:
             return self
-
-        def loss(sharpness: float) -> float:
-            odds = -sharpness * (bits - bits[np.arange(len(own)), own][:, None])
-            return float(np.logaddexp.reduce(odds, axis=1).mean())
-
+        n, total, squares = np.array([sums[name][:3] for name in sums]).T
+        apart = np.maximum(squares - total**2 / n, 0)
+        variance = (apart + USUAL_TEXTS * apart.sum() / n.sum()) / (n + USUAL_TEXTS) * (1 + 1 / n)
         limits = np.full(len(self.languages), np.inf)
-        for i in np.unique(own):
-            mine = bits[own == i, i]
-            limits[i] = mine.mean() + 5 * max(mine.std(), 0.05)
-        sharpness = min((2.0**k for k in range(-2, 8)), key=loss)
+        limits[[self.languages.index(name) for name in sums]] = total / n + 5 * np.maximum(np.sqrt(variance), 0.05)
+        sharpness = float(SHARPNESS[np.sum([x[3:] for x in sums.values()], axis=0).argmin()])
         return LanguageModel(self.languages, self.runs, self.contexts, self.unseen, sharpness, limits)
 
 
@@ -289,39 +311,35 @@ def build_model(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageMod
     return LanguageModel(languages, runs, contexts, np.full(len(languages), -np.log(n_symbols), np.float32))
 
 
-def train_languages(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-    max_cells: int = 1 << 25, many: int = 200, calibration_rows: int = 4000,
-) -> LanguageModel:
-    """Learns the languages of all rows of ``docs`` with a ``lang``.
+def train_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
+    """Learns the languages of all rows of ``docs`` with a ``lang`` and a letter in their text.
 
-    ``max_cells`` bounds the model: runs times languages, four bytes each. ``many`` texts of a language are
-    enough to keep every 16th for calibration, for which ``calibration_rows`` are used at most.
+    A hash of ``key`` tells which texts are for calibration; the first text of a language by that hash is always counted.
     """
-    rows = docs.where(F.col(lang).isNotNull()).select(
+    rows = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(F.col(key).cast("string")).alias("order")
     )
-    sizes = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
-    if not sizes:
+    firsts = rows.groupBy("lang").agg(F.min("order")).collect()
+    if not firsts:
         return build_model({})
-    apart = F.col("lang").isin([name for name, n in sizes.items() if n >= many]) & (F.pmod("order", F.lit(16)) == 0)
-    counts = stored(_count_runs(rows.where(~apart)).groupBy("lang", "run").agg(F.sum("n").alias("n")), "character-runs")
-    # The lowest power of two below which counts are left out, so that the rest fits.
-    kept = counts.agg(*[F.count_if(F.col("n") >= 1 << k) for k in range(40)]).first()
-    least = next((1 << k for k, n in enumerate(kept) if n * len(sizes) <= max_cells), 1 << 40)
-    found = counts.where(F.col("n") >= least).toArrow()
+    first = F.create_map(*[F.lit(value) for row in firsts for value in row])[F.col("lang")]
+    apart = (F.pmod("order", F.lit(16)) == 0) & (F.col("order") > first)
+    found = _count_runs(rows.where(~apart)).groupBy("lang", "run").agg(F.sum("n").alias("n")).toArrow()
     names, runs, n = (found[c].to_numpy() for c in ("lang", "run", "n"))
     model = build_model({name: (runs[names == name].view(np.uint64), n[names == name]) for name in np.unique(names)})
-    sample = rows.where(apart).orderBy("order", "text").limit(calibration_rows).select("lang", "text")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            bits, letters = model.bits(batch["text"].to_pylist())
-            result = pa.RecordBatch.from_arrays([batch["lang"], pa.array(list(bits), pa.list_(pa.float64()))], names=["lang", "bits"])
-            yield result.filter(pa.array(letters > 0))
-
-    measured = [r for r in sample.mapInArrow(measure, "lang STRING, bits ARRAY<DOUBLE>").collect() if r[0] in model.languages]
-    return model.calibrated(np.array([r[1] for r in measured]), np.array([model.languages.index(r[0]) for r in measured], int))
+            for name, found in model.measured(batch["lang"].to_pylist(), batch["text"].to_pylist()).items():
+                sums[name] = sums.get(name, 0) + found
+        columns = [pa.array(list(sums), pa.string()), pa.array(list(sums.values()), pa.list_(pa.float64()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["lang", "sums"])
+
+    sums: dict[str, np.ndarray] = {}
+    for name, part in rows.where(apart).select("lang", "text").mapInArrow(measure, "lang STRING, sums ARRAY<DOUBLE>").collect():
+        sums[name] = sums.get(name, 0) + np.array(part)
+    return model.calibrated(sums)
 
 
 def predicted_language(model: LanguageModel, text: str | Column = "text") -> Column:

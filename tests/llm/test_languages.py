@@ -95,9 +95,31 @@ def test_held_out_texts_are_recognised(spark):
 
 def test_small_models_and_missing_labels(spark):
     docs = spark.createDataFrame(rows(300), SCHEMA)
-    small = train_languages(docs, max_cells=700)
-    assert len(small.runs[4][0]) <= 350
+    small = train_languages(docs)
+    runs = np.unique(np.concatenate([r.values for _, r in text_runs([r["text"] for r in docs.collect()])]))
+    assert len(small.runs[4][0]) == len(runs)
     right = docs.select("lang", predicted_language(small).alias("found")).where("lang = found.lang").count()
     assert right > 270
     nothing = train_languages(docs.where("lang is null"))
     assert docs.select(predicted_language(nothing).alias("found")).select("found.lang").distinct().collect()[0][0] == "und"
+
+
+def test_small_languages_are_calibrated_too(spark):
+    model = train_languages(spark.createDataFrame([*rows(150), (900, "only one text", "cc", None)], SCHEMA))
+    assert model.languages == ["aa", "bb", "cc"]
+    assert np.isfinite(model.limits[:2]).all()
+    model = train_languages(spark.createDataFrame(rows(150), SCHEMA))
+    assert not model.predict(["qqq xyzzy qvvx zzq " * 3])[0][3]
+
+
+def test_runs_of_large_alphabets_have_two_symbols(monkeypatch):
+    """The texts are random characters, made up for the test."""
+    rng = random.Random(4)
+    han = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(500))
+    values = next(text_runs([han]))[1].values
+    assert not (values >> np.uint64(32)).any() and len(np.unique(values)) > 490
+    mixed = "abcd" + han[:3] + "efgh"
+    whole = next(text_runs([mixed]))[1].values
+    assert [sum(bool(int(v) >> 16 * i & 0xFFFF) for i in range(4)) for v in whole] == [1, 2, 3, 4, 2, 2, 2, 2, 2, 3, 4]
+    monkeypatch.setattr(languages, "PIECE", 3)
+    assert np.array_equal(np.concatenate([r.values for _, r in text_runs([mixed])]), whole)
