@@ -14,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.functions.joins import bounded
-
 MASK_ACCOUNTS = 8  # at most 255 masks
+TASK_PAIRS = 1_000_000  # pairs of books counted by one task
 
 
 def _best(pairs: DataFrame, group: str, places: int) -> DataFrame:
@@ -34,28 +33,29 @@ def companions(
     ``shared`` is the number of members who borrowed both books; companions share ``least`` of them
     at least. Up to eight accounts with more than ``many_books`` books are counted by masks.
     """
+    sizes = borrowed.groupBy("member_id").count()
     accounts = (
-        borrowed.groupBy("member_id").count().where(F.col("count") > many_books)
+        sizes.where(F.col("count") > many_books)
         .orderBy(F.col("count").desc(), "member_id").limit(MASK_ACCOUNTS).collect()
     )
     spark = borrowed.sparkSession
     bits = F.broadcast(
         spark.createDataFrame([(r[0], 1 << i) for i, r in enumerate(accounts)], "member_id BIGINT, bit BIGINT")
     )
-    people = borrowed.join(bits, "member_id", "left_anti") if accounts else borrowed
-    one = people.select("member_id", F.col("book_id").alias("low"))
-    other = people.select("member_id", F.col("book_id").alias("high"))
-    pairs = (
-        one.join(other, "member_id").where(F.col("low") < F.col("high"))
-        .groupBy("low", "high").agg(F.count("*").alias("shared"))
-    )
+    people = borrowed.join(bits, "member_id", "left_anti").withColumn("mask", F.lit(0).cast("long"))
     if accounts:
         masks = borrowed.join(bits, "member_id").groupBy("book_id").agg(F.sum("bit").alias("mask"))
-        for side in ("low", "high"):
-            of_side = bounded(masks.select(F.col("book_id").alias(side), F.col("mask").alias(f"{side}_mask")))
-            pairs = pairs.join(of_side, side, "left")
-        common = F.bit_count(F.col("low_mask").bitwiseAND(F.col("high_mask")))
-        pairs = pairs.withColumn("shared", F.col("shared") + F.coalesce(common, F.lit(0)))
+        people = people.drop("mask").join(masks, "book_id", "left").fillna(0, "mask")
+    one = people.select("member_id", F.col("book_id").alias("low"), F.col("mask").alias("low_mask"))
+    other = people.select("member_id", F.col("book_id").alias("high"), F.col("mask").alias("high_mask"))
+    common = F.bit_count(F.col("low_mask").bitwiseAND(F.col("high_mask"))).alias("common")
+    # Hardly any pair comes twice in a task, so pairs are dealt out before they are counted.
+    n_pairs = sizes.join(bits, "member_id", "left_anti").agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0]
+    pairs = (
+        one.join(other, "member_id").where(F.col("low") < F.col("high")).select("low", "high", common)
+        .repartition(1 + int(n_pairs or 0) // TASK_PAIRS, "low", "high")
+        .groupBy("low", "high").agg((F.count("*") + F.max("common")).alias("shared"))
+    )
     directions = F.array(F.struct(F.col("low").alias("book_id"), F.col("high").alias("companion_id")),
                          F.struct(F.col("high").alias("book_id"), F.col("low").alias("companion_id")))
     found = pairs.where(F.col("shared") >= least).select(F.inline(directions), "shared")

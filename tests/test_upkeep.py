@@ -120,3 +120,16 @@ def test_pairs_that_only_masked_accounts_share(spark):
         best.setdefault(r[0], []).append((r[2], r[3]))
     assert best[5] == [(6, 3), (0, 2), (1, 2)] and best[0] == [(1, 2), (2, 2), (3, 2)]
     assert len(best) == 20
+
+
+def test_pairs_are_dealt_by_their_number(spark, monkeypatch, capsys):
+    """All rows are made up for the test."""
+    rows = [(member, (member * k) % 23) for member in range(1, 40) for k in range(1, 8)]
+    borrowed = spark.createDataFrame(sorted(set(rows)), "member_id BIGINT, book_id BIGINT")
+    whole = sorted(companions(borrowed).collect())
+    monkeypatch.setattr("shelfmark.operators.companions.TASK_PAIRS", 10)
+    dealt = companions(borrowed)
+    n_pairs = sum(n * (n - 1) // 2 for _, n in borrowed.groupBy("member_id").count().collect())
+    dealt.explain()
+    assert f", {1 + n_pairs // 10}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert whole and sorted(dealt.collect()) == whole
