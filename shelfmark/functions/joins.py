@@ -15,6 +15,7 @@ from pyspark.sql.types import BinaryType, StringType
 from shelfmark.config import broadcast_max_bytes, broadcast_max_rows
 
 VALUE_BYTES = 16  # room taken by a value of fixed size, or by a text beside its bytes
+CROWDED_ROWS = 100_000  # rows of one key that a task takes in a join
 
 
 def bounded(df: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -57,6 +58,25 @@ def distinct_keys(df: DataFrame, *cols: str) -> DataFrame:
     return df.select(*cols).where(_all_not_null(cols)).distinct()
 
 
+def with_parents(df: DataFrame, parents: DataFrame, key: str, keys: DataFrame, most: int = CROWDED_ROWS) -> DataFrame:
+    """``df`` left-joined to ``parents``, which has one row per ``key``, without crowding a task.
+
+    Small ``parents`` are broadcast. Else ``keys``, which has the same ``key`` values as ``df``, is counted: the rows of keys with more than ``most``, and
+    those without a key, are dealt over several tasks, and the parents of such keys are copied to each.
+    """
+    small = bounded(parents)
+    if small is not parents:
+        return df.join(small, key, "left")
+    crowded = keys.groupBy(key).count().where((F.col("count") > most) & F.col(key).isNotNull())
+    crowded = F.broadcast(crowded.select(key, F.ceil(F.col("count") / most).alias("__parts")))
+    parts = F.coalesce("__parts", F.lit(1))
+    row = F.xxhash64(*df.columns)
+    part = F.when(F.col(key).isNull(), row).otherwise(F.pmod(row, parts))
+    dealt = df.join(crowded, key, "left").withColumn("__part", part).drop("__parts")
+    copies = parents.join(crowded, key, "left").withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    return dealt.join(copies.drop("__parts"), [key, "__part"], "left").drop("__part")
+
+
 def flag_matches(
     df: DataFrame, keys: DataFrame, left_on: str, right_on: str, flag: str
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.config import new_run_dir, parse_as_of
 from shelfmark.functions.exprs import ts_lit
-from shelfmark.functions.joins import one_per_key
+from shelfmark.functions.joins import one_per_key, with_parents
 from shelfmark.plans.jobs import publish
 from shelfmark.sources.tables import Tables, read_tables
 
@@ -35,7 +35,8 @@ def loan_mart(t: Tables, as_of: dt.datetime) -> DataFrame:
     """One row per loan with its title, category, people, state and charges.
 
     Charges are summed per loan and titles are found per copy before the loans are joined, so
-    each join adds columns to a loan and never rows.
+    each join adds columns to a loan and never rows. A few members, librarians and copies have a large
+    share of all loans, which are dealt over many tasks.
     """
 
     def total(condition=F.lit(True)):
@@ -56,13 +57,15 @@ def loan_mart(t: Tables, as_of: dt.datetime) -> DataFrame:
     )
     copies = one_per_key(t.bookcopy.select(F.col("id").alias("copy_id"), "book_id"), "copy_id", "book_id")
     titles = copies.join(books, "book_id", "left").join(categories, "category_id", "left")
+    loans = t.borrow.withColumnRenamed("id", "loan_id").join(charges, "loan_id", "left")
+    for key, parents in {
+        "copy_id": titles,
+        "member_id": _names(t.members, "member_id", "member_name"),
+        "employee_id": _names(t.librarian, "employee_id", "librarian_name"),
+    }.items():
+        loans = with_parents(loans, parents, key, t.borrow)
     return (
-        t.borrow.withColumnRenamed("id", "loan_id")
-        .join(charges, "loan_id", "left")
-        .join(titles, "copy_id", "left")
-        .join(_names(t.members, "member_id", "member_name"), "member_id", "left")
-        .join(_names(t.librarian, "employee_id", "librarian_name"), "employee_id", "left")
-        .select(
+        loans.select(
             "loan_id", "member_id", "member_name", "copy_id", "book_id", "title", "category_name",
             "librarian_name", "borrowdate", "expectedreturndate", "actualreturndate",
             loan_state(as_of).alias("state"),

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark.functions.joins import with_parents
 from shelfmark.operators.companions import companions
 from shelfmark.plans import jobs, upkeep
 from shelfmark.plans.reports import catalogue
@@ -133,3 +135,21 @@ def test_pairs_are_dealt_by_their_number(spark, monkeypatch, capsys):
     dealt.explain()
     assert f", {1 + n_pairs // 10}), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert whole and sorted(dealt.collect()) == whole
+
+
+def test_rows_of_crowded_keys_are_dealt_over_tasks(spark):
+    """All rows are made up for the test."""
+    settings = {"shelfmark.broadcast.maxRows": "0", "spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    loans = spark.createDataFrame([(i, 1 if i < 400 else None if i < 800 else i) for i in range(1000)], "id BIGINT, member_id BIGINT")
+    names = spark.createDataFrame([(1, "Reader 1"), (900, "Reader 900"), (5000, "Reader 5000")], "member_id BIGINT, name STRING")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = with_parents(loans, names, "member_id", loans, most=20)
+        rows = found.select("id", "name", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert sorted((r[0], r[1]) for r in rows) == [(i, "Reader 1" if i < 400 else "Reader 900" if i == 900 else None) for i in range(1000)]
+    assert max(Counter(r[2] for r in rows).values()) < 350
