@@ -5,8 +5,9 @@ byte, the text can be cut, and the tokens between two such cuts form a group. Ev
 and a B token in one group is a link. A pair of ids is weighed by the number of documents in the
 collection that link it, so that each link tells how usual it is.
 
-Shared ends in front of a word are anchors: they split a text into windows of a word or two, which
-come back all the time. A window is aligned once, and found by its token ids afterwards.
+No token goes on beyond a single space in front of a word, so these spaces split a text into windows
+of a word or two, which come back all the time. A window is encoded and aligned once, and found by
+its text afterwards.
 
 The weights are gathered in three steps. Every task writes the distinct links of its documents;
 these are counted for the whole collection; then the counts go to all tasks in slices of bounded
@@ -21,11 +22,12 @@ from __future__ import annotations
 
 import gc
 import hashlib
+import itertools
 import json
 import re
 from array import array
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,15 +37,16 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.storage import stored
 
-PIECE = 1 << 18  # characters encoded at once
+PIECE = 1 << 18  # characters aligned at once
 KNOWN_WINDOWS = 500_000  # windows remembered by a task before it starts anew
+WINDOW_LINKS = 16  # links remembered for each of these windows, on average
 SLICE_PAIRS = 4_000_000  # counted pairs sent to the tasks at once: 64 MB
 FEW_BYTES = 1 << 20  # text per batch of results
 FEW_LINKS = 64  # links of a group listed one by one; beyond, equal ones are counted
 # The pattern by which byte-level vocabularies split a text before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_BLANK = re.compile(r"\s{5000}")
-BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
+BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\w)")
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -54,13 +57,11 @@ def _printable_bytes() -> dict[str, int]:
 
 
 class Vocabulary:
-    """The bytes, sizes and leading spaces of all tokens by id."""
+    """The bytes and sizes of all tokens by id."""
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
-        self.sizes = [len(t) for t in tokens]
-        self.lengths = np.array(self.sizes, np.int64)
-        self.spaced = np.array([t.startswith(b" ") for t in tokens])
+        self.lengths = np.array([len(t) for t in tokens], np.int64)
 
 
 class ByteTokenizer:
@@ -111,8 +112,8 @@ class PieceTokenizer:
         ])
         self.cuttable = not any("▁" in p.lstrip("▁") for p in pieces)
 
-    def encode(self, text: str) -> list[int]:
-        return self.processor.encode(text, num_threads=1)
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return self.processor.encode(texts, num_threads=1)
 
 
 class Aligned(NamedTuple):
@@ -133,121 +134,143 @@ class Aligner:
     def __init__(self, a: ByteTokenizer, b: PieceTokenizer):
         self.a, self.b = a, b
         self.base = len(b.vocabulary.tokens)
-        self.names = [str(i) for i in range(max(self.base, len(a.vocabulary.tokens)))]
+        self.n_ids = max(self.base, len(a.vocabulary.tokens))
+        # Every id behind a comma, then behind each of the other marks.
+        self.names = np.array([b"%c%d" % (mark, i) for mark in b",|;\n" for i in range(self.n_ids)])
         self.forget()
 
     def forget(self) -> None:
-        # Windows by the ids of their A and B tokens, packed into bytes.
-        self.numbers: dict[bytes, int] = {}
-        self.texts: list[str] = []
-        self.n_groups = array("q")
+        self.numbers: defaultdict[str, int] = defaultdict(itertools.count().__next__)  # numbers new windows in turn
+        self.texts: list[bytes] = []
+        # The numbers of A tokens, B tokens and groups of each window: 0 if a tokenizer alters it.
+        self.sizes = array("q")
         # The links of window i are those from ``ends[i]`` to ``ends[i + 1]``.
         self.ends, self.pairs, self.times = array("q", [0]), array("q"), array("q")
 
-    def _learn(self, a_ids: list[int], b_ids: list[int]) -> int:
-        """Aligns a new window and returns its number."""
-        a_sizes, b_sizes, base = self.a.vocabulary.sizes, self.b.vocabulary.sizes, self.base
-        number = self.names.__getitem__
-        shown, i, j = [], 0, 0
-        while i < len(a_ids):
-            first_a, first_b = i, j
-            ahead = a_sizes[a_ids[i]] - b_sizes[b_ids[j]]  # bytes of A beyond those of B
-            i, j = i + 1, j + 1
-            while ahead:
-                if ahead < 0:
-                    ahead += a_sizes[a_ids[i]]
-                    i += 1
-                else:
-                    ahead -= b_sizes[b_ids[j]]
-                    j += 1
-            a_group, b_group = a_ids[first_a:i], b_ids[first_b:j]
-            shown.append(f"{','.join(map(number, a_group))}|{','.join(map(number, b_group))}")
-            if len(a_group) * len(b_group) <= FEW_LINKS:
-                links = [a * base + b for a in a_group for b in b_group]
-                self.pairs.extend(links)
-                self.times.extend([1] * len(links))
-            else:
-                b_counts = Counter(b_group)
-                for a, n in Counter(a_group).items():
-                    self.pairs.extend([a * base + b for b in b_counts])
-                    self.times.extend([n * m for m in b_counts.values()])
-        self.texts.append(";".join(shown))
-        self.n_groups.append(len(shown))
-        self.ends.append(len(self.pairs))
-        return len(self.texts) - 1
-
-    def _windows(self, text: str) -> tuple[list[int], list[int], list[int]] | None:
-        """The ids of both tokenizers and the numbers of the windows, or None for altered texts."""
-        a_ids, b_ids = self.a.encode(text), self.b.encode(text)
-        expected = b" " + text.encode()
-        for ids, side in ((a_ids, self.a), (b_ids, self.b)):
-            tokens = side.vocabulary.tokens
-            if b"".join(map(tokens.__getitem__, ids)) != expected:
-                return None
-        a_array, b_array = np.array(a_ids, np.int32), np.array(b_ids, np.int32)
-        a_ends = np.cumsum(self.a.vocabulary.lengths[a_array])
-        b_ends = np.cumsum(self.b.vocabulary.lengths[b_array])
-        anchors = np.flatnonzero(self.a.vocabulary.spaced[a_array[1:]])
-        place = np.searchsorted(b_ends, a_ends[anchors])
-        shared = b_ends[place] == a_ends[anchors]
-        a_cuts = [0, *(anchors[shared] + 1).tolist(), len(a_ids)]
-        b_cuts = [0, *(place[shared] + 1).tolist(), len(b_ids)]
-        found, numbers = [], self.numbers
-        a_packed, b_packed = a_array.tobytes(), (~b_array).tobytes()  # B ids as negative numbers
-        for p, q, r, s in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:], strict=False):
-            window = a_packed[4 * p : 4 * q] + b_packed[4 * r : 4 * s]
-            number = numbers.get(window)
-            if number is None:
-                number = numbers[window] = self._learn(a_ids[p:q], b_ids[r:s])
-            found.append(number)
-        return a_ids, b_ids, found
-
-    def _links(self, found: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of all windows in ``found`` and how often each is linked, unsorted."""
-        numbers, ends = np.array(found), np.frombuffer(self.ends, np.int64)
+    def _learn(self) -> None:
+        """Encodes and aligns all windows that have a number but no results yet."""
+        windows = list(itertools.islice(reversed(self.numbers), len(self.numbers) - len(self.texts)))[::-1]
+        a_lists, b_lists = [self.a.encode(w) for w in windows], self.b.encode(windows)
+        a_token, b_token = self.a.vocabulary.tokens.__getitem__, self.b.vocabulary.tokens.__getitem__
+        n_bytes = []
+        for i, window in enumerate(windows):
+            whole = b" " + window.encode()
+            if b"".join(map(a_token, a_lists[i])) != whole or b"".join(map(b_token, b_lists[i])) != whole:
+                a_lists[i], b_lists[i], whole = [], [], b""
+            n_bytes.append(len(whole))
+        a_sizes, b_sizes = list(map(len, a_lists)), list(map(len, b_lists))
+        a_ids = np.fromiter(itertools.chain.from_iterable(a_lists), np.int64, sum(a_sizes))
+        b_ids = np.fromiter(itertools.chain.from_iterable(b_lists), np.int64, sum(b_sizes))
+
+        # The tokens of all windows in a row; where one of each ends, a group ends.
+        a_ends, b_ends = np.cumsum(self.a.vocabulary.lengths[a_ids]), np.cumsum(self.b.vocabulary.lengths[b_ids])
+        ending = np.zeros(sum(n_bytes) + 1, np.int8)
+        ending[a_ends] = 1
+        ending[b_ends] += 1
+        a_last, b_last = np.flatnonzero(ending[a_ends] == 2), np.flatnonzero(ending[b_ends] == 2)
+        a_count, b_count = np.diff(a_last, prepend=-1), np.diff(b_last, prepend=-1)
+        a_first, b_first = a_last + 1 - a_count, b_last + 1 - b_count
+        groups_before = np.searchsorted(a_ends[a_last], np.cumsum([0, *n_bytes]), side="right")
+        n_groups = np.diff(groups_before)
+
+        shown = np.empty(len(a_ids) + len(b_ids), np.int64)
+        shown[np.arange(len(a_ids)) + np.repeat(b_first, a_count)] = a_ids
+        shown[np.arange(len(b_ids)) + np.repeat(a_last + 1, b_count)] = b_ids
+        shown[a_last + 1 + b_first] += self.n_ids
+        shown[a_first + b_first] += 2 * self.n_ids
+        shown[(a_first + b_first)[groups_before[:-1][n_groups > 0]]] += self.n_ids
+        texts = iter(self.names[shown].tobytes().translate(None, b"\0").split(b"\n")[1:])
+        self.texts += [next(texts) if n else b"" for n in a_sizes]
+        self.sizes.frombytes(np.column_stack([a_sizes, b_sizes, n_groups]).astype(np.int64).tobytes())
+
+        owner = np.repeat(np.arange(len(windows)), n_groups)
+        many = a_count * b_count > FEW_LINKS
+        partners = np.repeat(np.where(many, 0, b_count), a_count)  # links of each A token
+        partner = np.repeat(np.repeat(b_first, a_count) - np.cumsum(partners) + partners, partners)
+        partner += np.arange(len(partner))
+        pairs = np.repeat(a_ids, partners) * self.base + b_ids[partner]
+        times, owners = np.ones(len(pairs), np.int64), np.repeat(owner, np.where(many, 0, a_count * b_count))
+        if many.any():
+            found = [(pairs, times, owners)]
+            for g in np.flatnonzero(many).tolist():
+                a, a_times = np.unique(a_ids[a_first[g] : a_last[g] + 1], return_counts=True)
+                b, b_times = np.unique(b_ids[b_first[g] : b_last[g] + 1], return_counts=True)
+                links = np.add.outer(a * self.base, b).ravel()
+                found.append((links, np.outer(a_times, b_times).ravel(), np.full(len(links), owner[g])))
+            pairs, times, owners = map(np.concatenate, zip(*found, strict=True))
+            order = np.argsort(owners, kind="stable")
+            pairs, times = pairs[order], times[order]
+        self.ends.frombytes((self.ends[-1] + np.cumsum(np.bincount(owners, minlength=len(windows)))).tobytes())
+        self.pairs.frombytes(pairs.tobytes())
+        self.times.frombytes(times.tobytes())
+
+    def _links(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of all windows in ``numbers`` and how often each is linked, unsorted."""
+        ends = np.frombuffer(self.ends, np.int64)
         first, count = ends[numbers], ends[numbers + 1] - ends[numbers]
         before = np.cumsum(count) - count
         at = np.arange(count.sum()) + np.repeat(first - before, count)
         return np.frombuffer(self.pairs, np.int64)[at], np.frombuffer(self.times, np.int64)[at]
 
     def align(self, text: str | None) -> Aligned:
-        if not text:
-            return Aligned()
-        n_a = n_b = n_groups = 0
-        digest, links = hashlib.sha256(), []
-        for n, piece in enumerate(self._pieces(text)):
-            if len(self.texts) > KNOWN_WINDOWS:
+        return next(self.align_all([text]))
+
+    def align_all(self, texts: Iterable[str | None]) -> Iterator[Aligned]:
+        """Aligns one text after the other; the new windows of several are learned at once."""
+        parts, digest = [], hashlib.sha256()
+        for pieces in self._pieces(texts):
+            if len(self.numbers) > KNOWN_WINDOWS or len(self.pairs) > KNOWN_WINDOWS * WINDOW_LINKS:
                 self.forget()
-            windows = self._windows(piece)
-            if windows is None:
-                return Aligned()
-            a_ids, b_ids, found = windows
-            n_a, n_b = n_a + len(a_ids), n_b + len(b_ids)
-            n_groups += sum([self.n_groups[w] for w in found])
-            digest.update(((";" if n else "") + ";".join([self.texts[w] for w in found])).encode())
-            links.append(_summed(*self._links(found)))
-        pairs, times = links[0] if len(links) == 1 else _summed(*map(np.concatenate, zip(*links, strict=True)))
-        return Aligned(
-            n_a, n_b, n_groups, int(times.sum()), digest.hexdigest(), pairs.astype("<u4").tobytes(), times.astype("<u4").tobytes()
-        )
-
-    def _pieces(self, text: str) -> Iterator[str]:
-        """``text`` cut at single spaces between words; each piece stands for a space and itself."""
-        at = 0
-        while self.a.cuttable and self.b.cuttable and len(text) - at > PIECE:
-            space = BETWEEN_WORDS.search(text, at + PIECE)
-            if space is None:
-                break
-            yield text[at : space.start()]
-            at = space.end()
-        yield text[at:] if at else text
+            found = [list(map(self.numbers.__getitem__, self._windows(piece))) for piece, _ in pieces]
+            if len(self.numbers) > len(self.texts):
+                self._learn()
+            for windows, (_, last) in zip(found, pieces, strict=True):
+                numbers = np.array(windows)
+                sizes = np.frombuffer(self.sizes, np.int64).reshape(-1, 3)[numbers]
+                digest.update((b";" if parts else b"") + b";".join([self.texts[w] for w in windows]))
+                parts.append((sizes.all(), sizes.sum(axis=0), *_summed(*self._links(numbers))))
+                if last:
+                    yield _joined(parts, digest.hexdigest())
+                    parts, digest = [], hashlib.sha256()
+
+    def _windows(self, piece: str) -> list[str]:
+        return BETWEEN_WORDS.split(piece) if self.a.cuttable and self.b.cuttable else [piece]
+
+    def _pieces(self, texts: Iterable[str | None]) -> Iterator[list[tuple[str, bool]]]:
+        """Lists of about ``PIECE`` characters: pieces of ``texts``, and whether each ends its text.
+
+        Texts are cut at single spaces between words; each piece stands for a space and itself.
+        """
+        pieces, size = [], 0
+        for text in texts:
+            text, at = text or "", 0
+            while at is not None:
+                cuttable = self.a.cuttable and self.b.cuttable and len(text) - at > PIECE
+                space = BETWEEN_WORDS.search(text, at + PIECE) if cuttable else None
+                pieces.append((text[at : space.start()] if space else text[at:], space is None))
+                size += len(pieces[-1][0])
+                at = space.end() if space else None
+                if size > PIECE:
+                    yield pieces
+                    pieces, size = [], 0
+        if pieces:
+            yield pieces
+
+
+def _joined(parts: list[tuple], digest: str) -> Aligned:
+    """The results of a text from those of its pieces."""
+    intact, sizes, pairs, times = zip(*parts, strict=True)
+    if not all(intact):
+        return Aligned()
+    pairs, times = (pairs[0], times[0]) if len(parts) == 1 else _summed(np.concatenate(pairs), np.concatenate(times))
+    return Aligned(*sum(sizes).tolist(), int(times.sum()), digest, pairs.astype("<u4").tobytes(), times.astype("<u4").tobytes())
 
 
 def _summed(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``keys`` in ascending order, each with the sum of its ``numbers``."""
     if not len(keys):
         return keys, numbers
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     return keys[first], np.add.reduceat(numbers[order], first)
@@ -275,8 +298,8 @@ def _aligned_texts(docs: DataFrame, key: str, text: str, a_file: bytes, b_file:
         for batch in batches:
             aligner = aligner or Aligner(ByteTokenizer(files.value[0]), PieceTokenizer(files.value[1]))
             start, rows, size = 0, [], 0
-            for i, value in enumerate(batch.column(1)):
-                rows.append(aligner.align(value.as_py()))
+            for i, row in enumerate(aligner.align_all(value.as_py() for value in batch.column(1))):
+                rows.append(row)
                 size += len(rows[-1].pairs)
                 if size > FEW_BYTES or i == batch.num_rows - 1:
                     columns = [pa.array(c) for c in zip(*rows, strict=True)]

@@ -85,6 +85,35 @@ def test_pieces_and_forgotten_windows_change_nothing(monkeypatch):
     assert aligner.align(blank).n_a == len(aligner.a.encoding.encode_ordinary(" " + blank))
 
 
+def new_aligner() -> token_alignment.Aligner:
+    with open(A, "rb") as a, open(B, "rb") as b:
+        return token_alignment.Aligner(token_alignment.ByteTokenizer(a.read()), token_alignment.PieceTokenizer(b.read()))
+
+
+def test_known_words_are_not_encoded_again(monkeypatch):
+    aligner, encoded = new_aligner(), []
+    for tokenizer in (aligner.a, aligner.b):
+        def encode(texts, usual=tokenizer.encode):
+            encoded.extend([texts] if isinstance(texts, str) else texts)
+            return usual(texts)
+
+        monkeypatch.setattr(tokenizer, "encode", encode)
+    first = aligner.align("the river, the bank")
+    assert sorted(encoded) == ["bank", "bank", "river,", "river,", "the", "the"]
+    assert aligner.align("the bank the river,").n_links == first.n_links
+    assert len(encoded) == 6
+
+
+def test_cuts_beside_unusual_characters_change_nothing():
+    rng = random.Random(5)
+    signs = [*"aSé_1½中-('.,", "'s", "\n", "\t", "\x1c", "\x85", "\xa0", "\u200b", "\u0301", "\u00ad", "\u3000", "▁", "🙂", "<s>", "ﬁ", "٣", "ा"]
+    words = ["".join(rng.choices(signs, k=rng.randint(1, 3))) for _ in range(300)]
+    rows = [" ".join(rng.choices(words, k=rng.randint(1, 4))) + rng.choice(["", "", "", " "]) for _ in range(3000)]
+    found = [(r.n_a, r.n_b, r.n_groups, r.n_links, r.groups_sha256) for r in new_aligner().align_all(rows)]
+    assert found == [(*e[:4], e[6]) for e in expected(rows)]
+    assert sum(r[0] > 0 for r in found) > 500
+
+
 def test_empty_table_and_null_keys(spark):
     schema = "doc_id BIGINT, text STRING"
     assert with_token_links(spark.createDataFrame([], schema), A, B).isEmpty()
